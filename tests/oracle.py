@@ -42,12 +42,12 @@ def norm(v):
         return v.isoformat()
     if isinstance(v, dt.date):
         return v.isoformat()
+    if hasattr(v, "asDict"):
+        v = v.asDict()
     if isinstance(v, dict):
-        return tuple(sorted((str(k), norm(x)) for k, x in v.items()))
+        return tuple(sorted(((str(k), norm(x)) for k, x in v.items()), key=repr))
     if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
-    if hasattr(v, "asDict"):
-        return tuple(norm(x) for x in v)
     return v
 
 
