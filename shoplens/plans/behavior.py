@@ -144,6 +144,8 @@ def run_behavior_table_load(spark: SparkSession, folder: str) -> DataFrame:
     return load_behavior_table(spark, _behavior(spark, folder))
 
 
+BEHAVIOR_TABLE_LOAD_SQL = "SELECT user_id, item_id, category_id, behavior, ts FROM user_behavior"
+
 HOT_ITEMS_SQL = """
 WITH pv AS (SELECT item_id, ts FROM user_behavior WHERE behavior = 'pv'),
 w AS (

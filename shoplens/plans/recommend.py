@@ -240,6 +240,46 @@ def save_similar_lists(pairs: DataFrame, key: str, other: str, path: str) -> Non
         .write.mode("overwrite").parquet(path)
 
 
+# online re-scoring ------------------------------------------------------------
+
+def online_recommend(events: DataFrame, ratings: DataFrame, sims: DataFrame, k: int = 20,
+                     recent: int = 20, min_sim: float = 0.4) -> DataFrame:
+    """Re-score a user's recommendations on each new rating event.
+
+    Candidates are the ``k`` products most similar to the one just rated that
+    the user has not rated.  Each candidate is scored over the user's
+    ``recent`` latest ratings whose similarity to it exceeds ``min_sim``:
+    mean(sim * score) + log10(max(#scores > 3, 1)) - log10(max(#scores <= 3, 1)).
+    Candidates without such a rating are dropped.  Everything is a join or an
+    aggregate over (event, candidate) pairs, at most ``k`` per event.
+    """
+    top = top_n_per_group(sims, ["product_id"], [F.desc("score"), F.asc("other_id")], k)
+    ev = events.select("line_no", "user_id", F.col("product_id").alias("rated"), F.col("ts").alias("event_ts"))
+    cand = ev.join(top.select(F.col("product_id").alias("rated"), F.col("other_id").alias("cand")), "rated")
+    rated = ratings.select("user_id", F.col("product_id").alias("cand")).distinct()
+    cand = cand.join(rated, ["user_id", "cand"], "left_anti")
+    latest = top_n_per_group(ratings.select("user_id", "product_id", "score", "ts"), ["user_id"],
+                             [F.desc("ts"), F.asc("product_id")], recent, rank_col="_r")
+    rec = latest.select("user_id", F.col("product_id").alias("rp"), F.col("score").alias("rs"))
+    s = sims.where(F.col("score") > min_sim).select(F.col("product_id").alias("cand"),
+                                                    F.col("other_id").alias("rp"), F.col("score").alias("sim"))
+    j = cand.join(rec, "user_id").join(s, ["cand", "rp"])
+    g = j.groupBy("line_no", "user_id", "event_ts", "cand").agg(
+        F.avg(F.col("sim") * F.col("rs")).alias("_base"),
+        F.count_if(F.col("rs") > 3).alias("_hi"), F.count_if(F.col("rs") <= 3).alias("_lo"))
+    score = (F.col("_base") + F.log10(F.greatest(F.col("_hi"), F.lit(1)))
+             - F.log10(F.greatest(F.col("_lo"), F.lit(1))))
+    out = g.select("line_no", "user_id", "event_ts", F.col("cand").alias("product_id"), score.alias("score"))
+    w = Window.partitionBy("line_no").orderBy(F.desc("score"), F.asc("product_id"))
+    return out.withColumn("rank", F.row_number().over(w).cast("int"))
+
+
+def latest_stream_recommendations(rescored: DataFrame) -> DataFrame:
+    """Each user's current list: the one from their latest rating event (the upsert target)."""
+    last = rescored.groupBy("user_id").agg(F.max_by("line_no", F.struct("event_ts", "line_no")).alias("line_no"))
+    return rescored.join(last, ["user_id", "line_no"], "left_semi")
+
+
 # jobs ----------------------------------------------------------------------
 
 def _ratings(spark, folder):
@@ -279,6 +319,13 @@ def run_catalog_load(spark: SparkSession, folder: str) -> DataFrame:
                         new_work_dir(spark, "catalog"))
 
 
+def run_online_recommend(spark: SparkSession, folder: str) -> DataFrame:
+    from shoplens.plans.weblogs import rating_log_extract
+    ratings = _ratings(spark, folder)
+    events = rating_log_extract(read_table(spark, folder, "log_lines"))
+    return online_recommend(events, ratings, als_item_similarity(ratings))
+
+
 def run_als_recommend(spark: SparkSession, folder: str) -> DataFrame:
     return als_recommend(_ratings(spark, folder))
 

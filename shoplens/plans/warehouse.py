@@ -44,14 +44,14 @@ def first_new_dates(msgs: DataFrame) -> DataFrame:
             .groupBy(F.col("common.mid").alias("mid")).agg(F.min(_date(F.col("ts"))).alias("_first_new")))
 
 
-def repaired_is_new(msgs: DataFrame) -> DataFrame:
+def repaired_is_new(msgs: DataFrame, firsts: DataFrame | None = None) -> DataFrame:
     """Add ``is_new``: '0' for a '1' reported on a date after the device's first-new date.
 
-    The per-device dates are aggregated first and joined back, so a crawler
-    device costs one row in the aggregate; the join lets adaptive execution
-    split a hot device's partition.
+    The per-device dates (``mid, _first_new``) are aggregated first and joined
+    back, so a crawler device costs one row in the aggregate; the join lets
+    adaptive execution split a hot device's partition.
     """
-    firsts = first_new_dates(msgs)
+    firsts = first_new_dates(msgs) if firsts is None else firsts
     j = msgs.join(firsts, msgs["common.mid"] == firsts["mid"], "left").drop("mid")
     raw = F.col("common.is_new")
     fixed = F.when((raw == "1") & (_date(F.col("ts")) > F.col("_first_new")), F.lit("0")).otherwise(raw)
@@ -72,7 +72,12 @@ def is_dirty(c=None):
 def app_log_split(app_log: DataFrame) -> DataFrame:
     """Start, page and display records (``route`` column) of clean messages, is_new repaired."""
     msgs = messages(app_log)
-    clean = repaired_is_new(msgs.where(~is_dirty()))
+    return app_log_split_with(msgs, first_new_dates(msgs))
+
+
+def app_log_split_with(msgs: DataFrame, firsts: DataFrame) -> DataFrame:
+    """The split of distinct messages given each device's first-new date."""
+    clean = repaired_is_new(msgs.where(~is_dirty()), firsts)
     base = [*MSG_KEY, F.col("common.mid").alias("mid"), F.col("common.uid").alias("uid"),
             F.timestamp_millis("ts").alias("ts"), "is_new"]
     starts = clean.where(F.col("start").isNotNull()).select(
@@ -146,9 +151,9 @@ def bounce_detect(app_log: DataFrame, within_s: int = 10) -> DataFrame:
 def page_conversion(app_log: DataFrame, path: list[str] | None = None) -> DataFrame:
     """Share of views of each purchase-path page followed directly by the next page in the session.
 
-    A session is a device and UTC day.  Only pages on the path matter, so rows
-    are filtered before the neighbour is found; moves and views are two
-    aggregates joined on the page pair.
+    A session is a device and UTC day.  The next page is found over all page
+    rows (a page off the path breaks a move); moves and views are two
+    aggregates joined to the path's page pairs.
     """
     path = path or PURCHASE_PATH
     rows = _page_rows(app_log).withColumn("_day", _date(F.col("ts")))
@@ -211,6 +216,100 @@ def visitor_stats(app_log: DataFrame, size_s: int = 10, within_s: int = 10) -> D
                     *dims, "pv", "uv", "entries", "bounces", "duration_ms")
 
 
+# product statistics -------------------------------------------------------------------
+
+PRODUCT_MEASURES = ["click_ct", "display_ct", "favor_ct", "cart_ct", "order_sku_num", "order_amount",
+                    "payment_amount", "refund_amount", "comment_ct", "good_comment_ct"]
+# the appraisal code of a good comment
+GOOD_COMMENT = "1201"
+
+
+def _measure_rows(t_ms, sku, **values):
+    """One statistics row shape: window time, product, every measure (zero unless given), order ids."""
+    cols = [t_ms.alias("_t"), sku.cast("long").alias("sku_id")]
+    for m in PRODUCT_MEASURES:
+        v = values.get(m)
+        kind = "decimal(26,2)" if m.endswith("amount") else "long"
+        cols.append((v if v is not None else F.lit(0)).cast(kind).alias(m))
+    for o in ["_order", "_paid_order", "_refund_order"]:
+        cols.append((values.get(o) if values.get(o) is not None else F.lit(None)).cast("long").alias(o))
+    return cols
+
+
+def product_stats(app_log: DataFrame, changes: DataFrame, order_detail: DataFrame,
+                  payment_info: DataFrame, products: DataFrame, size_s: int = 10) -> DataFrame:
+    """Per product and tumbling window: clicks, displays, favourites, carts, orders, payments,
+    refunds and comments, with the product's attributes.
+
+    Every source is mapped to one zero-filled row shape and unioned, so the
+    whole statistic is one aggregate (sums plus distinct order counts) and one
+    join to the catalog.
+    """
+    from shoplens.plans import cdc as C
+    from shoplens.plans import orders as O
+
+    pg = pages(app_log)
+    clicks = pg.where((F.col("page.page_id") == "good_detail") & (F.col("page.item_type") == "sku_id")) \
+        .select(*_measure_rows(F.col("ts"), F.col("page.item").try_cast("long"), click_ct=F.lit(1)))
+    shown = pg.select("ts", F.explode("displays").alias("d")).where(F.col("d.item_type") == "sku_id") \
+        .select(*_measure_rows(F.col("ts"), F.col("d.item").try_cast("long"), display_ct=F.lit(1)))
+    ch = C.parsed_changes(changes).where(F.col("op_type") == "insert")
+    row = F.col("row")
+
+    def table(name):
+        return ch.where(F.col("table_name") == name)
+
+    favs = table("favor_info").select(*_measure_rows(F.col("ts"), row["sku_id"], favor_ct=F.lit(1)))
+    carts = table("cart_info").select(*_measure_rows(F.col("ts"), row["sku_id"], cart_ct=F.lit(1)))
+    refunds = table("order_refund_info").select(*_measure_rows(
+        F.col("ts"), row["sku_id"], refund_amount=row["refund_amount"].try_cast("decimal(26,2)"),
+        _refund_order=row["order_id"]))
+    comments = table("comment_info").select(*_measure_rows(
+        F.col("ts"), row["sku_id"], comment_ct=F.lit(1),
+        good_comment_ct=(row["appraise"] == GOOD_COMMENT).cast("long")))
+    d = O.details(order_detail)
+    ordered = d.select(*_measure_rows(F.unix_millis(O.ts("create_time")), F.col("sku_id"),
+                                      order_sku_num=F.col("sku_num"), order_amount=F.col("split_total_amount"),
+                                      _order=F.col("order_id")))
+    paid = O.payments(payment_info).where(F.col("callback_time").isNotNull()).select(
+        "order_id", F.unix_millis(O.ts("callback_time")).alias("_pt"))
+    paid_lines = paid.join(d.select("order_id", "sku_id", "split_total_amount"), "order_id").select(
+        *_measure_rows(F.col("_pt"), F.col("sku_id"), payment_amount=F.col("split_total_amount"),
+                       _paid_order=F.col("order_id")))
+    allrows = clicks
+    for part in [shown, favs, carts, refunds, comments, ordered, paid_lines]:
+        allrows = allrows.unionByName(part)
+    size = size_s * 1000
+    g = allrows.where("sku_id IS NOT NULL AND _t IS NOT NULL").groupBy(
+        tumbling_start(F.col("_t"), size).alias("_w"), "sku_id").agg(
+        *[F.sum(m).alias(m) for m in PRODUCT_MEASURES],
+        F.count_distinct("_order").alias("order_ct"), F.count_distinct("_paid_order").alias("paid_order_ct"),
+        F.count_distinct("_refund_order").alias("refund_order_ct"))
+    cat = products.dropDuplicates(["product_id"]).select(
+        F.col("product_id").alias("sku_id"), F.regexp_replace("name", r"^\s+|\s+$", "").alias("sku_name"),
+        F.col("price").alias("sku_price"), "spu_id", "tm_name", "category3_id")
+    return g.join(cat, "sku_id", "left").select(
+        F.timestamp_millis("_w").alias("window_start"), F.timestamp_millis(F.col("_w") + size).alias("window_end"),
+        "sku_id", "sku_name", "sku_price", "spu_id", "tm_name", "category3_id",
+        *PRODUCT_MEASURES, "order_ct", "paid_order_ct", "refund_order_ct")
+
+
+def product_keyword_stats(stats: DataFrame) -> DataFrame:
+    """Each product's click, cart and order counts spread over the keywords of its name.
+
+    One row per window, product, keyword and source with a positive count; rows
+    are not re-aggregated over products.
+    """
+    words = stats.select("window_start", "window_end", "sku_id", "click_ct", "cart_ct", "order_ct",
+                         F.explode(F.array_distinct(F.regexp_extract_all(F.lower("sku_name"), F.lit(KEYWORD), 0)))
+                         .alias("keyword"))
+    long = words.select("window_start", "window_end", "sku_id", "keyword", F.inline(F.array(
+        F.struct(F.lit("CLICK").alias("source"), F.col("click_ct").alias("ct")),
+        F.struct(F.lit("CART").alias("source"), F.col("cart_ct").alias("ct")),
+        F.struct(F.lit("ORDER").alias("source"), F.col("order_ct").alias("ct")))))
+    return long.where(F.col("ct") > 0)
+
+
 def app_log_replay(app_log: DataFrame, since) -> DataFrame:
     """Per partition, every message from the first offset whose broker time is at or after ``since``.
 
@@ -262,6 +361,20 @@ def run_visitor_stats(spark: SparkSession, folder: str) -> DataFrame:
     return visitor_stats(_log(spark, folder))
 
 
+def _product_stats(spark, folder):
+    return product_stats(_log(spark, folder), read_table(spark, folder, "db_changes"),
+                         read_table(spark, folder, "order_detail"), read_table(spark, folder, "payment_info"),
+                         read_table(spark, folder, "products"))
+
+
+def run_product_stats(spark: SparkSession, folder: str) -> DataFrame:
+    return _product_stats(spark, folder)
+
+
+def run_product_keyword_stats(spark: SparkSession, folder: str) -> DataFrame:
+    return product_keyword_stats(_product_stats(spark, folder))
+
+
 def run_app_log_replay(spark: SparkSession, folder: str) -> DataFrame:
     return app_log_replay(_log(spark, folder), REPLAY_SINCE)
 

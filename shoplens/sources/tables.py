@@ -31,4 +31,16 @@ def read_stream_table(spark: SparkSession, folder: str, name: str,
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    return reader.parquet(path if _is_dir(spark, path) else _single_file_glob(path))
+
+
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getFileStatus(p).isDirectory()
+
+
+def _single_file_glob(path: str) -> str:
+    """A glob matching exactly one file, so a stream can watch it (a file source needs a folder or glob)."""
+    return f"{path[:-1]}[{path[-1]}]"
