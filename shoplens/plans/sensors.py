@@ -83,7 +83,8 @@ def late_data_routing(readings: DataFrame, size_s: int = 15, delay_s: int = 2,
     blocks = d.groupBy("_blk").agg(F.max("_t").alias("_m"))
     prior = blocks.withColumn("_prev", F.max("_m").over(
         Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1))).select("_blk", "_prev")
-    inside = Window.partitionBy("_blk").orderBy("event_id").rowsBetween(Window.unboundedPreceding, -1)
+    # readings sharing an id arrive together: only strictly smaller ids are earlier
+    inside = Window.partitionBy("_blk").orderBy("event_id").rangeBetween(Window.unboundedPreceding, -1)
     seen = d.withColumn("_in", F.max("_t").over(inside)).join(prior, "_blk")
     wm = F.greatest("_in", "_prev") - delay_s * US
     size = size_s * US
