@@ -162,25 +162,27 @@ def als_item_similarity(ratings: DataFrame, min_score: float = 0.4, model=None)
 
 
 def als_tune(ratings: DataFrame, ranks=(5, 10, 20, 50), regs=(1.0, 0.1, 0.01),
-             iters: int = 10, seed: int = 11) -> DataFrame:
+             iters: int = 10, seed: int = 11, parallelism: int = 4) -> DataFrame:
     """RMSE on a held-out fifth for each rank and regularization; the best is chosen.
 
-    The split and the training use only the training part; test rows whose user
-    or product is unseen in training are dropped by the cold-start strategy.
+    Models are trained on the 80% training part only and scored on the rest;
+    test rows whose user or product is unseen in training are dropped.  The
+    grid is fitted ``parallelism`` models at a time.
     """
+    from pyspark.ml.evaluation import RegressionEvaluator
+    from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
+
     spark = ratings.sparkSession
-    train, test = ratings.randomSplit([0.8, 0.2], seed=seed)
-    train = train.cache()
-    rows = []
-    for rank in ranks:
-        for reg in regs:
-            model = train_als(train, rank=rank, iters=iters, reg=reg)
-            pred = model.transform(test.select(F.col("user_id").cast("int"),
-                                               F.col("product_id").cast("int"),
-                                               F.col("score").cast("double")))
-            rmse = pred.agg(F.sqrt(F.avg((F.col("score") - F.col("prediction")) ** 2))).first()[0]
-            rows.append((int(rank), float(reg), float(rmse)))
-    train.unpersist()
+    data = ratings.select(F.col("user_id").cast("int"), F.col("product_id").cast("int"),
+                          F.col("score").cast("float"))
+    als = ALS(maxIter=iters, userCol="user_id", itemCol="product_id", ratingCol="score",
+              coldStartStrategy="drop", seed=7)
+    grid = ParamGridBuilder().addGrid(als.rank, list(ranks)).addGrid(als.regParam, list(regs)).build()
+    tvs = TrainValidationSplit(estimator=als, estimatorParamMaps=grid, trainRatio=0.8, seed=seed,
+                               evaluator=RegressionEvaluator(metricName="rmse", labelCol="score"),
+                               parallelism=parallelism)
+    model = tvs.fit(data)
+    rows = [(int(p[als.rank]), float(p[als.regParam]), float(m)) for p, m in zip(grid, model.validationMetrics)]
     best = min(rows, key=lambda r: r[2])
     schema = "rank int, reg double, rmse double, chosen boolean"
     return spark.createDataFrame([(r[0], r[1], r[2], r == best) for r in rows], schema)
