@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplens.operators.ranking import top_n, top_n_per_group
-from shoplens.operators.similarity import cosine_pairs, usable_vectors
+from shoplens.operators.similarity import cosine_pairs, top_k_dot, usable_vectors
 from shoplens.session import new_work_dir
 from shoplens.sources.tables import read_table
 
@@ -142,12 +142,18 @@ def train_als(ratings: DataFrame, rank: int = 5, iters: int = 10, reg: float = 0
 
 
 def als_recommend(ratings: DataFrame, n: int = 20, model=None) -> DataFrame:
-    """Each user's top ``n`` products by positive predicted score (rated ones included)."""
+    """Each user's top ``n`` products by positive predicted score (rated ones included).
+
+    Scores are dot products of the factor vectors, computed block by block
+    (no cross join of users and products).
+    """
     model = model or train_als(ratings)
-    recs = model.recommendForAllUsers(n)
-    flat = recs.select("user_id", F.explode("recommendations").alias("r")).select(
-        F.col("user_id").cast("long"), F.col("r.product_id").cast("long").alias("product_id"),
-        F.col("r.rating").cast("double").alias("score")).where(F.col("score") > 0)
+    # users are those with factors; the products are those that occur in the ratings
+    users = model.userFactors.join(ratings.select(F.col("user_id").alias("id")).distinct(), "id", "left_semi")
+    items = model.itemFactors.join(ratings.select(F.col("product_id").alias("id")).distinct(), "id", "left_semi")
+    best = top_k_dot(users, items, "id", "features", n)
+    flat = best.select(F.col("a").alias("user_id"), F.col("b").alias("product_id"), "score") \
+        .where(F.col("score") > 0)
     ranked = top_n_per_group(flat, ["user_id"], [F.desc("score"), F.asc("product_id")], n)
     return ranked.select("user_id", F.col("rank").cast("int"), "product_id", "score")
 

@@ -59,7 +59,10 @@ def repaired_is_new(msgs: DataFrame, firsts: DataFrame | None = None) -> DataFra
 
 
 def repair_new_visitor_flag(app_log: DataFrame) -> DataFrame:
-    r = repaired_is_new(messages(app_log))
+    # project before de-duplicating so only the needed nested fields are read
+    slim = app_log.select(*MSG_KEY, "ts", F.struct(F.col("common.mid").alias("mid"),
+                                                   F.col("common.is_new").alias("is_new")).alias("common"))
+    r = repaired_is_new(messages(slim))
     return r.select(*MSG_KEY, F.col("common.mid").alias("mid"), F.timestamp_millis("ts").alias("ts"),
                     F.col("common.is_new").alias("is_new_raw"), "is_new")
 
@@ -114,11 +117,13 @@ def write_split(split: DataFrame, dirty: DataFrame, path: str) -> None:
 # visits -------------------------------------------------------------------------
 
 def _page_rows(app_log: DataFrame) -> DataFrame:
-    return pages(app_log).select(
+    """Distinct page messages with the fields the visit jobs use (projected before de-duplication)."""
+    return app_log.where(F.col("page").isNotNull()).select(
         *MSG_KEY, "ts", F.col("common.mid").alias("mid"), F.col("common.uid").alias("uid"),
         F.col("common.ar").alias("ar"), F.col("common.ch").alias("ch"), F.col("common.vc").alias("vc"),
         F.col("common.is_new").alias("is_new"), F.col("page.page_id").alias("page_id"),
-        F.col("page.last_page_id").alias("last_page_id"), F.col("page.during_time").alias("during_time"))
+        F.col("page.last_page_id").alias("last_page_id"), F.col("page.during_time").alias("during_time")) \
+        .dropDuplicates(MSG_KEY)
 
 
 def _first_visits(rows: DataFrame) -> DataFrame:
@@ -180,10 +185,11 @@ KEYWORD = r"[\p{L}\p{N}]+"
 
 def search_keyword_stats(app_log: DataFrame, size_s: int = 10) -> DataFrame:
     """Search keywords on product-list pages per tumbling window."""
-    p = pages(app_log).where((F.col("page.page_id") == "good_list")
-                             & (F.col("page.item_type") == "keyword") & F.col("page.item").isNotNull())
-    words = p.select(tumbling_start(F.col("ts"), size_s * 1000).alias("_w"),
-                     F.explode(F.regexp_extract_all(F.lower("page.item"), F.lit(KEYWORD), 0)).alias("keyword"))
+    p = app_log.where((F.col("page.page_id") == "good_list") & (F.col("page.item_type") == "keyword")
+                      & F.col("page.item").isNotNull()).select(*MSG_KEY, "ts", F.col("page.item").alias("item"))
+    words = p.dropDuplicates(MSG_KEY).select(
+        tumbling_start(F.col("ts"), size_s * 1000).alias("_w"),
+        F.explode(F.regexp_extract_all(F.lower("item"), F.lit(KEYWORD), 0)).alias("keyword"))
     c = words.groupBy("_w", "keyword").agg(F.count(F.lit(1)).alias("ct"))
     return c.select(F.timestamp_millis("_w").alias("window_start"),
                     F.timestamp_millis(F.col("_w") + size_s * 1000).alias("window_end"),
@@ -248,7 +254,9 @@ def product_stats(app_log: DataFrame, changes: DataFrame, order_detail: DataFram
     from shoplens.plans import cdc as C
     from shoplens.plans import orders as O
 
-    pg = pages(app_log)
+    pg = app_log.where(F.col("page").isNotNull()).select(
+        *MSG_KEY, "ts", F.struct(F.col("page.page_id").alias("page_id"), F.col("page.item_type").alias("item_type"),
+                                 F.col("page.item").alias("item")).alias("page"), "displays").dropDuplicates(MSG_KEY)
     clicks = pg.where((F.col("page.page_id") == "good_detail") & (F.col("page.item_type") == "sku_id")) \
         .select(*_measure_rows(F.col("ts"), F.col("page.item").try_cast("long"), click_ct=F.lit(1)))
     shown = pg.select("ts", F.explode("displays").alias("d")).where(F.col("d.item_type") == "sku_id") \
@@ -316,12 +324,11 @@ def app_log_replay(app_log: DataFrame, since) -> DataFrame:
     The start offsets are one row per topic partition, a table whose size is
     bounded by the topic layout, joined back to the messages.
     """
-    msgs = messages(app_log)
+    msgs = messages(app_log.select(*MSG_KEY, "kafka_ts", "ts", F.col("common.mid").alias("_mid")))
     starts = (msgs.where(F.col("kafka_ts") >= F.lit(since).cast("timestamp"))
               .groupBy("kafka_partition").agg(F.min("kafka_offset").alias("_start")))
     j = msgs.join(F.broadcast(starts), "kafka_partition").where(F.col("kafka_offset") >= F.col("_start"))
-    return j.select(*MSG_KEY, "kafka_ts", F.col("common.mid").alias("mid"),
-                    F.timestamp_millis("ts").alias("ts"))
+    return j.select(*MSG_KEY, "kafka_ts", F.col("_mid").alias("mid"), F.timestamp_millis("ts").alias("ts"))
 
 
 # jobs -----------------------------------------------------------------------------
