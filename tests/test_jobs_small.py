@@ -213,3 +213,26 @@ def test_streaks_and_leaderboard(spark):
     assert incl == 1
     board = [(r.rank, r.user_id, r.rewards, r.lead) for r in rewards.redemption_leaderboard(p).collect()]
     assert board == [(1, 1, (505 - 215) // 19, (505 - 215) // 19), (2, 2, 0, 0)]
+
+
+def test_cell_mutations_and_scan(spark):
+    from shoplens.plans import cells
+
+    base = cells.rows_to_cells(spark.createDataFrame([("r1", "apple", 3, None), ("r2", "pear", 5, "x")],
+                                                     "id string, name string, qty int, note string"),
+                               "id", "f", ts=1)
+    assert base.where("row_key = 'r1'").count() == 2  # the null note is not stored
+    schema = "row_key string, family string, qualifier string, ts long, value string, op string"
+    muts = spark.createDataFrame([
+        ("r1", "f", "qty", 2, "4", "put"), ("r1", "f", "qty", 3, "5", "put"), ("r1", "f", "qty", 4, "6", "put"),
+        ("r1", "f", "qty", 4, None, "delete_latest"),
+        ("r2", "f", "name", 2, None, "delete_column"), ("r2", "f", "name", 3, "fig", "put"),
+        ("r2", "f", None, 1, None, "delete_row")], schema)
+    out = cells.cell_mutations(base, muts, versions=2)
+    got = sorted((r.row_key, r.qualifier, r.ts, r.value) for r in out.collect())
+    assert got == [("r1", "name", 1, "apple"), ("r1", "qty", 2, "4"), ("r1", "qty", 3, "5"),
+                   ("r2", "name", 3, "fig")]
+    wide = cells.cell_scan(out, family="f", qualifiers=["name", "qty"]).collect()
+    assert sorted((r.row_key, r.name, r.qty) for r in wide) == [("r1", "apple", "5"), ("r2", "fig", None)]
+    keys = spark.createDataFrame([("r2",)], "row_key string")
+    assert [r.row_key for r in cells.cell_scan(out, keys=keys).collect()] == ["r2"]
