@@ -236,3 +236,36 @@ def test_cell_mutations_and_scan(spark):
     assert sorted((r.row_key, r.name, r.qty) for r in wide) == [("r1", "apple", "5"), ("r2", "fig", None)]
     keys = spark.createDataFrame([("r2",)], "row_key string")
     assert [r.row_key for r in cells.cell_scan(out, keys=keys).collect()] == ["r2"]
+
+
+def _java_hash(s, factor):
+    h = 0
+    data = s.encode("utf-16-be")
+    for i in range(0, len(data), 2):
+        h = (h * 31 + int.from_bytes(data[i:i + 2], "big")) & 0xFFFFFFFF
+    h = h - (1 << 32) if h >= 1 << 31 else h
+    v = (h * factor) & 0xFFFFFFFF
+    return v - (1 << 32) if v >= 1 << 31 else v
+
+
+def test_sql_functions_and_partitions(spark):
+    import pyarrow as pa
+    import pyarrow.compute as pc
+
+    from shoplens.functions import udfs
+
+    udfs.register_functions(spark)
+    # made-up names in several scripts, with an emoji outside the basic plane
+    names = ["", "sensor_1", "Jumo Slim 台灯 552", "Câble 😀 x", "a" * 40, None]
+    df = spark.createDataFrame([(n,) for n in names], "name string")
+    got = [r.h for r in df.select(udfs.java_hash_times("name", 23).alias("h")).collect()]
+    assert got == [None if n is None else _java_hash(n, 23) for n in names]
+    parts = spark.sql("SELECT p.* FROM VALUES ('sensor_1'), ('a__b') t(s), LATERAL split_parts(t.s, '_') p").collect()
+    assert sorted((r.word, r.length) for r in parts) == [("", 0), ("1", 1), ("a", 1), ("b", 1), ("sensor", 6)]
+    assert udfs.split_parts(df.where("name = 'sensor_1'"), "name").count() == 2
+    vals = spark.createDataFrame([("k", 1), ("k", 2), ("j", 5)], "k string, v long")
+    assert {r.k: r.avg for r in udfs.average(vals, ["k"], "v", integer=True).collect()} == {"k": 1, "j": 5}
+    assert {r.k: r.avg for r in udfs.average(vals, ["k"], "v").collect()} == {"k": 1.5, "j": 5.0}
+    doubled = udfs.map_partitions(vals, lambda b, f: pa.RecordBatch.from_arrays(
+        [b.column(0), pc.multiply(b.column(1), f)], names=["k", "v"]), "k string, v long", setup=lambda: 2)
+    assert sorted(r.v for r in doubled.collect()) == [2, 4, 10]
