@@ -101,22 +101,30 @@ def running_sales_by_product(order_detail: DataFrame) -> DataFrame:
 
 # wide tables --------------------------------------------------------------------
 
-def order_wide(order_info: DataFrame, order_detail: DataFrame, products: DataFrame,
-               changes: DataFrame, within_s: int = 5) -> DataFrame:
-    """Order lines joined to their order within ``within_s`` seconds, with user, province and product.
+def order_side(order_info: DataFrame) -> DataFrame:
+    return order_info.select(F.col("id").alias("order_id"), "user_id", "province_id", "order_status",
+                             ts("create_time").alias("order_create_time"))
 
-    The order-line join is an equi-join on the order id with a time-range
-    condition.  Dimensions (products, provinces, users) are left joins; the
-    planner broadcasts them only when their measured size is small.
-    """
-    o = orders(order_info).select(
-        F.col("id").alias("order_id"), "user_id", "province_id", "order_status",
-        ts("create_time").alias("order_create_time"))
-    d = details(order_detail).select(
+
+def detail_side(order_detail: DataFrame) -> DataFrame:
+    return order_detail.select(
         F.col("id").alias("detail_id"), F.col("order_id").alias("_oid"), "sku_id", "sku_name",
         "order_price", "sku_num", "split_total_amount", ts("create_time").alias("detail_create_time"))
-    gap = F.abs(F.unix_micros("detail_create_time") - F.unix_micros("order_create_time"))
-    j = o.join(d, (o.order_id == d._oid) & (gap <= within_s * 1_000_000))
+
+
+def join_lines_to_orders(o: DataFrame, d: DataFrame, within_s: int = 5) -> DataFrame:
+    """Equi-join on the order id with ``|line time - order time| <= within_s``.
+
+    The time condition is a range on both event-time columns, so on streams
+    with watermarks Spark bounds the join state by it.
+    """
+    w = F.make_dt_interval(secs=F.lit(within_s))
+    return o.join(d, (o.order_id == d._oid)
+                  & d.detail_create_time.between(o.order_create_time - w, o.order_create_time + w)).drop("_oid")
+
+
+def enrich_order_lines(j: DataFrame, products: DataFrame, changes: DataFrame) -> DataFrame:
+    """Add product, province and user attributes (left joins; a miss keeps the line)."""
     prod = products.dropDuplicates(["product_id"]).select(
         F.col("product_id").alias("sku_id"), "spu_id", "tm_name", "category3_id")
     prov = dimension_table(changes, "base_province").select(
@@ -132,6 +140,17 @@ def order_wide(order_info: DataFrame, order_detail: DataFrame, products: DataFra
                     "order_create_time", "detail_create_time")
 
 
+def order_wide(order_info: DataFrame, order_detail: DataFrame, products: DataFrame,
+               changes: DataFrame, within_s: int = 5) -> DataFrame:
+    """Order lines joined to their order within ``within_s`` seconds, with user, province and product.
+
+    Dimensions (products, provinces, users) are left joins; the planner
+    broadcasts them only when their measured size is small.
+    """
+    j = join_lines_to_orders(order_side(orders(order_info)), detail_side(details(order_detail)), within_s)
+    return enrich_order_lines(j, products, changes)
+
+
 def payment_wide(payment_info: DataFrame, wide: DataFrame, lookback_s: int = 1800) -> DataFrame:
     """Confirmed payments joined to the wide order lines created up to ``lookback_s`` before the callback."""
     p = payments(payment_info).where(F.col("callback_time").isNotNull()).select(

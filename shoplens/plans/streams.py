@@ -310,6 +310,45 @@ def run_running_sales_by_product(spark: SparkSession, folder: str) -> DataFrame:
     return SnapshotStore(spark, f"{out}/totals", SALES).read()
 
 
+WIDE = ("detail_id bigint, order_id bigint, user_id bigint, province_id bigint, province_name string, "
+        "user_age int, user_gender string, sku_id bigint, sku_name string, spu_id bigint, tm_name string, "
+        "category3_id bigint, order_price decimal(16,2), sku_num bigint, split_total_amount decimal(16,2), "
+        "order_status string, order_create_time timestamp, detail_create_time timestamp")
+
+
+def order_wide_stream(spark: SparkSession, folder: str, out: str, within_s: int = 5,
+                      delay: str = "1 minute") -> None:
+    """Orders and order lines as two streams, joined within ``within_s`` seconds, then enriched.
+
+    Both sides drop redelivered copies and carry watermarks on their creation
+    times, so the interval join keeps only ``within_s`` plus the delay of
+    state.  Each batch of joined lines looks up the dimensions as they are at
+    processing time (catalog and change records read per batch) and is
+    written as JSON messages.
+    """
+    o = (orders.order_side(read_stream_table(spark, folder, "order_info"))
+         .withWatermark("order_create_time", delay).dropDuplicatesWithinWatermark(["order_id"]))
+    d = (orders.detail_side(read_stream_table(spark, folder, "order_detail"))
+         .withWatermark("detail_create_time", delay).dropDuplicatesWithinWatermark(["detail_id"]))
+    joined = orders.join_lines_to_orders(o, d, within_s)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        wide = orders.enrich_order_lines(batch, read_table(spark, folder, "products"),
+                                         read_table(spark, folder, "db_changes"))
+        _write_batch(wide.select(F.col("detail_id").cast("string").alias("key"),
+                                 F.to_json(F.struct(*wide.columns)).alias("value")),
+                     f"{out}/topic", batch_id, fmt="json")
+
+    run_available(joined, handle, f"{out}/_checkpoint")
+
+
+def run_order_wide(spark: SparkSession, folder: str) -> DataFrame:
+    out = new_work_dir(spark, "order_wide")
+    order_wide_stream(spark, folder, out)
+    msgs = spark.read.schema("key string, value string").json(f"{out}/topic")
+    return msgs.select(F.from_json("value", WIDE).alias("m")).select("m.*")
+
+
 # change data ------------------------------------------------------------------------
 
 ROUTED = "seq bigint, sink_type string, sink_table string, op_type string, data map<string,string>, ts bigint"
