@@ -43,3 +43,32 @@ def with_neighbor(df: DataFrame, keys: Sequence[str], order: Sequence[str], time
         F.when(F.col("_has").isNotNull(), F.col(f"_in_{c}")).otherwise(F.col("_x")[c]).alias(f"{prefix}{c}")
         for c in cols])
     return out
+
+
+def running_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], time_col: str, bucket: int,
+                 sums: Sequence[str] = (), maxes: Sequence[str] = ()) -> DataFrame:
+    """Running sums and maxima per key in ``order``, without one task per key.
+
+    Adds ``run_<c>`` for every column in ``sums`` (sum up to and including the
+    row) and in ``maxes`` (greatest value so far; structs compare field by
+    field, so a struct of (value, time, id) gives the latest row holding the
+    maximum).  Inside each (key, time bucket) a window computes the running
+    value; a small table of per-bucket totals gives each bucket the total of
+    the key's earlier buckets, which is added (or compared) in.
+    """
+    b = F.floor(F.col(time_col) / bucket).cast("long")
+    d = df.withColumn("_bk", b)
+    inside = Window.partitionBy(*keys, "_bk").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    d = d.select("*", *[F.sum(c).over(inside).alias(f"_is_{c}") for c in sums],
+                 *[F.max(c).over(inside).alias(f"_im_{c}") for c in maxes])
+    totals = df.withColumn("_bk", b).groupBy(*keys, "_bk").agg(
+        *[F.sum(c).alias(f"_ts_{c}") for c in sums], *[F.max(c).alias(f"_tm_{c}") for c in maxes])
+    before = Window.partitionBy(*keys).orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)
+    prior = totals.select(*keys, "_bk", *[F.sum(f"_ts_{c}").over(before).alias(f"_ps_{c}") for c in sums],
+                          *[F.max(f"_tm_{c}").over(before).alias(f"_pm_{c}") for c in maxes])
+    j = d.join(prior, [*keys, "_bk"])
+    out = j.select(*df.columns,
+                   *[(F.col(f"_is_{c}") + F.coalesce(F.col(f"_ps_{c}"), F.lit(0))).alias(f"run_{c}") for c in sums],
+                   *[F.coalesce(F.greatest(F.col(f"_im_{c}"), F.col(f"_pm_{c}")), F.col(f"_im_{c}"))
+                     .alias(f"run_{c}") for c in maxes])
+    return out

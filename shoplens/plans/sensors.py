@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.operators.sequence import with_neighbor
+from shoplens.operators.sequence import running_scan, with_neighbor
 from shoplens.operators.windows import sliding_panes, tumbling_start
 
 US = 1_000_000
@@ -54,20 +54,38 @@ def sliding_window_min(readings: DataFrame, size_s: int = 10, slide_s: int = 3)
 
 
 def session_window_counts(readings: DataFrame, gap_s: int = 60) -> DataFrame:
-    """Readings per burst of activity; a gap of ``gap_s`` or more starts a new session."""
-    g = readings.groupBy("sensor_id", F.session_window("ts", f"{gap_s} seconds").alias("s")).agg(
-        F.count(F.lit(1)).alias("cnt"))
-    return g.select("sensor_id", F.col("s.start").alias("session_start"),
-                    F.col("s.end").alias("session_end"), "cnt")
+    """Readings per burst of activity; a gap of ``gap_s`` or more starts a new session.
+
+    A reading starts a session when the previous reading of its sensor is at
+    least ``gap_s`` earlier (or absent); the session number is the running
+    count of starts.  Both steps are bucketed, so a busy sensor is spread over
+    many tasks.
+    """
+    gap = gap_s * US
+    n = with_neighbor(_us(readings), ["sensor_id"], ORDER, "_t", SEQ_BUCKET_US, ["_t"], "prev")
+    n = n.withColumn("_start", (F.col("prev__t").isNull() | (F.col("_t") - F.col("prev__t") >= gap)).cast("long"))
+    s = running_scan(n, ["sensor_id"], ORDER, "_t", SEQ_BUCKET_US, sums=["_start"])
+    g = s.groupBy("sensor_id", "run__start").agg(F.min("_t").alias("_a"), F.max("_t").alias("_z"),
+                                                 F.count(F.lit(1)).alias("cnt"))
+    return g.select("sensor_id", _ts("_a").alias("session_start"), _ts(F.col("_z") + gap).alias("session_end"), "cnt")
 
 
 def count_window_mean(readings: DataFrame, size: int = 10, slide: int = 2) -> DataFrame:
-    """On every ``slide``-th reading of a sensor, the mean of its last ``size`` readings."""
-    w = Window.partitionBy("sensor_id").orderBy(*ORDER)
-    d = _us(readings).withColumn("seq", F.row_number().over(w).cast("long"))
-    last = w.rowsBetween(-(size - 1), 0)
-    d = d.withColumn("mean", F.avg("value").over(last)).withColumn("cnt", F.count(F.lit(1)).over(last))
-    return d.where(F.col("seq") % slide == 0).select("sensor_id", "seq", "ts", "mean", "cnt")
+    """On every ``slide``-th reading of a sensor, the mean of its last ``size`` readings.
+
+    Readings are numbered by a bucketed running count with a running sum of
+    values; the sum ``size`` readings back comes from an equi-join on
+    (sensor, number), so no window holds a whole sensor.
+    """
+    d = _us(readings).withColumn("_one", F.lit(1).cast("long"))
+    r = running_scan(d, ["sensor_id"], ORDER, "_t", SEQ_BUCKET_US, sums=["_one", "value"])
+    r = r.select("sensor_id", "ts", F.col("run__one").alias("seq"), F.col("run_value").alias("_cum"))
+    picked = r.where(F.col("seq") % slide == 0)
+    back = r.select("sensor_id", (F.col("seq") + size).alias("seq"), F.col("_cum").alias("_prev"))
+    j = picked.join(back, ["sensor_id", "seq"], "left")
+    cnt = F.least(F.col("seq"), F.lit(size))
+    return j.select("sensor_id", "seq", "ts",
+                    ((F.col("_cum") - F.coalesce("_prev", F.lit(0.0))) / cnt).alias("mean"), cnt.alias("cnt"))
 
 
 def late_data_routing(readings: DataFrame, size_s: int = 15, delay_s: int = 2,
@@ -116,12 +134,14 @@ def sustained_rise_alert(readings: DataFrame, duration_s: int = 10) -> DataFrame
     n = with_neighbor(_us(readings), ["sensor_id"], ORDER, "_t", SEQ_BUCKET_US, ["value"], "prev")
     n = n.withColumn("_fall", F.coalesce((F.col("value") < F.col("prev_value")).cast("int"), F.lit(0))) \
          .withColumn("_rise", F.col("value") > F.col("prev_value"))
-    w = Window.partitionBy("sensor_id").orderBy(*ORDER).rowsBetween(Window.unboundedPreceding, 0)
-    n = n.withColumn("_run", F.sum("_fall").over(w))
+    n = running_scan(n, ["sensor_id"], ORDER, "_t", SEQ_BUCKET_US, sums=["_fall"]) \
+        .withColumnRenamed("run__fall", "_run")
     runs = n.groupBy("sensor_id", "_run").agg(
         F.sort_array(F.collect_list(F.when(F.col("_rise"), F.col("_t")))).alias("_rises"),
         F.min(F.when(F.col("_fall") == 1, F.col("_t"))).alias("_start_fall"))
-    ends = runs.withColumn("_end", F.lead("_start_fall").over(Window.partitionBy("sensor_id").orderBy("_run")))
+    # a run ends at the fall that starts the next run
+    nxt = runs.select("sensor_id", (F.col("_run") - 1).alias("_run"), F.col("_start_fall").alias("_end"))
+    ends = runs.join(nxt, ["sensor_id", "_run"], "left")
     init = F.struct(F.lit(None).cast("long").alias("due"), F.array().cast("array<long>").alias("alerts"))
 
     def step(acc, r):
@@ -138,13 +158,17 @@ def sustained_rise_alert(readings: DataFrame, duration_s: int = 10) -> DataFrame
 
 
 def rolling_aggregate(readings: DataFrame) -> DataFrame:
-    """Per reading: running count, sum and maximum, and the latest reading holding the maximum."""
-    w = Window.partitionBy("sensor_id").orderBy(*ORDER).rowsBetween(Window.unboundedPreceding, 0)
-    d = _us(readings)
-    holder = F.max_by(F.struct("event_id", "ts"), F.struct("value", "_t", "event_id")).over(w)
-    return d.select("event_id", "sensor_id", "ts", "value", F.count(F.lit(1)).over(w).alias("cnt"),
-                    F.sum("value").over(w).alias("total"), F.max("value").over(w).alias("max_value"),
-                    holder["event_id"].alias("max_event_id"), holder["ts"].alias("max_ts"))
+    """Per reading: running count, sum and maximum, and the latest reading holding the maximum.
+
+    A bucketed running scan: structs of (value, time, id) compare field by
+    field, so their running maximum is the latest reading with the largest value.
+    """
+    d = _us(readings).withColumn("_one", F.lit(1).cast("long")) \
+        .withColumn("_m", F.struct("value", "_t", "event_id", "ts"))
+    r = running_scan(d, ["sensor_id"], ORDER, "_t", SEQ_BUCKET_US, sums=["_one", "value"], maxes=["_m"])
+    return r.select("event_id", "sensor_id", "ts", "value", F.col("run__one").alias("cnt"),
+                    F.col("run_value").alias("total"), F.col("run__m.value").alias("max_value"),
+                    F.col("run__m.event_id").alias("max_event_id"), F.col("run__m.ts").alias("max_ts"))
 
 
 def moving_average(readings: DataFrame, preceding: int = 2) -> DataFrame:

@@ -97,3 +97,22 @@ def test_cosine_pairs_equal_brute_force(spark):
     assert set(got) == set(want)
     assert all(abs(got[k] - want[k]) < 1e-9 for k in want)
     assert all(k[0] != 503 and k[1] != 503 for k in got)  # a lone length has no partner
+
+
+def test_running_scan_matches_cumulative(spark):
+    from shoplens.operators.sequence import running_scan
+
+    rnd = random.Random(11)
+    rows = [(rnd.choice(["x", "y"]), rnd.randint(0, 300), i, float(rnd.randint(-9, 9))) for i in range(300)]
+    df = spark.createDataFrame(rows, "k string, t long, id long, v double").withColumn(
+        "m", F.struct("v", "t", "id"))
+    got = {r.id: (r.run_v, tuple(r.run_m)) for r in
+           running_scan(df, ["k"], ["t", "id"], "t", 17, sums=["v"], maxes=["m"]).collect()}
+    want = {}
+    for k in ["x", "y"]:
+        total, best = 0.0, None
+        for kk, t, i, v in sorted((r for r in rows if r[0] == k), key=lambda r: (r[1], r[2])):
+            total += v
+            best = max(best, (v, t, i)) if best else (v, t, i)
+            want[i] = (total, best)
+    assert got == want
