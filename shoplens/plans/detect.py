@@ -34,8 +34,10 @@ def reconcile_transactions(pays: DataFrame, receipts: DataFrame, wait_s: int = 5
     receipt (by ts, then id) are used; they match when less than ``wait_s``
     apart.
     """
-    first = lambda df, name: df.groupBy("tx_id").agg(
-        F.min_by("ts", F.struct("ts", "event_id")).alias(name))
+
+    def first(df, name):
+        return df.groupBy("tx_id").agg(F.min_by("ts", F.struct("ts", "event_id")).alias(name))
+
     j = first(pays, "pay_ts").join(first(receipts, "receipt_ts"), "tx_id", "full")
     gap = F.abs(F.unix_micros("receipt_ts") - F.unix_micros("pay_ts"))
     matched = F.col("pay_ts").isNotNull() & F.col("receipt_ts").isNotNull() & (gap < wait_s * 1_000_000)

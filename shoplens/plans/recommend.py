@@ -7,12 +7,9 @@ says otherwise; a re-rating is a new row.
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from shoplens.operators.ranking import top_n, top_n_per_group
 from shoplens.operators.similarity import cosine_pairs, top_k_dot, usable_vectors

@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from shoplens.plans import areas, calls, cdc, detect, orders, rewards, sensors, weblogs
 
 UTC = dt.timezone.utc

@@ -22,7 +22,10 @@ def test_line_count_resumes_without_loss_or_repeats(spark):
     src, out = os.path.join(work, "src"), os.path.join(work, "out")
     _write_lines(spark, src, 0, 50)
     schema = "host string, path string, line_no long, line string"
-    stream = lambda: spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(src)
+
+    def stream():
+        return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(src)
+
     streams.line_count_stream(stream(), out)
     first = {(r.host, r.path): r.lines for r in streams.line_counts(spark, out).collect()}
     assert sum(first.values()) == 50
