@@ -435,32 +435,46 @@ SPLIT = ("route string, kafka_partition int, kafka_offset bigint, display_pos in
 def app_log_split_stream(spark: SparkSession, log: DataFrame, out: str) -> None:
     """Split messages into start, page and display outputs and set dirty ones aside.
 
-    Each device's first-new date is kept in a snapshot store and merged with
-    every batch before the flag is repaired.
+    Records are stored with the flag as sent; each device's first-new date is
+    kept in a snapshot store merged with every batch.  ``split_records``
+    applies the repair when the outputs are read, so a late message that moves
+    a device's first-new date earlier also corrects records stored before it
+    arrived: the result depends on event dates only, not on arrival order.
     """
     firsts = SnapshotStore(spark, f"{out}/first_new", FIRST_NEW)
+    none_yet = spark.createDataFrame([], FIRST_NEW)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        new = warehouse.first_new_dates(batch).withColumnRenamed("_first_new", "_d")
-        merged = (firsts.read(before=batch_id).withColumnRenamed("_first_new", "_d").unionByName(new)
-                  .groupBy("mid").agg(F.min("_d").alias("_first_new"))).checkpoint()
         if not firsts.has(batch_id):
+            new = warehouse.first_new_dates(batch).withColumnRenamed("_first_new", "_d")
+            merged = (firsts.read(before=batch_id).withColumnRenamed("_first_new", "_d").unionByName(new)
+                      .groupBy("mid").agg(F.min("_d").alias("_first_new")))
             firsts.write(merged, batch_id)
-        split = warehouse.app_log_split_with(batch, merged)
-        _write_batch(split, f"{out}/records", batch_id, ["route"])
+        raw = warehouse.app_log_split_with(batch, none_yet).withColumnRenamed("is_new", "is_new_raw")
+        _write_batch(raw, f"{out}/records", batch_id, ["route"])
         _write_batch(batch.where(warehouse.is_dirty()), f"{out}/dirty", batch_id)
 
     run_available(log, handle, f"{out}/_checkpoint")
 
 
+def split_records(spark: SparkSession, out: str) -> DataFrame:
+    """The stored start, page and display records with the new-visitor flag repaired."""
+    records = spark.read.schema(SPLIT.replace("is_new string", "is_new_raw string") + ", batch_id int") \
+        .parquet(f"{out}/records").drop("batch_id")
+    firsts = SnapshotStore(spark, f"{out}/first_new", FIRST_NEW).read()
+    j = records.join(firsts, "mid", "left")
+    raw = F.col("is_new_raw")
+    fixed = F.when((raw == "1") & (F.to_date("ts") > F.col("_first_new")), F.lit("0")).otherwise(raw)
+    return j.select("route", "kafka_partition", "kafka_offset", "display_pos", "mid", "uid", "ts",
+                    fixed.alias("is_new"), "page_id", "last_page_id", "item", "item_type")
+
+
 def run_app_log_split(spark: SparkSession, folder: str) -> DataFrame:
     out = new_work_dir(spark, "app_log_split")
     s = (read_stream_table(spark, folder, "app_log").withWatermark("kafka_ts", DEDUPE_DELAY)
          .dropDuplicatesWithinWatermark(["kafka_partition", "kafka_offset"]))
     app_log_split_stream(spark, s, out)
-    return spark.read.schema(SPLIT + ", batch_id int").parquet(f"{out}/records").drop("batch_id") \
-        .select("route", "kafka_partition", "kafka_offset", "display_pos", "mid", "uid", "ts", "is_new",
-                "page_id", "last_page_id", "item", "item_type")
+    return split_records(spark, out)
 
 
 # statistics store ----------------------------------------------------------------------

@@ -72,3 +72,24 @@ def test_ad_stream_over_several_batches_equals_batch(spark):
     assert got == want
     bans = SnapshotStore(spark, f"{out}/blacklist", streams.BLACKLIST).read().collect()
     assert [(b.user_id, b.ad_id) for b in bans] == [(13, 5)]
+
+
+def test_app_log_split_stream_ignores_arrival_order(spark, sf001):
+    from shoplens.plans import warehouse
+    from shoplens.sources.tables import read_table
+
+    work = tempfile.mkdtemp(prefix="split-")
+    src, out = os.path.join(work, "src"), os.path.join(work, "out")
+    log = read_table(spark, sf001, "app_log")
+    # newest events arrive first: four files in descending event time
+    edges = log.approxQuantile("ts", [0.25, 0.5, 0.75], 0.0)
+    bounds = [float("inf")] + edges[::-1] + [float("-inf")]
+    for hi, lo in zip(bounds, bounds[1:]):
+        log.where((F.col("ts") < hi) & (F.col("ts") >= lo)).coalesce(1).write.mode("append").parquet(src)
+    # broker times run backwards here too, so copies are dropped without a watermark
+    stream = (spark.readStream.schema(log.schema).option("maxFilesPerTrigger", 1).parquet(src)
+              .dropDuplicates(["kafka_partition", "kafka_offset"]))
+    streams.app_log_split_stream(spark, stream, out)
+    got = sorted(map(tuple, streams.split_records(spark, out).collect()), key=repr)
+    want = sorted(map(tuple, warehouse.app_log_split(log).collect()), key=repr)
+    assert got == want
