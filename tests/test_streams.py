@@ -93,3 +93,40 @@ def test_app_log_split_stream_ignores_arrival_order(spark, sf001):
     got = sorted(map(tuple, streams.split_records(spark, out).collect()), key=repr)
     want = sorted(map(tuple, warehouse.app_log_split(log).collect()), key=repr)
     assert got == want
+
+
+def test_cdc_stream_rereads_rules_and_resumes(spark):
+    from shoplens.plans import cdc
+
+    work = tempfile.mkdtemp(prefix="cdc-")
+    src, rules_path, out = (os.path.join(work, n) for n in ("src", "rules", "out"))
+    schema = "seq long, database string, table_name string, op_type string, ts long, data string, old string"
+    rule_schema = ("source_table string, operate_type string, sink_type string, sink_table string, "
+                   "sink_columns string, sink_pk string, sink_extend string")
+    user_rule = ("user_info", "insert", "hbase", "dim_user", "id,name", "id", None)
+    cart_rule = ("cart_info", "insert", "kafka", "dwd_cart", "id,sku_id", "id", None)
+    spark.createDataFrame([user_rule], rule_schema).write.mode("overwrite").parquet(rules_path)
+    first = [(1, "db", "user_info", "insert", 10, '{"id":1,"name":"a"}', None),
+             (2, "db", "cart_info", "insert", 20, '{"id":7,"sku_id":3,"x":1}', None)]
+    second = [(3, "db", "cart_info", "insert", 30, '{"id":8,"sku_id":4}', None),
+              (4, "db", "user_info", "delete", 40, '{"id":1,"name":"a"}', None),
+              (5, "db", "user_info", "insert", 50, '{"id":2,"name":"b"}', None)]
+    spark.createDataFrame(first, schema).coalesce(1).write.mode("append").parquet(src)
+
+    def run():
+        s = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(src)
+        streams.cdc_stream(spark, s, rules_path, out)
+
+    run()
+    # a rule for cart changes is added before the second file arrives
+    spark.createDataFrame([user_rule, cart_rule], rule_schema).write.mode("overwrite").parquet(rules_path)
+    spark.createDataFrame(second, schema).coalesce(1).write.mode("append").parquet(src)
+    run()
+    routed = {r.seq: r.sink_table for r in streams.read_batches(spark, f"{out}/routed", streams.ROUTED).collect()}
+    assert routed == {1: "dim_user", 3: "dwd_cart", 5: "dim_user"}
+    topics = spark.read.text(f"{out}/topics").collect()
+    assert len(topics) == 1 and '"sku_id":"4"' in topics[0].value
+    state = SnapshotStore(spark, f"{out}/dimensions", streams.DIM_STATE).read()
+    live = {(r.sink_table, r.id) for r in state.where("op_type <> 'delete'").collect()}
+    assert live == {("dim_user", "2")}
+    assert spark.catalog.tableExists("dim.dim_user")
