@@ -1,0 +1,99 @@
+"""A replayable stream source over a growing Parquet table, with event-time offsets.
+
+``format("table_replay")`` reads the table at ``path``; an offset is an event
+time of ``time_column`` (a long, e.g. epoch milliseconds).  Each trigger
+offers the rows with times in ``[last offset, newest time + 1)``, the newest
+time coming from the Parquet footers' statistics (no data is read to find
+it).  The range is split into ``partitions`` time slices that executors read
+in parallel with the slice pushed into the scan as a filter.  Because offsets
+are event times, a restarted query resumes after its last committed offset
+and replays nothing twice.  Rows appended later must carry later times.
+
+This API has no read limits, so a trigger takes everything new at once.
+"""
+
+from __future__ import annotations
+
+import sys
+
+import pyarrow.dataset as ds
+from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
+
+
+def _time_bounds(path: str, col: str) -> tuple[int | None, int | None]:
+    lo = hi = None
+    for frag in ds.dataset(path, format="parquet").get_fragments():
+        md = frag.metadata
+        for g in range(md.num_row_groups):
+            rg = md.row_group(g)
+            for c in range(rg.num_columns):
+                column = rg.column(c)
+                if column.path_in_schema != col or column.statistics is None:
+                    continue
+                st = column.statistics
+                if st.has_min_max:
+                    lo = st.min if lo is None else min(lo, st.min)
+                    hi = st.max if hi is None else max(hi, st.max)
+    return lo, hi
+
+
+class _Range(InputPartition):
+    def __init__(self, lo: int, hi: int):
+        self.lo, self.hi = lo, hi
+
+
+class _Reader(DataSourceStreamReader):
+    def __init__(self, options: dict):
+        self.path = options["path"]
+        self.col = options["time_column"]
+        self.parts = int(options.get("partitions", "4"))
+
+    def initialOffset(self) -> dict:
+        lo, _ = _time_bounds(self.path, self.col)
+        return {"t": lo}
+
+    def latestOffset(self) -> dict:
+        _, hi = _time_bounds(self.path, self.col)
+        return {"t": None if hi is None else hi + 1}
+
+    def partitions(self, start: dict, end: dict):
+        lo, hi = start["t"], end["t"]
+        if lo is None or hi is None or hi <= lo:
+            return []
+        width = max(1, -(-(hi - lo) // self.parts))
+        return [_Range(a, min(a + width, hi)) for a in range(lo, hi, width)]
+
+    def read(self, partition: _Range):
+        f = (ds.field(self.col) >= partition.lo) & (ds.field(self.col) < partition.hi)
+        for batch in ds.dataset(self.path, format="parquet").to_batches(filter=f):
+            if batch.num_rows:
+                yield batch
+
+    def commit(self, end: dict) -> None:
+        pass
+
+
+class TableReplay(DataSource):
+    """Stream a Parquet table by event time (see the module docstring)."""
+
+    @classmethod
+    def name(cls) -> str:
+        return "table_replay"
+
+    def schema(self):
+        from pyspark.sql.pandas.types import from_arrow_schema
+        return from_arrow_schema(ds.dataset(self.options["path"], format="parquet").schema)
+
+    def streamReader(self, schema):
+        return _Reader(self.options)
+
+
+def register(spark) -> None:
+    """Make ``format("table_replay")`` available in this session.
+
+    The source's classes are pickled by value, so executors need not have
+    this package installed.
+    """
+    from pyspark import cloudpickle
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    spark.dataSource.register(TableReplay)
