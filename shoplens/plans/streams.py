@@ -349,6 +349,65 @@ def run_order_wide(spark: SparkSession, folder: str) -> DataFrame:
     return msgs.select(F.from_json("value", WIDE).alias("m")).select("m.*")
 
 
+# finished windows ------------------------------------------------------------------------
+
+KEYWORD_STATS = "window_start timestamp, window_end timestamp, keyword string, source string, ct bigint"
+PROVINCE_STATS = ("window_start timestamp, window_end timestamp, province_id bigint, province_name string, "
+                  "order_count bigint, order_amount decimal(26,2)")
+
+
+def keyword_window_stream(log: DataFrame, out: str, size_s: int = 10, delay: str = "1 second") -> None:
+    """Search keywords per tumbling window, each window written once the watermark passes it.
+
+    Event time is the message time; copies share it and are dropped within
+    the watermark.  The watermark follows the search messages themselves;
+    messages later than ``delay`` behind the newest seen are dropped, as in
+    any watermarked aggregate.
+    """
+    p = (log.where((F.col("page.page_id") == "good_list") & (F.col("page.item_type") == "keyword")
+                   & F.col("page.item").isNotNull())
+         .select("kafka_partition", "kafka_offset", F.timestamp_millis("ts").alias("event_time"),
+                 F.col("page.item").alias("item"))
+         .withWatermark("event_time", delay).dropDuplicatesWithinWatermark(["kafka_partition", "kafka_offset"]))
+    words = p.select("event_time", F.explode(F.regexp_extract_all(F.lower("item"), F.lit(warehouse.KEYWORD), 0))
+                     .alias("keyword"))
+    counts = words.groupBy(F.window("event_time", f"{size_s} seconds").alias("w"), "keyword").agg(
+        F.count(F.lit(1)).alias("ct"))
+    rows = counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "keyword",
+                         F.lit("SEARCH").alias("source"), "ct")
+    q = (rows.writeStream.outputMode("append")
+         .foreachBatch(lambda b, i: _write_batch(b, f"{out}/windows", i))
+         .option("checkpointLocation", f"{out}/_checkpoint").trigger(availableNow=True).start())
+    q.awaitTermination()
+
+
+def province_window_stream(wide: DataFrame, out: str, size_s: int = 10, delay: str = "1 second") -> None:
+    """Distinct orders and amount per province and tumbling window of order time, written when finished.
+
+    Distinct orders are counted by de-duplicating (window, province, order)
+    within the watermark before the windowed sum: two stateful steps in append
+    mode, both bounded by the watermark.
+    """
+    w = wide.withWatermark("order_create_time", delay).withColumn(
+        "w", F.window("order_create_time", f"{size_s} seconds"))
+    per_order = (w.groupBy("w", "province_id", "order_id")
+                 .agg(F.max("province_name").alias("province_name"),
+                      F.sum("split_total_amount").alias("amount")))
+    agg = (per_order.groupBy(F.window(F.window_time("w"), f"{size_s} seconds").alias("w2"), "province_id")
+           .agg(F.max("province_name").alias("province_name"), F.count(F.lit(1)).alias("order_count"),
+                F.sum("amount").cast("decimal(26,2)").alias("order_amount")))
+    rows = agg.select(F.col("w2.start").alias("window_start"), F.col("w2.end").alias("window_end"),
+                      "province_id", "province_name", "order_count", "order_amount")
+    q = (rows.writeStream.outputMode("append")
+         .foreachBatch(lambda b, i: _write_batch(b, f"{out}/windows", i))
+         .option("checkpointLocation", f"{out}/_checkpoint").trigger(availableNow=True).start())
+    q.awaitTermination()
+
+
+def finished_windows(spark: SparkSession, out: str, schema: str) -> DataFrame:
+    return read_batches(spark, f"{out}/windows", schema)
+
+
 # change data ------------------------------------------------------------------------
 
 ROUTED = "seq bigint, sink_type string, sink_table string, op_type string, data map<string,string>, ts bigint"

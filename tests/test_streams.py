@@ -160,3 +160,69 @@ def test_table_replay_source_resumes_without_repeats(spark, sf001):
     assert got.count() == clicks.count()
     assert got.exceptAll(clicks).count() == 0 and clicks.exceptAll(got).count() == 0
     assert ads.top_ads_per_province(got).count() == ads.top_ads_per_province(clicks).count()
+
+
+def _page(mid, offset, ts_ms, page_id, item_type, item):
+    return (0, offset, None, {"mid": mid, "is_new": "0"}, None,
+            {"page_id": page_id, "item_type": item_type, "item": item, "last_page_id": None, "during_time": 1},
+            None, ts_ms)
+
+
+def test_keyword_windows_are_written_when_finished(spark):
+    from shoplens.plans import warehouse
+
+    schema = ("kafka_partition int, kafka_offset long, kafka_ts timestamp, common struct<mid:string,is_new:string>, "
+              "start struct<entry:string>, page struct<page_id:string,item_type:string,item:string,"
+              "last_page_id:string,during_time:long>, displays array<struct<item:string>>, ts long")
+    base = 1_772_409_600_000
+    # made-up search pages; offset 3 is a redelivered copy of offset 2
+    rows = [_page("m1", 1, base + 1000, "good_list", "keyword", "Blue  kettle"),
+            _page("m2", 2, base + 4000, "good_list", "keyword", "blue,Tea"),
+            _page("m2", 2, base + 4000, "good_list", "keyword", "blue,Tea"),
+            _page("m3", 3, base + 12000, "good_list", "keyword", "tea"),
+            _page("m3", 4, base + 13000, "good_detail", "sku_id", "7")]
+    # two closing search rows far later, in separate files: the first moves the watermark, the
+    # second's batch emits the windows it closed (an input's end does not move a watermark);
+    # their own window stays open and is never written
+    closing = [[_page("m9", 99, base + 3_600_000, "good_list", "keyword", "close")],
+               [_page("m9", 100, base + 3_601_000, "good_list", "keyword", "close")]]
+    work = tempfile.mkdtemp(prefix="kw-")
+    src, out = os.path.join(work, "src"), os.path.join(work, "out")
+    df = spark.createDataFrame(rows, schema)
+    df.coalesce(1).write.mode("append").parquet(src)
+    for c in closing:
+        spark.createDataFrame(c, schema).coalesce(1).write.mode("append").parquet(src)
+    stream = spark.readStream.schema(df.schema).option("maxFilesPerTrigger", 1).parquet(src)
+    streams.keyword_window_stream(stream, out)
+    got = sorted(map(tuple, streams.finished_windows(spark, out, streams.KEYWORD_STATS).collect()))
+    want = sorted(map(tuple, warehouse.search_keyword_stats(df).collect()))
+    assert got == want
+
+
+def test_province_windows_count_distinct_orders(spark):
+    import datetime as dt
+    import decimal
+
+    from shoplens.plans import orders
+
+    schema = ("order_id long, province_id long, province_name string, split_total_amount decimal(16,2), "
+              "order_create_time timestamp")
+    t0 = dt.datetime(2026, 3, 2, 0, 0, 0)
+
+    def line(order, prov, amount, sec):
+        return (order, prov, f"P{prov}", decimal.Decimal(amount), t0 + dt.timedelta(seconds=sec))
+
+    rows = [line(1, 1, "1.10", 1), line(1, 1, "2.20", 1), line(2, 1, "3.00", 4), line(3, 2, "5.55", 8),
+            line(4, 1, "1.00", 12)]
+    closing = [[line(90, 9, "0", 3600)], [line(91, 9, "0", 3601)]]
+    work = tempfile.mkdtemp(prefix="prov-")
+    src, out = os.path.join(work, "src"), os.path.join(work, "out")
+    df = spark.createDataFrame(rows, schema)
+    df.coalesce(1).write.mode("append").parquet(src)
+    for c in closing:
+        spark.createDataFrame(c, schema).coalesce(1).write.mode("append").parquet(src)
+    stream = spark.readStream.schema(df.schema).option("maxFilesPerTrigger", 1).parquet(src)
+    streams.province_window_stream(stream, out)
+    got = sorted(map(tuple, streams.finished_windows(spark, out, streams.PROVINCE_STATS).collect()))
+    want = sorted(map(tuple, orders.province_stats(df).collect()))
+    assert got == want
