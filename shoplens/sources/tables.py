@@ -15,7 +15,14 @@ def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
+def use_utc(spark: SparkSession) -> None:
+    """Pin the session time zone to UTC: the jobs' days, hours and windows are UTC."""
+    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    use_utc(spark)
     return spark.read.parquet(table_path(folder, name))
 
 
@@ -26,6 +33,7 @@ def read_stream_table(spark: SparkSession, folder: str, name: str,
     The schema is taken from the existing files once and then fixed, as a
     streaming source requires.
     """
+    use_utc(spark)
     path = table_path(folder, name)
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
