@@ -59,10 +59,22 @@ def hourly_unique_visitors_bitmap(behavior: DataFrame, bits: int = 1 << 29) -> D
     """Approximate distinct viewing users per hour from a bitmap of hashed ids.
 
     Each user id is hashed (xxhash64 of its text) to one of ``bits`` slots; the
-    estimate is the number of distinct slots set, so it can only undercount.
-    The bitmap is built with Spark's chunked bitmap aggregates (32768-bit
-    chunks, merged by OR across tasks), so a window costs at most ``bits / 8``
-    bytes however many rows it holds.
+    estimate is the number of slots set in the window's bitmap, so it can only
+    undercount.  The set bits are counted as distinct (window, slot) pairs: a
+    partial and a final hash aggregate, equal to the bitmap's population count
+    without materialising sparse bitmap chunks.
+    """
+    slot = F.pmod(F.xxhash64(F.col("user_id").cast("string")), F.lit(bits))
+    slots = _hourly(views(behavior)).select("_w", slot.alias("_slot")).distinct()
+    return (slots.groupBy("_w").agg(F.count(F.lit(1)).alias("uv_estimate"))
+            .select(*_window_cols(), "uv_estimate"))
+
+
+def hourly_unique_visitors_bitmap_chunks(behavior: DataFrame, bits: int = 1 << 29) -> DataFrame:
+    """The same estimate from Spark's chunked bitmap aggregates (32768-bit chunks OR-ed across tasks).
+
+    Memory per window is bounded by ``bits / 8`` bytes however many rows it
+    holds, which suits dense windows; sparse windows pay 4 KB per touched chunk.
     """
     slot = F.pmod(F.xxhash64(F.col("user_id").cast("string")), F.lit(bits)) + 1
     slots = _hourly(views(behavior)).select("_w", slot.alias("_slot"))

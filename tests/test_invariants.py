@@ -31,6 +31,8 @@ def test_bitmap_estimate_bounds(spark, sf001):
     # a tiny bitmap collides, and still never overcounts
     small = {r.window_start: r.uv_estimate for r in behavior.hourly_unique_visitors_bitmap(ub, bits=64).collect()}
     assert all(small[w] <= min(exact[w], 64) for w in exact)
+    chunked = {r.window_start: r.uv_estimate for r in behavior.hourly_unique_visitors_bitmap_chunks(ub).collect()}
+    assert chunked == est
 
 
 def test_als_recommend_laws(spark, sf001):
