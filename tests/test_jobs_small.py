@@ -267,3 +267,28 @@ def test_sql_functions_and_partitions(spark):
     doubled = udfs.map_partitions(vals, lambda b, f: pa.RecordBatch.from_arrays(
         [b.column(0), pc.multiply(b.column(1), f)], names=["k", "v"]), "k string, v long", setup=lambda: 2)
     assert sorted(r.v for r in doubled.collect()) == [2, 4, 10]
+
+
+def test_common_friends_methods_agree(spark):
+    import random
+
+    from shoplens.plans import social
+
+    rnd = random.Random(9)
+    # made-up friend lists with repeats, a self-edge and a person listing nobody shared
+    rows = [(p, rnd.randint(0, 30)) for p in range(60) for _ in range(rnd.randint(0, 8))]
+    rows += [(1, 1), (2, 5), (2, 5), (500, 999)]
+    edges = spark.createDataFrame(rows, "person long, friend long")
+    ways = {m: sorted((r.person_a, r.person_b, tuple(r.common), r.n)
+                      for r in social.common_friends(edges, method=m).collect()) for m in ("join", "matrix", "auto")}
+    assert ways["join"] == ways["matrix"] == ways["auto"]
+    want = {}
+    friends = {}
+    for p, f in set(rows):
+        if p != f:
+            friends.setdefault(p, set()).add(f)
+    for a in friends:
+        for b in friends:
+            if a < b and friends[a] & friends[b]:
+                want[(a, b)] = tuple(sorted(friends[a] & friends[b]))
+    assert {(a, b): c for a, b, c, _ in ways["join"]} == want
