@@ -31,10 +31,19 @@ def run_available(stream: DataFrame, handler: Callable[[DataFrame, int], None],
                   name: str | None = None) -> None:
     """Process all available input through ``handler(batch, batch_id)``, then stop.
 
-    Progress lives in ``checkpoint``; running again later resumes after the
-    last committed batch.
+    Each micro-batch is persisted while its handler runs, so writing several
+    outputs from it computes it once.  Progress lives in ``checkpoint``;
+    running again later resumes after the last committed batch.
     """
-    w = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+    def each(batch: DataFrame, batch_id: int) -> None:
+        # handlers use their batch several times; compute it once
+        batch = batch.persist()
+        try:
+            handler(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    w = stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
     if name:
         w = w.queryName(name)
     q = w.trigger(availableNow=True).start()
