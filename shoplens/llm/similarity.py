@@ -127,14 +127,19 @@ def describe(docs: DataFrame, levels: np.ndarray) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(levels)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from pyspark import TaskContext
+
+        row = TaskContext.get().partitionId() << 36
         for batch in batches:
             for part in text_slices(batch, "text"):
                 sets = _sets(part.column("text"), shared.value)
                 fronts = _lists([s[:len(s) - -(-SIMILARITY * len(s) // 100) + 1] if len(s) else s for s in sets])
-                yield pa.RecordBatch.from_arrays([*_described(part.column("doc_id"), sets), fronts],
-                                                 names=["doc_id", "n", "key1", "key2", "front"])
+                rows = pa.array(np.arange(row, row + len(sets)))
+                row += len(sets)
+                yield pa.RecordBatch.from_arrays([*_described(part.column("doc_id"), sets), rows, fronts],
+                                                 names=["doc_id", "n", "key1", "key2", "row", "front"])
 
-    return docs.mapInArrow(run, f"{SET}, front array<long>")
+    return docs.mapInArrow(run, f"{SET}, row long, front array<long>")
 
 
 def sets_of(docs: DataFrame, wanted: DataFrame, levels: np.ndarray) -> DataFrame:
@@ -212,17 +217,15 @@ def near_duplicates(docs: DataFrame, folder: str) -> DataFrame:
     docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), no_id).alias("doc_id"), F.col("text").cast("string"))
     levels = shingle_levels(docs)
     all_sets = stored(describe(docs, levels), "sets")
-    classes = stored(all_sets.where("n > 0").groupBy("key1", "key2", "n").agg(F.min("doc_id").alias("doc_id")).withColumn(
-        "class", F.monotonically_increasing_id()), "classes")
+    classes = stored(all_sets.where("n > 0").groupBy("key1", "key2", "n").agg(F.min(F.struct("doc_id", "row")).alias("first")).select(
+        "key1", "key2", "n", "first.doc_id", F.col("first.row").alias("class")), "classes")
 
-    fronts = all_sets.join(classes, ["doc_id", "n", "key1", "key2"]).dropDuplicates(["class"])
-    front = fronts.select("class", "n", F.posexplode("front").alias("at", "region"))
+    first = classes.select(F.col("class").alias("row"))
+    front = all_sets.select("row", "n", "front").join(first, "row", "left_semi").select(F.col("row").alias("class"), "n", F.posexplode("front").alias("at", "region"))
     several = front.groupBy("region").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
     region = stored(front.join(several, "region"), "regions-0")
-    sets = stored(sets_of(docs, classes.join(region.select("class").distinct(), "class"), levels), "compared")
 
-    links = spark.createDataFrame([], "a long, b long")
-    done = None
+    sets = done = None
     for k in range(ROUNDS + 1):
         large = region.where(F.col("members") > SMALL_REGION) if k < ROUNDS else region.limit(0)
         small = region.where(F.col("members") <= SMALL_REGION) if k < ROUNDS else region
@@ -239,6 +242,10 @@ def near_duplicates(docs: DataFrame, folder: str) -> DataFrame:
             direct.select(F.col("one.class"), F.col("two.class"))).distinct()
         if done is not None:
             pairs = pairs.join(done, ["a", "b"], "left_anti")
+        if sets is None:  # later rounds compare no others
+            pairs = stored(pairs, "pairs")
+            compared = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct()
+            sets = stored(sets_of(docs, classes.join(compared, "class"), levels), "compared")
         found = stored(distances(pairs, sets), f"distances-{k}")
         done = found if done is None else done.unionByName(found)
         linked = done.where("linked").select("a", "b")
