@@ -22,20 +22,20 @@ from shoplens.sources.tables import read_table
 LEAST_WORDS = 20
 #: Two lines match when 100 * common >= SIMILARITY * all of their words.
 SIMILARITY = 80
-#: Words are counted in so many counters, which only decide their order.
-COUNTERS = 1 << 16
+#: Words are counted in 2**COUNTER_BITS counters, which only decide their order.
+COUNTER_BITS = 18
 
 
 def _counter(word_hash: Column) -> Column:
-    return F.shiftrightunsigned(word_hash, 48).cast("int")
+    return F.shiftrightunsigned(word_hash, 64 - COUNTER_BITS).cast("int")
 
 
 def word_levels(docs: DataFrame) -> Column:
     """An array with the frequency class (a power of two) of the words of each counter, over all documents."""
     word = docs.select(F.explode(words_of(F.lower(F.col("text")))).alias("word"))
     counts = word.groupBy(_counter(F.xxhash64("word")).alias("counter")).agg(F.count(F.lit(1)).alias("n"))
-    found = dict(counts.select("counter", F.floor(F.log2("n")).cast("int")).collect())  # at most COUNTERS rows
-    levels = ",".join(str(min(found.get(i, 0), 31)) for i in range(COUNTERS))
+    found = dict(counts.select("counter", F.floor(F.log2("n")).cast("int")).collect())  # at most 2**COUNTER_BITS rows
+    levels = ",".join(str(min(found.get(i, 0), 31)) for i in range(1 << COUNTER_BITS))
     return F.split(F.lit(levels), ",").cast("array<int>")
 
 
@@ -51,16 +51,12 @@ def long_lines(docs: DataFrame, levels: Column) -> DataFrame:
     hashed = cut.select("doc_id", "text_hash", "line", F.array_distinct(F.transform("content", ranked)).alias("words"))
     # six free bits above the hash take the level, so plain numbers sort by rarity
     ordered = F.sort_array(F.transform("words", lambda h: h + F.shiftleft(
-        F.get(levels, F.shiftrightunsigned(h, 42).cast("int")).cast("long"), 58)))
+        F.get(levels, F.shiftrightunsigned(h, 58 - COUNTER_BITS).cast("int")).cast("long"), 58)))
     return hashed.select("doc_id", "text_hash", "line", ordered.alias("words")).select(
         "doc_id", "text_hash", "line", F.size("words").alias("n"), F.xxhash64("words").alias("key1"),
         F.hash("words").alias("key2"), "words")
 
 
-def _common(a: Column, b: Column) -> Column:
-    return F.size(F.array_intersect(a, b))
-
-
 def _may_match(x: str, y: str) -> Column:
     """Whether the sizes allow a match, and enough words follow the shared one if it is the first that both have."""
     n, m = F.col(f"{x}.n"), F.col(f"{y}.n")
@@ -82,35 +78,32 @@ def earliest_matches(lines: DataFrame, folder: str) -> DataFrame:
         rows.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    place = F.struct("doc_id", "line")
-    classes = stored(lines.groupBy("key1", "key2", "n").agg(F.min(place).alias("first")).withColumn(
-        "class", F.monotonically_increasing_id()), "classes")
-    first_lines = classes.select("*", "first.*").join(
-        lines.select("doc_id", "line", "key1", "key2", "n", "words"), ["doc_id", "line", "key1", "key2", "n"]).dropDuplicates(["class"])
+    classes = stored(lines.groupBy("key1", "key2", "n").agg(F.min(F.struct("doc_id", "line", "row")).alias("f")).select(
+        "key1", "key2", "n", F.struct("f.doc_id", "f.line").alias("first"), F.col("f.row").alias("class")), "classes")
     n = F.col("n")
     prefix = F.slice("words", 1, (n - F.ceil(n * SIMILARITY / 100) + 1).cast("int"))
-    front = first_lines.select("class", "first", "n", F.posexplode(prefix).alias("at", "word"))
+    front = lines.select(F.col("row").alias("class"), "n", prefix.alias("prefix")).join(
+        classes.select("class", "first"), "class").select("class", "first", "n", F.posexplode("prefix").alias("at", "word"))
     pivots = front.groupBy("word").agg(F.count(F.lit(1)).alias("members"), F.min(F.struct("first", "class")).alias("a"),
                                        F.min(F.struct("at", "first", "class")).alias("b")).where("members > 1")
-    shared = stored(front.join(pivots.select("word", F.col("a.class").alias("a"), F.col("b.class").alias("b")), "word"), "shared")
-    sets = stored(first_lines.join(shared.select("class").distinct(), "class", "left_semi").select("class", "first", "n", "words"), "sets")
-    later, earlier = sets.alias("later"), sets.alias("earlier")
-
-    def verified(pairs: DataFrame) -> DataFrame:
-        """(class, match): the earliest verified match of each later class."""
-        both = pairs.distinct().join(later, F.col("x") == F.col("later.class")).join(earlier, F.col("y") == F.col("earlier.class"))
-        common = _common(F.col("later.words"), F.col("earlier.words"))
-        return both.where((F.col("earlier.first") < F.col("later.first")) & (
-            (100 + SIMILARITY) * common >= SIMILARITY * (F.col("later.n") + F.col("earlier.n")))).groupBy(
-            F.col("x").alias("class")).agg(F.min("earlier.first").alias("match"))
-
-    to_pivots = shared.select(F.col("class").alias("x"), F.explode(F.array("a", "b")).alias("y")).where("x <> y")
-    found = stored(verified(to_pivots), "matches-0")
+    shared = stored(front.join(pivots.select("word", "a", F.struct("b.first", "b.class").alias("b")), "word"), "shared")
+
+    def verified(pairs: DataFrame, name: str) -> DataFrame:
+        """(class, match): the earliest verified match ``first`` of each class x among its partners y."""
+        pairs = stored(pairs.distinct(), f"pairs-{name}")
+        compared = pairs.select(F.explode(F.array("x", "y")).alias("row")).distinct()
+        sets = lines.select("row", "words").join(compared, "row")
+        both = pairs.join(sets.toDF("x", "ours"), "x").join(sets.toDF("y", "theirs"), "y")
+        common = F.size(F.array_intersect("ours", "theirs"))
+        return stored(both.where((100 + SIMILARITY) * common >= SIMILARITY * (F.size("ours") + F.size("theirs"))).groupBy(
+            F.col("x").alias("class")).agg(F.min("first").alias("match")), f"matches-{name}")
+
+    to_pivots = shared.select("class", F.col("first").alias("own"), F.explode(F.array("a", "b")).alias("p")).where("p.first < own")
+    found = verified(to_pivots.select(F.col("class").alias("x"), F.col("p.class").alias("y"), "p.first"), "pivots")
     open_ = shared.join(found, "class", "left_anti").alias("one")
-    other = shared.alias("two")
-    rest = open_.join(other, "word").where((F.col("two.first") < F.col("one.first")) & _may_match("one", "two")).select(
-        F.col("one.class").alias("x"), F.col("two.class").alias("y"))
-    found = found.unionByName(stored(verified(rest), "matches-1"))
+    rest = open_.join(shared.alias("two"), "word").where((F.col("two.first") < F.col("one.first")) & _may_match("one", "two"))
+    found = found.unionByName(verified(rest.select(
+        F.col("one.class").alias("x"), F.col("two.class").alias("y"), F.col("two.first").alias("first")), "rest"))
     return classes.join(found, "class", "left").select("key1", "key2", "n", F.coalesce("match", "first").alias("earliest"))
 
 
@@ -126,7 +119,7 @@ def drop_repeated_lines(docs: DataFrame, folder: str) -> DataFrame:
     """
     texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-1 << 63)).alias("doc_id"), F.col("text").cast("string")).where(
         "text is not null")
-    long_lines(texts, word_levels(texts)).write.parquet(f"{folder}/lines")
+    long_lines(texts, word_levels(texts)).withColumn("row", F.monotonically_increasing_id()).write.parquet(f"{folder}/lines")
     lines = docs.sparkSession.read.parquet(f"{folder}/lines")
     earliest = earliest_matches(lines, folder)
     late = lines.select("doc_id", "text_hash", "line", "key1", "key2", "n").join(earliest, ["key1", "key2", "n"]).where(
