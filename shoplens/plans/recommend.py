@@ -258,11 +258,12 @@ def online_recommend(events: DataFrame, ratings: DataFrame, sims: DataFrame, k:
     Candidates without such a rating are dropped.  Everything is a join or an
     aggregate over (event, candidate) pairs, at most ``k`` per event.
     """
-    top = top_n_per_group(sims, ["product_id"], [F.desc("score"), F.asc("other_id")], k)
     ev = events.select("line_no", "user_id", F.col("product_id").alias("rated"), F.col("ts").alias("event_ts"))
-    cand = ev.join(top.select(F.col("product_id").alias("rated"), F.col("other_id").alias("cand")), "rated")
+    cand = ev.join(sims.select(F.col("product_id").alias("rated"), F.col("other_id").alias("cand"),
+                               F.col("score").alias("_near")), "rated")
     rated = ratings.select("user_id", F.col("product_id").alias("cand")).distinct()
-    cand = cand.join(rated, ["user_id", "cand"], "left_anti")
+    cand = top_n_per_group(cand.join(rated, ["user_id", "cand"], "left_anti"), ["line_no"],
+                           [F.desc("_near"), F.asc("cand")], k).select("line_no", "user_id", "rated", "event_ts", "cand")
     latest = top_n_per_group(ratings.select("user_id", "product_id", "score", "ts"), ["user_id"],
                              [F.desc("ts"), F.asc("product_id")], recent, rank_col="_r")
     rec = latest.select("user_id", F.col("product_id").alias("rp"), F.col("score").alias("rs"))

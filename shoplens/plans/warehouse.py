@@ -232,7 +232,7 @@ GOOD_COMMENT = "1201"
 
 def _measure_rows(t_ms, sku, **values):
     """One statistics row shape: window time, product, every measure (zero unless given), order ids."""
-    cols = [t_ms.alias("_t"), sku.cast("long").alias("sku_id")]
+    cols = [t_ms.alias("_t"), sku.try_cast("long").alias("sku_id")]
     for m in PRODUCT_MEASURES:
         v = values.get(m)
         kind = "decimal(26,2)" if m.endswith("amount") else "long"

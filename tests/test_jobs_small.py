@@ -292,3 +292,13 @@ def test_common_friends_methods_agree(spark):
             if a < b and friends[a] & friends[b]:
                 want[(a, b)] = tuple(sorted(friends[a] & friends[b]))
     assert {(a, b): c for a, b, c, _ in ways["join"]} == want
+
+
+def test_prefix_bucket_files_are_sorted(spark, tmp_path):
+    from shoplens.plans.calls import write_prefix_buckets
+
+    rows = [(str(13_000_000_000 + i), i % 3, 1, (i * 37) % 50) for i in range(300)]
+    write_prefix_buckets(spark.createDataFrame(rows, "phone string, bucket int, calls long, duration long"), str(tmp_path / "b"))
+    for bucket in range(3):
+        found = [(-r.duration, r.phone) for r in spark.read.parquet(str(tmp_path / "b" / f"bucket={bucket}")).collect()]
+        assert len(found) == 100 and found == sorted(found)
