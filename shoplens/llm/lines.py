@@ -1,10 +1,12 @@
 """Removing lines that nearly repeat an earlier line, by an exact set-similarity join.
 
 A line is the set of its words.  Lines with equal sets form a class, and only
-classes are compared.  The words of a set are ordered by rarity, and two sets
-with a Jaccard similarity of 0.8 or more share a word among the first fifth of
-each: the prefix filter.  Sizes and the place of the shared word exclude more
-pairs, and the rest are verified.  A line is removed if any earlier line, by
+classes are compared.  The words of a set are ordered by rarity.  Two sets with
+a Jaccard similarity of 0.8 or more differ in so few words that two neighbours
+in this order, among the first two fifths of each, are neighbours in both: the
+prefix filter.  Single words would do with half the prefix, but unrelated lines
+share those far more often.  Sizes and the places of the shared pair exclude
+more, and the rest are verified.  A line is removed if any earlier line, by
 document id and line number, is that similar.  Everything runs as built-in
 column expressions.
 """
@@ -40,71 +42,70 @@ def word_levels(docs: DataFrame) -> Column:
 
 
 def long_lines(docs: DataFrame, levels: Column) -> DataFrame:
-    """(doc_id, text_hash, line, n, key1, key2, words): the lines with enough words, as sets with the rarest word first."""
+    """(doc_id, text_hash, line, content, n, key1, key2, front): the lines with enough words.
+
+    ``content`` is the line in lower case; the keys tell sets of words apart,
+    and ``front`` holds a number for each pair of neighbours among the rarest
+    words of which similar lines share one.
+    """
     lines = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(F.split("text", "\n")).alias("line", "content"))
-    cut = lines.where(F.length("content") >= 2 * LEAST_WORDS - 1).withColumn("content", words_of(F.lower("content"))).where(
-        F.size("content") >= LEAST_WORDS)
+    cut = lines.where(F.length("content") >= 2 * LEAST_WORDS - 1).withColumn("content", F.lower("content")).withColumn(
+        "words", words_of(F.col("content"))).where(F.size("words") >= LEAST_WORDS)
 
     def ranked(word: Column) -> Column:
-        return F.shiftrightunsigned(F.xxhash64(word), 6)
+        # six free bits above the hash take the level, so plain numbers sort by rarity
+        return F.transform(F.array(F.shiftrightunsigned(F.xxhash64(word), 6)), lambda h: h + F.shiftleft(
+            F.get(levels, F.shiftrightunsigned(h, 58 - COUNTER_BITS).cast("int")).cast("long"), 58))[0]
 
-    hashed = cut.select("doc_id", "text_hash", "line", F.array_distinct(F.transform("content", ranked)).alias("words"))
-    # six free bits above the hash take the level, so plain numbers sort by rarity
-    ordered = F.sort_array(F.transform("words", lambda h: h + F.shiftleft(
-        F.get(levels, F.shiftrightunsigned(h, 58 - COUNTER_BITS).cast("int")).cast("long"), 58)))
-    return hashed.select("doc_id", "text_hash", "line", ordered.alias("words")).select(
-        "doc_id", "text_hash", "line", F.size("words").alias("n"), F.xxhash64("words").alias("key1"),
-        F.hash("words").alias("key2"), "words")
+    place = ["doc_id", "text_hash", "line", "content"]
+    sets = cut.select(*place, F.array_distinct("words").alias("words")).select(
+        *place, F.sort_array(F.transform("words", ranked)).alias("words")).withColumn("n", F.size("words"))
+    pairs = F.least(F.col("n") - 1, F.floor(F.col("n") * 2 * (100 - SIMILARITY) / 100) + 1).cast("int")
+    front = F.transform(F.slice("words", 1, pairs), lambda w, i: F.xxhash64(w, F.get("words", i + 1)))
+    return sets.select(*place, "n", F.xxhash64("words").alias("key1"), F.hash("words").alias("key2"), front.alias("front"))
 
 
 def _may_match(x: str, y: str) -> Column:
-    """Whether the sizes allow a match, and enough words follow the shared one if it is the first that both have."""
-    n, m = F.col(f"{x}.n"), F.col(f"{y}.n")
-    common = F.least(n - F.col(f"{x}.at"), m - F.col(f"{y}.at"))
+    """Whether the sizes allow a match, and enough words lie before and after the pair that both have."""
+    n, m, i, j = F.col(f"{x}.n"), F.col(f"{y}.n"), F.col(f"{x}.at"), F.col(f"{y}.at")
+    common = F.least(i, j) + F.least(n - i, m - j)
     return (100 * F.least(n, m) >= SIMILARITY * F.greatest(n, m)) & ((100 + SIMILARITY) * common >= SIMILARITY * (n + m))
 
 
-def earliest_matches(lines: DataFrame, folder: str) -> DataFrame:
-    """(key1, key2, n, earliest): for each class of equal lines the first place of a line that matches it.
+def matched_classes(lines: DataFrame, classes: DataFrame, folder: str) -> DataFrame:
+    """(class): the classes of equal lines that match a class whose first line comes earlier.
 
-    Lines that share a prefix word are first compared with two of them, the one
-    that comes first and the one with the fewest rarer words, from which near
-    copies were likely made.  That finds an earlier match for most copies.  Only
-    lines still without one are compared with all others that share the word.
+    Lines that share a pair of rare words are first compared with two of them,
+    the one that comes first and the one with the fewest rarer words, from which
+    near copies were likely made.  That finds an earlier match for most copies.
+    Only lines still without one are compared with all others that share the pair.
     """
-    spark = lines.sparkSession
-
-    def stored(rows: DataFrame, name: str) -> DataFrame:
-        rows.write.parquet(f"{folder}/{name}")
-        return spark.read.parquet(f"{folder}/{name}")
-
-    classes = stored(lines.groupBy("key1", "key2", "n").agg(F.min(F.struct("doc_id", "line", "row")).alias("f")).select(
-        "key1", "key2", "n", F.struct("f.doc_id", "f.line").alias("first"), F.col("f.row").alias("class")), "classes")
-    n = F.col("n")
-    prefix = F.slice("words", 1, (n - F.ceil(n * SIMILARITY / 100) + 1).cast("int"))
-    front = lines.select(F.col("row").alias("class"), "n", prefix.alias("prefix")).join(
-        classes.select("class", "first"), "class").select("class", "first", "n", F.posexplode("prefix").alias("at", "word"))
-    pivots = front.groupBy("word").agg(F.count(F.lit(1)).alias("members"), F.min(F.struct("first", "class")).alias("a"),
-                                       F.min(F.struct("at", "first", "class")).alias("b")).where("members > 1")
-    shared = stored(front.join(pivots.select("word", "a", F.struct("b.first", "b.class").alias("b")), "word"), "shared")
+    front = lines.select("row", "n", "front").join(classes.select("row", "class"), "row").select(
+        "class", "n", F.posexplode("front").alias("at", "pair"))
+    pivots = front.groupBy("pair").agg(F.min("class").alias("a"), F.max("class").alias("last"), F.min_by("class", "at").alias("b")).where(
+        "a < last").select("pair", "a", "b")
+    shared = _stored(front.join(pivots, "pair"), f"{folder}/shared")
+    some = shared.select("class").distinct().join(classes.select("class", "row", "first"), "class")
+    sets = _stored(lines.select("row", "content").join(some, "row").select("class", "first", "content"), f"{folder}/sets")
 
     def verified(pairs: DataFrame, name: str) -> DataFrame:
-        """(class, match): the earliest verified match ``first`` of each class x among its partners y."""
-        pairs = stored(pairs.distinct(), f"pairs-{name}")
-        compared = pairs.select(F.explode(F.array("x", "y")).alias("row")).distinct()
-        sets = lines.select("row", "words").join(compared, "row")
-        both = pairs.join(sets.toDF("x", "ours"), "x").join(sets.toDF("y", "theirs"), "y")
-        common = F.size(F.array_intersect("ours", "theirs"))
-        return stored(both.where((100 + SIMILARITY) * common >= SIMILARITY * (F.size("ours") + F.size("theirs"))).groupBy(
-            F.col("x").alias("class")).agg(F.min("first").alias("match")), f"matches-{name}")
-
-    to_pivots = shared.select("class", F.col("first").alias("own"), F.explode(F.array("a", "b")).alias("p")).where("p.first < own")
-    found = verified(to_pivots.select(F.col("class").alias("x"), F.col("p.class").alias("y"), "p.first"), "pivots")
+        """The classes x that match one of their partners y which comes earlier."""
+        ours, theirs = (sets.select(F.col("class").alias(c), F.col("first").alias(f"first_{c}"), F.array_distinct(words_of(
+            F.col("content"))).alias(f"words_{c}")) for c in "xy")
+        both = pairs.distinct().join(ours, "x").join(theirs, "y").where("first_y < first_x")
+        common = F.size(F.array_intersect("words_x", "words_y"))
+        return _stored(both.where((100 + SIMILARITY) * common >= SIMILARITY * (F.size("words_x") + F.size("words_y"))).select(
+            F.col("x").alias("class")).distinct(), f"{folder}/matches-{name}")
+
+    found = verified(shared.select(F.col("class").alias("x"), F.explode(F.array("a", "b")).alias("y")).where("y < x"), "pivots")
     open_ = shared.join(found, "class", "left_anti").alias("one")
-    rest = open_.join(shared.alias("two"), "word").where((F.col("two.first") < F.col("one.first")) & _may_match("one", "two"))
-    found = found.unionByName(verified(rest.select(
-        F.col("one.class").alias("x"), F.col("two.class").alias("y"), F.col("two.first").alias("first")), "rest"))
-    return classes.join(found, "class", "left").select("key1", "key2", "n", F.coalesce("match", "first").alias("earliest"))
+    rest = open_.join(shared.alias("two"), "pair").where((F.col("two.class") < F.col("one.class")) & _may_match("one", "two"))
+    return found.unionByName(verified(rest.select(F.col("one.class").alias("x"), F.col("two.class").alias("y")), "rest"))
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.option("compression", "zstd").parquet(path)
+    return rows.sparkSession.read.parquet(path)
 
 
 def drop_repeated_lines(docs: DataFrame, folder: str) -> DataFrame:
@@ -119,11 +120,15 @@ def drop_repeated_lines(docs: DataFrame, folder: str) -> DataFrame:
     """
     texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-1 << 63)).alias("doc_id"), F.col("text").cast("string")).where(
         "text is not null")
-    long_lines(texts, word_levels(texts)).withColumn("row", F.monotonically_increasing_id()).write.parquet(f"{folder}/lines")
-    lines = docs.sparkSession.read.parquet(f"{folder}/lines")
-    earliest = earliest_matches(lines, folder)
-    late = lines.select("doc_id", "text_hash", "line", "key1", "key2", "n").join(earliest, ["key1", "key2", "n"]).where(
-        F.struct("doc_id", "line") > F.col("earliest"))
+    lines = _stored(long_lines(texts, word_levels(texts)).withColumn("row", F.monotonically_increasing_id()), f"{folder}/lines")
+    # numbered in the order of their first lines
+    classes = _stored(lines.groupBy("key1", "key2", "n").agg(F.min(F.struct("doc_id", "line", "row")).alias("f")).select(
+        "key1", "key2", "n", F.struct("f.doc_id", "f.line").alias("first"), "f.row").orderBy("first").withColumn(
+        "class", F.monotonically_increasing_id()), f"{folder}/classes")
+    matched = matched_classes(lines, classes, folder).withColumn("matched", F.lit(True))
+    known = classes.join(matched, "class", "left").select("key1", "key2", "n", "first", "matched")
+    late = lines.select("doc_id", "text_hash", "line", "key1", "key2", "n").join(known, ["key1", "key2", "n"]).where(
+        F.col("matched") | (F.struct("doc_id", "line") > F.col("first")))
     removed = late.groupBy("doc_id", "text_hash").agg(F.array_sort(F.collect_set("line")).alias("removed_lines")).select(
         F.col("doc_id").alias("its_id"), F.col("text_hash").alias("its_text"), "removed_lines")
     docs = docs.drop("removed_lines")
