@@ -26,6 +26,8 @@ LEAST_WORDS = 20
 SIMILARITY = 80
 #: Words are counted in 2**COUNTER_BITS counters, which only decide their order.
 COUNTER_BITS = 18
+#: Pairs of words are known by so many bits; equal numbers of different pairs only cost a comparison.
+PAIR_BITS = 48
 
 
 def _counter(word_hash: Column) -> Column:
@@ -61,7 +63,7 @@ def long_lines(docs: DataFrame, levels: Column) -> DataFrame:
     sets = cut.select(*place, F.array_distinct("words").alias("words")).select(
         *place, F.sort_array(F.transform("words", ranked)).alias("words")).withColumn("n", F.size("words"))
     pairs = F.least(F.col("n") - 1, F.floor(F.col("n") * 2 * (100 - SIMILARITY) / 100) + 1).cast("int")
-    front = F.transform(F.slice("words", 1, pairs), lambda w, i: F.xxhash64(w, F.get("words", i + 1)))
+    front = F.transform(F.slice("words", 1, pairs), lambda w, i: F.shiftrightunsigned(F.xxhash64(w, F.get("words", i + 1)), 64 - PAIR_BITS))
     return sets.select(*place, "n", F.xxhash64("words").alias("key1"), F.hash("words").alias("key2"), front.alias("front"))
 
 
@@ -80,11 +82,11 @@ def matched_classes(lines: DataFrame, classes: DataFrame, folder: str) -> DataFr
     near copies were likely made.  That finds an earlier match for most copies.
     Only lines still without one are compared with all others that share the pair.
     """
-    front = lines.select("row", "n", "front").join(classes.select("row", "class"), "row").select(
-        "class", "n", F.posexplode("front").alias("at", "pair"))
-    pivots = front.groupBy("pair").agg(F.min("class").alias("a"), F.max("class").alias("last"), F.min_by("class", "at").alias("b")).where(
-        "a < last").select("pair", "a", "b")
-    shared = _stored(front.join(pivots, "pair"), f"{folder}/shared")
+    front = lines.select("row", "front").join(classes.select("row", "class"), "row").select(
+        "class", F.posexplode("front").alias("at", "pair"))
+    several = front.groupBy("pair").agg(F.count(F.lit(1)).alias("members")).where("members > 1").select("pair")
+    shared = _stored(front.join(several, "pair").join(classes.select("class", "n"), "class"), f"{folder}/shared")
+    pivots = shared.groupBy("pair").agg(F.min("class").alias("a"), F.min_by("class", "at").alias("b"))
     some = shared.select("class").distinct().join(classes.select("class", "row", "first"), "class")
     sets = _stored(lines.select("row", "content").join(some, "row").select("class", "first", "content"), f"{folder}/sets")
 
@@ -97,7 +99,8 @@ def matched_classes(lines: DataFrame, classes: DataFrame, folder: str) -> DataFr
         return _stored(both.where((100 + SIMILARITY) * common >= SIMILARITY * (F.size("words_x") + F.size("words_y"))).select(
             F.col("x").alias("class")).distinct(), f"{folder}/matches-{name}")
 
-    found = verified(shared.select(F.col("class").alias("x"), F.explode(F.array("a", "b")).alias("y")).where("y < x"), "pivots")
+    found = verified(shared.join(pivots, "pair").select(F.col("class").alias("x"), F.explode(F.array("a", "b")).alias("y")).where(
+        "y < x"), "pivots")
     open_ = shared.join(found, "class", "left_anti").alias("one")
     rest = open_.join(shared.alias("two"), "pair").where((F.col("two.class") < F.col("one.class")) & _may_match("one", "two"))
     return found.unionByName(verified(rest.select(F.col("one.class").alias("x"), F.col("two.class").alias("y")), "rest"))
