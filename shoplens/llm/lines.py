@@ -6,7 +6,7 @@ a Jaccard similarity of 0.8 or more differ in so few words that two neighbours
 in this order, among the first two fifths of each, are neighbours in both: the
 prefix filter.  Single words would do with half the prefix, but unrelated lines
 share those far more often.  Sizes and the places of the shared pair exclude
-more, and the rest are verified.  A line is removed if any earlier line, by
+more, as do bitmaps of their words, and the rest are verified.  A line is removed if any earlier line, by
 document id and line number, is that similar.  Everything runs as built-in
 column expressions.
 """
@@ -44,11 +44,12 @@ def word_levels(docs: DataFrame) -> Column:
 
 
 def long_lines(docs: DataFrame, levels: Column) -> DataFrame:
-    """(doc_id, text_hash, line, content, n, key1, key2, front): the lines with enough words.
+    """(doc_id, text_hash, line, content, n, key1, key2, front, marks): the lines with enough words.
 
     ``content`` is the line in lower case; the keys tell sets of words apart,
     and ``front`` holds a number for each pair of neighbours among the rarest
-    words of which similar lines share one.
+    words of which similar lines share one.  Each word sets one of the 128 bits
+    of ``marks``, so lines differ in at least as many words as bits.
     """
     lines = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(F.split("text", "\n")).alias("line", "content"))
     cut = lines.where(F.length("content") >= 2 * LEAST_WORDS - 1).withColumn("content", F.lower("content")).withColumn(
@@ -64,7 +65,16 @@ def long_lines(docs: DataFrame, levels: Column) -> DataFrame:
         *place, F.sort_array(F.transform("words", ranked)).alias("words")).withColumn("n", F.size("words"))
     pairs = F.least(F.col("n") - 1, F.floor(F.col("n") * 2 * (100 - SIMILARITY) / 100) + 1).cast("int")
     front = F.transform(F.slice("words", 1, pairs), lambda w, i: F.shiftrightunsigned(F.xxhash64(w, F.get("words", i + 1)), 64 - PAIR_BITS))
-    return sets.select(*place, "n", F.xxhash64("words").alias("key1"), F.hash("words").alias("key2"), front.alias("front"))
+
+    def mark(half: int) -> Column:
+        def add(bits: Column, w: Column) -> Column:
+            bit = F.call_function("shiftleft", F.lit(1).cast("long"), w.bitwiseAND(63).cast("int"))
+            return F.when(w.bitwiseAND(64) == 64 * half, bits.bitwiseOR(bit)).otherwise(bits)
+
+        return F.aggregate("words", F.lit(0).cast("long"), add)
+
+    return sets.select(*place, "n", F.xxhash64("words").alias("key1"), F.hash("words").alias("key2"), front.alias("front"),
+                       F.struct(mark(0).alias("low"), mark(1).alias("high")).alias("marks"))
 
 
 def _may_match(x: str, y: str) -> Column:
@@ -87,16 +97,21 @@ def matched_classes(lines: DataFrame, classes: DataFrame, folder: str) -> DataFr
     several = front.groupBy("pair").agg(F.count(F.lit(1)).alias("members")).where("members > 1").select("pair")
     shared = _stored(front.join(several, "pair").join(classes.select("class", "n"), "class"), f"{folder}/shared")
     pivots = shared.groupBy("pair").agg(F.min("class").alias("a"), F.min_by("class", "at").alias("b"))
-    some = shared.select("class").distinct().join(classes.select("class", "row", "first"), "class")
-    sets = _stored(lines.select("row", "content").join(some, "row").select("class", "first", "content"), f"{folder}/sets")
 
     def verified(pairs: DataFrame, name: str) -> DataFrame:
         """The classes x that match one of their partners y which comes earlier."""
-        ours, theirs = (sets.select(F.col("class").alias(c), F.col("first").alias(f"first_{c}"), F.array_distinct(words_of(
-            F.col("content"))).alias(f"words_{c}")) for c in "xy")
-        both = pairs.distinct().join(ours, "x").join(theirs, "y").where("first_y < first_x")
-        common = F.size(F.array_intersect("words_x", "words_y"))
-        return _stored(both.where((100 + SIMILARITY) * common >= SIMILARITY * (F.size("words_x") + F.size("words_y"))).select(
+        x, y = (classes.select(F.col("class").alias(c), F.struct("first", "n", "marks").alias(f"of_{c}")) for c in "xy")
+        differing = sum(F.bit_count(F.col(f"of_x.marks.{half}").bitwiseXOR(F.col(f"of_y.marks.{half}"))) for half in ("low", "high"))
+        pairs = _stored(pairs.distinct().join(x, "x").join(y, "y").where("of_y.first < of_x.first").where(
+            (100 + SIMILARITY) * differing <= (100 - SIMILARITY) * (F.col("of_x.n") + F.col("of_y.n"))).select("x", "y"),
+            f"{folder}/pairs-{name}")
+        compared = _stored(pairs.select(F.explode(F.array("x", "y")).alias("class")).distinct().join(
+            classes.select("class", "row"), "class"), f"{folder}/compared-{name}")
+        texts = _stored(lines.select("row", "content").join(compared, "row").select("class", "content"), f"{folder}/texts-{name}")
+        both = pairs.join(texts.toDF("x", "ours"), "x").join(texts.toDF("y", "theirs"), "y")
+        ours, theirs = F.array_distinct(words_of(F.col("ours"))), F.array_distinct(words_of(F.col("theirs")))
+        common = F.size(F.array_intersect(ours, theirs))
+        return _stored(both.where((100 + SIMILARITY) * common >= SIMILARITY * (F.size(ours) + F.size(theirs))).select(
             F.col("x").alias("class")).distinct(), f"{folder}/matches-{name}")
 
     found = verified(shared.join(pivots, "pair").select(F.col("class").alias("x"), F.explode(F.array("a", "b")).alias("y")).where(
@@ -125,8 +140,8 @@ def drop_repeated_lines(docs: DataFrame, folder: str) -> DataFrame:
         "text is not null")
     lines = _stored(long_lines(texts, word_levels(texts)).withColumn("row", F.monotonically_increasing_id()), f"{folder}/lines")
     # numbered in the order of their first lines
-    classes = _stored(lines.groupBy("key1", "key2", "n").agg(F.min(F.struct("doc_id", "line", "row")).alias("f")).select(
-        "key1", "key2", "n", F.struct("f.doc_id", "f.line").alias("first"), "f.row").orderBy("first").withColumn(
+    classes = _stored(lines.groupBy("key1", "key2", "n").agg(F.min(F.struct("doc_id", "line", "row", "marks")).alias("f")).select(
+        "key1", "key2", "n", F.struct("f.doc_id", "f.line").alias("first"), "f.row", "f.marks").orderBy("first").withColumn(
         "class", F.monotonically_increasing_id()), f"{folder}/classes")
     matched = matched_classes(lines, classes, folder).withColumn("matched", F.lit(True))
     known = classes.join(matched, "class", "left").select("key1", "key2", "n", "first", "matched")
