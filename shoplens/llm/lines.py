@@ -28,6 +28,8 @@ SIMILARITY = 80
 COUNTER_BITS = 18
 #: Pairs of words are known by so many bits; equal numbers of different pairs only cost a comparison.
 PAIR_BITS = 48
+#: The bitmap of a line's words has so many numbers of 64 bits, a power of two; 256 bits tell lines of up to 250 words apart.
+BITMAP_SIZE = 4
 
 
 def _counter(word_hash: Column) -> Column:
@@ -48,7 +50,7 @@ def long_lines(docs: DataFrame, levels: Column) -> DataFrame:
 
     ``content`` is the line in lower case; the keys tell sets of words apart,
     and ``front`` holds a number for each pair of neighbours among the rarest
-    words of which similar lines share one.  Each word sets one of the 128 bits
+    words of which similar lines share one.  Each word sets one of the bits
     of ``marks``, so lines differ in at least as many words as bits.
     """
     lines = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(F.split("text", "\n")).alias("line", "content"))
@@ -66,15 +68,15 @@ def long_lines(docs: DataFrame, levels: Column) -> DataFrame:
     pairs = F.least(F.col("n") - 1, F.floor(F.col("n") * 2 * (100 - SIMILARITY) / 100) + 1).cast("int")
     front = F.transform(F.slice("words", 1, pairs), lambda w, i: F.shiftrightunsigned(F.xxhash64(w, F.get("words", i + 1)), 64 - PAIR_BITS))
 
-    def mark(half: int) -> Column:
+    def mark(part: int) -> Column:
         def add(bits: Column, w: Column) -> Column:
             bit = F.call_function("shiftleft", F.lit(1).cast("long"), w.bitwiseAND(63).cast("int"))
-            return F.when(w.bitwiseAND(64) == 64 * half, bits.bitwiseOR(bit)).otherwise(bits)
+            return F.when(w.bitwiseAND(64 * (BITMAP_SIZE - 1)) == 64 * part, bits.bitwiseOR(bit)).otherwise(bits)
 
         return F.aggregate("words", F.lit(0).cast("long"), add)
 
     return sets.select(*place, "n", F.xxhash64("words").alias("key1"), F.hash("words").alias("key2"), front.alias("front"),
-                       F.struct(mark(0).alias("low"), mark(1).alias("high")).alias("marks"))
+                       F.array(*map(mark, range(BITMAP_SIZE))).alias("marks"))
 
 
 def _may_match(x: str, y: str) -> Column:
@@ -101,7 +103,7 @@ def matched_classes(lines: DataFrame, classes: DataFrame, folder: str) -> DataFr
     def verified(pairs: DataFrame, name: str) -> DataFrame:
         """The classes x that match one of their partners y which comes earlier."""
         x, y = (classes.select(F.col("class").alias(c), F.struct("first", "n", "marks").alias(f"of_{c}")) for c in "xy")
-        differing = sum(F.bit_count(F.col(f"of_x.marks.{half}").bitwiseXOR(F.col(f"of_y.marks.{half}"))) for half in ("low", "high"))
+        differing = sum(F.bit_count(F.col("of_x.marks")[k].bitwiseXOR(F.col("of_y.marks")[k])) for k in range(BITMAP_SIZE))
         pairs = _stored(pairs.distinct().join(x, "x").join(y, "y").where("of_y.first < of_x.first").where(
             (100 + SIMILARITY) * differing <= (100 - SIMILARITY) * (F.col("of_x.n") + F.col("of_y.n"))).select("x", "y"),
             f"{folder}/pairs-{name}")

@@ -134,6 +134,27 @@ def test_line_dedup_equals_brute_force(docs, rows, folder):
     assert found.columns == [*docs.columns, "removed_lines"]
 
 
+def test_line_dedup_of_many_near_copies(spark, folder):
+    """Lines made up for the test: copies of three texts with a fifth or less of their words changed, and lines of few distinct words."""
+    random = np.random.default_rng(5)
+    texts = []
+    for k in range(240):
+        words = [f"w{k % 3}x{i}" for i in range(20 + 15 * (k % 3))]
+        for i in random.choice(len(words), random.integers(0, len(words) // 5 + 1), replace=False):
+            words[i] = random.choice(["the", "of", f"new{random.integers(60)}", words[0]])
+        texts.append(" ".join(words))
+    texts += [" ".join((["ha", "ho", "hi", "he", "hu"][:n] * 20)[:25]) for n in (1, 2, 4, 5, 4)]
+    order = random.permutation(len(texts))
+    seen, expected = [], {}
+    for doc_id, k in enumerate(order):
+        words = set(texts[k].split())
+        expected[doc_id] = [0] if any(100 * len(words & s) >= 80 * len(words | s) for s in seen) else []
+        seen.append(words)
+    docs = spark.createDataFrame([(i, texts[k]) for i, k in enumerate(order)], "doc_id long, text string")
+    found = lines.drop_repeated_lines(docs, folder + "/copies").select("doc_id", "removed_lines").collect()
+    assert {r.doc_id: r.removed_lines for r in found} == expected
+
+
 def test_near_duplicates_equal_brute_force(docs, rows, folder):
     sets = {}
     for doc_id, text, *_ in rows:
