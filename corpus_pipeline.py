@@ -35,7 +35,7 @@ def keep_by_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Texts without long lines that an earlier document has; a document of which no word is left goes."""
+    """Texts without lines that nearly repeat an earlier one; a document of which no word is left goes."""
     rest = drop_repeated_lines(docs, new_work_dir(spark, "pipeline-lines"))
     return rest.where((F.size("removed_lines") == 0) | F.col("text").rlike(r"\S")).withColumn(
         "n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*COLUMNS)

@@ -20,8 +20,8 @@ from shoplens.llm.rules import words_of
 from shoplens.session import new_work_dir
 from shoplens.sources.tables import read_table
 
-#: Shorter lines stay: greetings, headings and notices repeat for good reasons.
-LEAST_WORDS = 20
+#: Shorter lines stay: headings, list marks and closing brackets repeat for good reasons.
+LEAST_WORDS = 5
 #: Two lines match when 100 * common >= SIMILARITY * all of their words.
 SIMILARITY = 80
 #: Words are counted in 2**COUNTER_BITS counters, which only decide their order.
@@ -94,10 +94,10 @@ def matched_classes(lines: DataFrame, classes: DataFrame, folder: str) -> DataFr
     near copies were likely made.  That finds an earlier match for most copies.
     Only lines still without one are compared with all others that share the pair.
     """
-    front = lines.select("row", "front").join(classes.select("row", "class"), "row").select(
-        "class", F.posexplode("front").alias("at", "pair"))
+    front = lines.select("row", "front").join(classes.select("row", "class", "n"), "row").select(
+        "class", "n", F.posexplode("front").alias("at", "pair"))
     several = front.groupBy("pair").agg(F.count(F.lit(1)).alias("members")).where("members > 1").select("pair")
-    shared = _stored(front.join(several, "pair").join(classes.select("class", "n"), "class"), f"{folder}/shared")
+    shared = _stored(front.join(several, "pair"), f"{folder}/shared")
     pivots = shared.groupBy("pair").agg(F.min("class").alias("a"), F.min_by("class", "at").alias("b"))
 
     def verified(pairs: DataFrame, name: str) -> DataFrame:
@@ -132,7 +132,7 @@ def drop_repeated_lines(docs: DataFrame, folder: str) -> DataFrame:
     """The documents without lines that match an earlier one; all columns stay, and ``removed_lines`` is added.
 
     ``removed_lines`` holds the numbers of the lines taken out, from 0.  Lines
-    with fewer than twenty words are left alone.  A null text stays null and
+    with fewer than five words are left alone.  A null text stays null and
     an empty one empty.  Rows that repeat an id and its text count as one
     document and are treated alike; a null id comes before all others.  A column
     of the input that is called ``removed_lines`` is replaced.  ``folder`` takes
@@ -162,5 +162,5 @@ def drop_repeated_lines(docs: DataFrame, folder: str) -> DataFrame:
 
 
 def run_line_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents without long lines that nearly repeat an earlier one."""
+    """All documents without lines that nearly repeat an earlier one."""
     return drop_repeated_lines(read_table(spark, folder, "documents"), new_work_dir(spark, "line-dedup"))

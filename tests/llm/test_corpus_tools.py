@@ -155,6 +155,15 @@ def test_line_dedup_of_many_near_copies(spark, folder):
     assert {r.doc_id: r.removed_lines for r in found} == expected
 
 
+def test_line_dedup_takes_short_notices(spark, folder):
+    # made-up notices: one of nine words, a copy of it with other case, one of ten words and a copy with another word at its end
+    notice, terms = "Sign up here to get our news every week", "All texts on this page may be shared by readers"
+    docs = spark.createDataFrame([(1, f"{notice}\nRead more\n{terms}"), (2, f"{notice.upper()}\nRead more"),
+                                  (3, f"Read more\n{terms[:-7]}students\nSign up here today")], "doc_id long, text string")
+    found = lines.drop_repeated_lines(docs, folder).collect()
+    assert {r.doc_id: r.removed_lines for r in found} == {1: [], 2: [0], 3: [1]}
+
+
 def test_near_duplicates_equal_brute_force(docs, rows, folder):
     sets = {}
     for doc_id, text, *_ in rows:
