@@ -1,10 +1,10 @@
 """Rebuilding conversations from messages that quote one another.
 
-Quoted lines begin with ``>``, once per level.  The passage that a message
-quotes at the first level is normalised and hashed, together with what that
-passage quotes itself, and joined to the message that says it.  Following
-replies back to their root gives the conversation.  Everything runs as built-in
-column expressions.
+Quoted lines begin with ``>``, once per level.  What a message quotes at the
+first level, what that passage quotes itself, and so on, make a chain, which is
+normalised, hashed and joined to the latest earlier message that begins with the
+same chain.  Following replies back to their root gives the conversation.
+Everything runs as built-in column expressions.
 """
 
 from __future__ import annotations
@@ -12,8 +12,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.operators.sequence import running_scan
+
 #: The marks before a quoted line: any number of > with single spaces between.
 QUOTE_MARKS = r"^(?:> ?)+"
+#: So many messages in a row are searched at once for a text; a common text is spread over many such searches.
+BLOCK = 4096
 
 
 def _level(line: Column) -> Column:
@@ -21,10 +25,15 @@ def _level(line: Column) -> Column:
     return F.length(marks) - F.length(F.replace(marks, F.lit(">"), F.lit("")))
 
 
-def passage(text: Column, level: int) -> Column:
-    """The lines of one quote level, without their marks."""
-    lines = F.filter(F.split(text, "\n"), lambda line: _level(line) == level)
-    return F.array_join(F.transform(lines, lambda line: F.regexp_replace(line, QUOTE_MARKS, "")) if level else lines, "\n")
+def leveled_lines(text: Column) -> Column:
+    """The lines with their quote levels, without their marks."""
+    return F.transform(F.split(text, "\n"), lambda line: F.struct(
+        _level(line).alias("level"), F.regexp_replace(line, QUOTE_MARKS, "").alias("words")))
+
+
+def passage(lines: Column, level: Column) -> Column:
+    """The lines of one quote level."""
+    return F.array_join(F.transform(F.filter(lines, lambda line: line["level"] == level), lambda line: line["words"]), "\n")
 
 
 def _normal(text: Column) -> Column:
@@ -32,37 +41,54 @@ def _normal(text: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(text), r"\s+", " "))
 
 
+def _numbers(texts: Column) -> Column:
+    return F.transform(texts, lambda t: F.struct(F.xxhash64(t).alias("key"), F.crc32(t).alias("check"), (t != "").alias("said")))
+
+
+def chain(lines: Column) -> Column:
+    """Numbers for the passages of all quote levels, the message's own text first."""
+    levels = F.array_sort(F.array_union(F.array(F.lit(0)), F.transform(lines, lambda line: line["level"])))
+    return _numbers(F.transform(levels, lambda level: _normal(passage(lines, level))))
+
+
+def _beginnings(numbers: Column) -> Column:
+    """(depth, key, check) for the first passage, the first two, and so on, as far as they have any text."""
+    every = F.transform(numbers, lambda _, i: F.slice(numbers, 1, i + 1))
+    return F.transform(F.filter(every, lambda part: F.exists(part, lambda x: x["said"])), lambda part: F.struct(
+        F.size(part).alias("depth"), F.xxhash64(part).alias("key"), F.hash(part).alias("check")))
+
+
 def link_quotes(messages: DataFrame, folder: str) -> DataFrame:
     """Per message: ``parent_id`` (the message that it answers), ``conversation_id``, ``depth`` and ``reply``.
 
     ``conversation_id`` is the id of the first message, ``depth`` the number of
     replies up to it, and ``reply`` the text without quotes.  Sorted by
     conversation, depth and id, answers follow what they answer.  A quotation
-    belongs to the first earlier message that says the same after the same
-    quotation, or else that says the same at all.  Messages without a quotation,
+    belongs to the earlier message that agrees with it in the most levels, and
+    of several to the latest.  Messages without a quotation,
     or with one of an unknown text, begin a conversation.  Repeated ids give
     one row, the one with the least text; rows with a null id are left out, and
     a null text is empty.  Columns besides ``message_id`` and ``text`` are
     ignored.  ``folder`` takes the links, one table per round.
     """
     spark = messages.sparkSession
-    text = F.col("text")
     one_each = messages.where("message_id is not null").groupBy(F.col("message_id").cast("long").alias("message_id")).agg(
         F.coalesce(F.min(F.col("text").cast("string")), F.lit("")).alias("text"))
-    parts = one_each.select("message_id", passage(text, 0).alias("reply"), *[_normal(passage(text, k)).alias(f"level{k}") for k in range(3)])
-    said = parts.select("message_id", "reply", *[
-        F.when(F.col(f"level{a}") != "", F.struct(F.xxhash64(f"level{a}", *b), F.crc32(F.col(f"level{a}")))).alias(name)
-        for name, a, b in (("says", 0, ()), ("says_after", 0, ("level1",)), ("quotes", 1, ()), ("quotes_after", 1, ("level2",)))])
-    said.write.parquet(f"{folder}/messages")
+    parts = one_each.orderBy("message_id").select(
+        "message_id", F.monotonically_increasing_id().alias("place"), leveled_lines(F.col("text")).alias("lines"))
+    parts.select("message_id", "place", passage(F.col("lines"), F.lit(0)).alias("reply"), chain(F.col("lines")).alias("chain")).write.parquet(
+        f"{folder}/messages")
     said = spark.read.parquet(f"{folder}/messages")
 
-    def first(key: str, name: str) -> DataFrame:
-        return said.where(f"{key} is not null").groupBy(F.col(key).alias(name.replace("by", "quotes", 1))).agg(F.min("message_id").alias(name))
-
-    answered = said.select("message_id", "quotes", "quotes_after").join(
-        first("says", "by"), "quotes", "left").join(first("says_after", "by_after"), "quotes_after", "left")
-    parent = F.coalesce(*[F.when(F.col(c) < F.col("message_id"), F.col(c)) for c in ("by_after", "by")])
-    answered.select("message_id", parent.alias("parent_id")).write.parquet(f"{folder}/parents")
+    # a message looks for its quotations before it says its own text, so it never answers itself
+    quoted = F.slice("chain", 2, F.size("chain"))
+    looks = said.select("message_id", "place", F.lit(0).alias("says"), F.inline(_beginnings(quoted)))
+    says = said.select("message_id", "place", F.lit(1).alias("says"), F.inline(_beginnings(F.col("chain"))))
+    texts = looks.unionByName(says).withColumn("by", F.when(F.col("says") == 1, F.col("message_id")))
+    found = running_scan(texts, ["key", "check"], ["place", "says"], "place", BLOCK, maxes=["by"]).where("says = 0 and run_by is not null")
+    parent = found.groupBy("message_id").agg(F.max(F.struct("depth", "run_by")).alias("best"))
+    said.select("message_id").join(parent, "message_id", "left").select("message_id", F.col("best.run_by").alias("parent_id")).write.parquet(
+        f"{folder}/parents")
     parents = spark.read.parquet(f"{folder}/parents")
 
     # every round doubles the distance that a message looks back, until all see a root

@@ -225,6 +225,16 @@ def test_quotations_rebuild_conversations(spark, folder):
                      5: (5, 0, None, "Hello")}
 
 
+def test_quotations_of_common_texts(spark, folder):
+    # made-up messages: conversations that open alike, and two that differ only in what they quote at the third level
+    texts = {1: "Hello", 2: "> Hello\nHello", 3: "Hello", 4: "> Hello\nYes?", 5: "> > Hello\n> Yes?\nA question",
+             11: "One", 12: "Two", 13: "> One\nGood", 14: "> Two\nGood", 15: "> > One\n> Good\nWhy", 16: "> > Two\n> Good\nWhy",
+             17: "> > > Two\n> > Good\n> Why\nSo", 18: "> > > One\n> > Good\n> Why\nSo"}
+    messages = spark.createDataFrame(list(texts.items()), "message_id long, text string")
+    found = {r.message_id: r.parent_id for r in quotations.link_quotes(messages, folder).collect()}
+    assert found == {1: None, 2: 1, 3: None, 4: 3, 5: 4, 11: None, 12: None, 13: 11, 14: 12, 15: 13, 16: 14, 17: 16, 18: 15}
+
+
 def test_quality_scores_on_held_out_labels(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     labels = spark.read.parquet(f"{folder}/labels.parquet")
