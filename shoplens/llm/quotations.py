@@ -3,7 +3,9 @@
 Quoted lines begin with ``>``, once per level.  What a message quotes at the
 first level, what that passage quotes itself, and so on, make a chain, which is
 normalised, hashed and joined to the latest earlier message that begins with the
-same chain.  Following replies back to their root gives the conversation.
+same chain.  Of a message that quotes only some paragraphs, or paragraphs of
+several messages, each is looked up by itself, and the message that says most of
+them is answered.  Following replies back to their root gives the conversation.
 Everything runs as built-in column expressions.
 """
 
@@ -51,11 +53,22 @@ def chain(lines: Column) -> Column:
     return _numbers(F.transform(levels, lambda level: _normal(passage(lines, level))))
 
 
+def paragraphs(lines: Column, level: int) -> Column:
+    """Numbers for the different paragraphs of one level; blank lines and lines of other levels end a paragraph."""
+    own = F.array_join(F.transform(lines, lambda line: F.when(line["level"] == level, line["words"]).otherwise("")), "\n")
+    return F.filter(_numbers(F.array_distinct(F.transform(F.split(own, r"\n\s*\n"), _normal))), lambda p: p["said"])
+
+
+def _single(numbers: Column) -> Column:
+    """Like ``_beginnings`` for paragraphs, which count less than any whole passage."""
+    return F.transform(numbers, lambda p: F.struct(F.lit(0).alias("depth"), p["key"].alias("key"), p["check"].alias("check")))
+
+
 def _beginnings(numbers: Column) -> Column:
     """(depth, key, check) for the first passage, the first two, and so on, as far as they have any text."""
     every = F.transform(numbers, lambda _, i: F.slice(numbers, 1, i + 1))
     return F.transform(F.filter(every, lambda part: F.exists(part, lambda x: x["said"])), lambda part: F.struct(
-        F.size(part).alias("depth"), F.xxhash64(part).alias("key"), F.hash(part).alias("check")))
+        F.size(part).alias("depth"), F.xxhash64(part).alias("key"), F.hash(part).cast("long").alias("check")))
 
 
 def link_quotes(messages: DataFrame, folder: str) -> DataFrame:
@@ -65,8 +78,10 @@ def link_quotes(messages: DataFrame, folder: str) -> DataFrame:
     replies up to it, and ``reply`` the text without quotes.  Sorted by
     conversation, depth and id, answers follow what they answer.  A quotation
     belongs to the earlier message that agrees with it in the most levels, and
-    of several to the latest.  Messages without a quotation,
-    or with one of an unknown text, begin a conversation.  Repeated ids give
+    of several to the latest.  If no message says all that is quoted, each
+    paragraph speaks for the latest that says it, the more the fewer have said
+    it.  Messages without a quotation, or with one of an unknown text, begin a
+    conversation.  Repeated ids give
     one row, the one with the least text; rows with a null id are left out, and
     a null text is empty.  Columns besides ``message_id`` and ``text`` are
     ignored.  ``folder`` takes the links, one table per round.
@@ -76,17 +91,21 @@ def link_quotes(messages: DataFrame, folder: str) -> DataFrame:
         F.coalesce(F.min(F.col("text").cast("string")), F.lit("")).alias("text"))
     parts = one_each.orderBy("message_id").select(
         "message_id", F.monotonically_increasing_id().alias("place"), leveled_lines(F.col("text")).alias("lines"))
-    parts.select("message_id", "place", passage(F.col("lines"), F.lit(0)).alias("reply"), chain(F.col("lines")).alias("chain")).write.parquet(
-        f"{folder}/messages")
+    lines = F.col("lines")
+    parts.select("message_id", "place", passage(lines, F.lit(0)).alias("reply"), chain(lines).alias("chain"), paragraphs(lines, 0).alias("own"),
+                 paragraphs(lines, 1).alias("quoted")).write.parquet(f"{folder}/messages")
     said = spark.read.parquet(f"{folder}/messages")
 
+    def texts(says: int, passages: Column, single: str) -> DataFrame:
+        return said.select("message_id", "place", F.lit(says).alias("says"), F.inline(F.concat(_beginnings(passages), _single(F.col(single)))))
+
     # a message looks for its quotations before it says its own text, so it never answers itself
-    quoted = F.slice("chain", 2, F.size("chain"))
-    looks = said.select("message_id", "place", F.lit(0).alias("says"), F.inline(_beginnings(quoted)))
-    says = said.select("message_id", "place", F.lit(1).alias("says"), F.inline(_beginnings(F.col("chain"))))
-    texts = looks.unionByName(says).withColumn("by", F.when(F.col("says") == 1, F.col("message_id")))
-    found = running_scan(texts, ["key", "check"], ["place", "says"], "place", BLOCK, maxes=["by"]).where("says = 0 and run_by is not null")
-    parent = found.groupBy("message_id").agg(F.max(F.struct("depth", "run_by")).alias("best"))
+    every = texts(0, F.slice("chain", 2, F.size("chain")), "quoted").unionByName(texts(1, F.col("chain"), "own")).withColumn(
+        "by", F.when(F.col("says") == 1, F.col("message_id")))
+    found = running_scan(every, ["depth", "key", "check"], ["place", "says"], "place", BLOCK, sums=["says"], maxes=["by"]).where(
+        "says = 0 and run_by is not null")
+    votes = found.groupBy("message_id", "depth", "run_by").agg(F.sum(F.expr("1000000000000 div run_says")).alias("weight"))
+    parent = votes.groupBy("message_id").agg(F.max(F.struct("depth", "weight", "run_by")).alias("best"))
     said.select("message_id").join(parent, "message_id", "left").select("message_id", F.col("best.run_by").alias("parent_id")).write.parquet(
         f"{folder}/parents")
     parents = spark.read.parquet(f"{folder}/parents")

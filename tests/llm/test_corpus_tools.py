@@ -235,6 +235,17 @@ def test_quotations_of_common_texts(spark, folder):
     assert found == {1: None, 2: 1, 3: None, 4: 3, 5: 4, 11: None, 12: None, 13: 11, 14: 12, 15: 13, 16: 14, 17: 16, 18: 15}
 
 
+def test_quotations_of_some_paragraphs(spark, folder):
+    # made-up messages: 3 quotes the end of 1, 4 answers 2 between its paragraphs, 6 quotes two of 2 and one of 1, 7 a greeting and one of 1
+    texts = {1: "Hi all\n\nThe build\nis slow\n\nAny ideas?", 2: "Hi all\n\nLunch at one\n\nWho comes?\n\nBring a friend",
+             3: "> Any ideas?\nUse a cache", 4: "> Lunch at one\nFine\n> Who comes?\nI do", 5: "Hi all\n\nNews",
+             6: "> Any ideas?\nNo\n> Lunch at one\n>\n> Bring a friend\nYes", 7: "> Hi all\n>\n> The build is slow\nIt is",
+             8: "> Fine\nGood"}
+    messages = spark.createDataFrame(list(texts.items()), "message_id long, text string")
+    found = {r.message_id: r.parent_id for r in quotations.link_quotes(messages, folder).collect()}
+    assert found == {1: None, 2: None, 3: 1, 4: 2, 5: None, 6: 2, 7: 1, 8: 4}
+
+
 def test_quality_scores_on_held_out_labels(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     labels = spark.read.parquet(f"{folder}/labels.parquet")
