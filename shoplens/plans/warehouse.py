@@ -116,7 +116,7 @@ def write_split(split: DataFrame, dirty: DataFrame, path: str) -> None:
 
 # visits -------------------------------------------------------------------------
 
-def _page_rows(app_log: DataFrame) -> DataFrame:
+def page_rows(app_log: DataFrame) -> DataFrame:
     """Distinct page messages with the fields the visit jobs use (projected before de-duplication)."""
     return app_log.where(F.col("page").isNotNull()).select(
         *MSG_KEY, "ts", F.col("common.mid").alias("mid"), F.col("common.uid").alias("uid"),
@@ -126,7 +126,7 @@ def _page_rows(app_log: DataFrame) -> DataFrame:
         .dropDuplicates(MSG_KEY)
 
 
-def _first_visits(rows: DataFrame) -> DataFrame:
+def first_visits(rows: DataFrame) -> DataFrame:
     entries = rows.where(F.col("last_page_id").isNull())
     first = entries.groupBy("mid", _date(F.col("ts")).alias("visit_date")).agg(
         F.min_by(F.struct(*[c for c in entries.columns if c != "mid"]),
@@ -136,12 +136,12 @@ def _first_visits(rows: DataFrame) -> DataFrame:
 
 def daily_first_visit(app_log: DataFrame) -> DataFrame:
     """Each device's first entry page per UTC day (smallest ts, then partition and offset)."""
-    f = _first_visits(_page_rows(app_log))
+    f = first_visits(page_rows(app_log))
     return f.select("mid", "visit_date", F.timestamp_millis("ts").alias("ts"), "page_id", "uid", "ar",
                     "ch", "is_new", *MSG_KEY)
 
 
-def _bounces(rows: DataFrame, within_ms: int) -> DataFrame:
+def bounces(rows: DataFrame, within_ms: int) -> DataFrame:
     n = with_neighbor(rows, ["mid"], PAGE_ORDER, "ts", NEIGHBOR_BUCKET_MS, ["ts"], "next")
     return n.where(F.col("last_page_id").isNull()
                    & (F.col("next_ts").isNull() | (F.col("next_ts") - F.col("ts") > within_ms)))
@@ -149,7 +149,7 @@ def _bounces(rows: DataFrame, within_ms: int) -> DataFrame:
 
 def bounce_detect(app_log: DataFrame, within_s: int = 10) -> DataFrame:
     """Entry pages after which the device shows no further page within ``within_s`` seconds."""
-    b = _bounces(_page_rows(app_log), within_s * 1000)
+    b = bounces(page_rows(app_log), within_s * 1000)
     return b.select(*MSG_KEY, "mid", F.timestamp_millis("ts").alias("ts"), "page_id", "uid")
 
 
@@ -161,7 +161,7 @@ def page_conversion(app_log: DataFrame, path: list[str] | None = None) -> DataFr
     aggregates joined to the path's page pairs.
     """
     path = path or PURCHASE_PATH
-    rows = _page_rows(app_log).withColumn("_day", _date(F.col("ts")))
+    rows = page_rows(app_log).withColumn("_day", _date(F.col("ts")))
     n = with_neighbor(rows, ["mid", "_day"], PAGE_ORDER, "ts", NEIGHBOR_BUCKET_MS, ["page_id"], "next")
     pairs = path_pairs(rows.sparkSession, path)
     moves = (n.groupBy(F.col("page_id").alias("from_page"), F.col("next_page_id").alias("to_page"))
@@ -196,30 +196,51 @@ def search_keyword_stats(app_log: DataFrame, size_s: int = 10) -> DataFrame:
                     "keyword", F.lit("SEARCH").alias("source"), "ct")
 
 
+VISIT_DIMENSIONS = ["vc", "ch", "ar", "is_new"]
+VISIT_MEASURES = ["pv", "uv", "entries", "bounces", "duration_ms"]
+
+
+def _measures(rows: DataFrame, sign: int = 1, **values) -> DataFrame:
+    return rows.select("ts", *VISIT_DIMENSIONS, *[
+        (sign * values.get(m, F.lit(0))).cast("long").alias(m) for m in VISIT_MEASURES])
+
+
+def page_measures(rows: DataFrame) -> DataFrame:
+    return _measures(rows, pv=F.lit(1), entries=F.col("last_page_id").isNull().cast("int"),
+                     duration_ms=F.coalesce("during_time", F.lit(0)))
+
+
+def visitor_measures(firsts: DataFrame, sign: int = 1) -> DataFrame:
+    return _measures(firsts, sign, uv=F.lit(1))
+
+
+def bounce_measures(bounced: DataFrame, sign: int = 1) -> DataFrame:
+    return _measures(bounced, sign, bounces=F.lit(1))
+
+
+def visit_windows(measures: DataFrame, size_s: int = 10) -> DataFrame:
+    """Measures summed per window of event time, version, channel, area and new flag."""
+    g = measures.groupBy(tumbling_start(F.col("ts"), size_s * 1000).alias("_w"), *VISIT_DIMENSIONS).agg(
+        *[F.sum(m).cast("long").alias(m) for m in VISIT_MEASURES])
+    return g.select(F.timestamp_millis("_w").alias("window_start"),
+                    F.timestamp_millis(F.col("_w") + size_s * 1000).alias("window_end"),
+                    *VISIT_DIMENSIONS, *VISIT_MEASURES)
+
+
+def has_visits():
+    return (F.col("pv") > 0) | (F.col("uv") > 0) | (F.col("entries") > 0) | (F.col("bounces") > 0)
+
+
 def visitor_stats(app_log: DataFrame, size_s: int = 10, within_s: int = 10) -> DataFrame:
     """PV, UV, entries, bounces and time on page per window, version, channel, area and new flag.
 
     The three inputs (page rows, first visits, bounces) are zero-filled to one
     shape and unioned, then summed once per window and dimensions.
     """
-    rows = _page_rows(app_log)
-    dims = ["vc", "ch", "ar", "is_new"]
-    zero = F.lit(0).cast("long")
-    pv = rows.select("ts", *dims, F.lit(1).cast("long").alias("pv"), zero.alias("uv"),
-                     F.col("last_page_id").isNull().cast("long").alias("entries"), zero.alias("bounces"),
-                     F.coalesce("during_time", zero).cast("long").alias("duration_ms"))
-    uv = _first_visits(rows).select("ts", *dims, zero.alias("pv"), F.lit(1).cast("long").alias("uv"),
-                                    zero.alias("entries"), zero.alias("bounces"), zero.alias("duration_ms"))
-    bo = _bounces(rows, within_s * 1000).select("ts", *dims, zero.alias("pv"), zero.alias("uv"),
-                                                zero.alias("entries"), F.lit(1).cast("long").alias("bounces"),
-                                                zero.alias("duration_ms"))
-    allrows = pv.unionByName(uv).unionByName(bo)
-    g = allrows.groupBy(tumbling_start(F.col("ts"), size_s * 1000).alias("_w"), *dims).agg(
-        *[F.sum(c).cast("long").alias(c) for c in ["pv", "uv", "entries", "bounces", "duration_ms"]])
-    g = g.where((F.col("pv") > 0) | (F.col("uv") > 0) | (F.col("entries") > 0) | (F.col("bounces") > 0))
-    return g.select(F.timestamp_millis("_w").alias("window_start"),
-                    F.timestamp_millis(F.col("_w") + size_s * 1000).alias("window_end"),
-                    *dims, "pv", "uv", "entries", "bounces", "duration_ms")
+    rows = page_rows(app_log)
+    measures = page_measures(rows).unionByName(visitor_measures(first_visits(rows))).unionByName(
+        bounce_measures(bounces(rows, within_s * 1000)))
+    return visit_windows(measures, size_s).where(has_visits())
 
 
 # product statistics -------------------------------------------------------------------
