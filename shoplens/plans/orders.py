@@ -7,6 +7,8 @@ once.  Money stays decimal end to end.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -123,13 +125,16 @@ def join_lines_to_orders(o: DataFrame, d: DataFrame, within_s: int = 5) -> DataF
                   & d.detail_create_time.between(o.order_create_time - w, o.order_create_time + w)).drop("_oid")
 
 
-def enrich_order_lines(j: DataFrame, products: DataFrame, changes: DataFrame) -> DataFrame:
-    """Add product, province and user attributes (left joins; a miss keeps the line)."""
+def enrich_order_lines(j: DataFrame, products: DataFrame, dimension: Callable[[str], DataFrame]) -> DataFrame:
+    """Add product, province and user attributes (left joins; a miss keeps the line).
+
+    ``dimension`` gives the rows (id, row) of a source table by its name.
+    """
     prod = products.dropDuplicates(["product_id"]).select(
         F.col("product_id").alias("sku_id"), "spu_id", "tm_name", "category3_id")
-    prov = dimension_table(changes, "base_province").select(
+    prov = dimension("base_province").select(
         F.col("id").alias("province_id"), F.col("row")["name"].alias("province_name"))
-    users = dimension_table(changes, "user_info").select(
+    users = dimension("user_info").select(
         F.col("id").alias("user_id"), F.col("row")["gender"].alias("user_gender"),
         F.try_to_date(F.col("row")["birthday"]).alias("_birthday"))
     w = j.join(prod, "sku_id", "left").join(prov, "province_id", "left").join(users, "user_id", "left")
@@ -148,7 +153,7 @@ def order_wide(order_info: DataFrame, order_detail: DataFrame, products: DataFra
     broadcasts them only when their measured size is small.
     """
     j = join_lines_to_orders(order_side(orders(order_info)), detail_side(details(order_detail)), within_s)
-    return enrich_order_lines(j, products, changes)
+    return enrich_order_lines(j, products, lambda table: dimension_table(changes, table))
 
 
 def payment_wide(payment_info: DataFrame, wide: DataFrame, lookback_s: int = 1800) -> DataFrame:

@@ -6,7 +6,8 @@ the same query runs continuously with a processing-time trigger), and writes
 through ``foreachBatch`` into outputs keyed by batch id, so a batch replayed
 after a failure overwrites its own output instead of duplicating it.  State
 that must outlive a batch (blacklists, running totals, dimension rows,
-first-seen dates) lives in ``SnapshotStore`` tables.  The batch functions of
+first-seen dates) lives in tables of ``shoplens.streaming``, not in the query's
+own state, so nothing expires: rows count however late they arrive.  The batch functions of
 the other modules do the per-batch work, so a stream and a batch run give the
 same rows.  The ``run_*`` jobs stream a folder of tables into a new work
 folder and return what the sinks hold.
@@ -15,27 +16,49 @@ folder and return what the sinks hold.
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.plans import ads, calls, cdc, orders, warehouse, weblogs
 from shoplens.session import new_work_dir
 from shoplens.sources.tables import read_stream_table, read_table, table_path
-from shoplens.streaming.store import SnapshotStore, list_dirs
+from shoplens.streaming.dimensions import DimensionStores
+from shoplens.streaming.store import PartStore, SnapshotStore, hash_part, list_dirs, time_part, unseen
 
-DEDUPE_DELAY = "10 minutes"
+
+@dataclass(frozen=True)
+class Delivery:
+    """What identifies a row that can be delivered again: its keys, and its event time in milliseconds.
+
+    ``time_column`` is the column that ``time`` reads.
+    """
+
+    keys: tuple[str, ...]
+    time_column: str
+    time: Column
+
+    def store(self, stream: DataFrame, path: str) -> PartStore:
+        columns = dict.fromkeys((*self.keys, self.time_column))
+        schema = ", ".join(f"{c} {stream.schema[c].dataType.simpleString()}" for c in columns)
+        return PartStore(stream.sparkSession, path, schema, time_part(self.time))
 
 
 def run_available(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
-                  name: str | None = None) -> None:
+                  name: str | None = None, once: Delivery | None = None) -> None:
     """Process all available input through ``handler(batch, batch_id)``, then stop.
 
     Each micro-batch is persisted while its handler runs, so writing several
-    outputs from it computes it once.  Progress lives in ``checkpoint``;
+    outputs from it computes it once.  With ``once``, rows delivered before are
+    left out, in whatever batch they came.  Progress lives in ``checkpoint``;
     running again later resumes after the last committed batch.
     """
+    seen = once.store(stream, f"{checkpoint}-delivered") if once else None
+
     def each(batch: DataFrame, batch_id: int) -> None:
+        if seen is not None:
+            batch = unseen(batch, once.keys, seen, batch_id)
         # handlers use their batch several times; compute it once
         batch = batch.persist()
         try:
@@ -72,9 +95,8 @@ def _write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str
 
 # log lines --------------------------------------------------------------------
 
-def _lines_stream(spark, folder, max_files=None):
-    s = read_stream_table(spark, folder, "log_lines", max_files)
-    return s.withWatermark("collected_at", DEDUPE_DELAY).dropDuplicatesWithinWatermark(["line_no"])
+def line_delivery() -> Delivery:
+    return Delivery(("line_no",), "collected_at", F.unix_millis("collected_at"))
 
 
 def app_log_collect_stream(spark: SparkSession, lines: DataFrame, out: str) -> None:
@@ -89,12 +111,12 @@ def app_log_collect_stream(spark: SparkSession, lines: DataFrame, out: str) -> N
         _write_batch(rejected, f"{out}/rejected", batch_id)
         c.unpersist()
 
-    run_available(lines, handle, f"{out}/_checkpoint")
+    run_available(lines, handle, f"{out}/_checkpoint", once=line_delivery())
 
 
 def run_app_log_collect(spark: SparkSession, folder: str) -> DataFrame:
     out = new_work_dir(spark, "app_log_collect")
-    app_log_collect_stream(spark, _lines_stream(spark, folder), out)
+    app_log_collect_stream(spark, read_stream_table(spark, folder, "log_lines"), out)
     return read_batches(spark, f"{out}/collected",
                         "line_no bigint, log_type string, valid boolean, reason string, topic string")
 
@@ -108,12 +130,12 @@ def rating_log_extract_stream(spark: SparkSession, lines: DataFrame, out: str) -
                                    F.to_json(F.struct(*parsed.columns)).alias("value")),
                      f"{out}/topic", batch_id, fmt="json")
 
-    run_available(lines, handle, f"{out}/_checkpoint")
+    run_available(lines, handle, f"{out}/_checkpoint", once=line_delivery())
 
 
 def run_rating_log_extract(spark: SparkSession, folder: str) -> DataFrame:
     out = new_work_dir(spark, "rating_log_extract")
-    rating_log_extract_stream(spark, _lines_stream(spark, folder), out)
+    rating_log_extract_stream(spark, read_stream_table(spark, folder, "log_lines"), out)
     schema = "line_no bigint, user_id bigint, product_id bigint, score double, ts bigint"
     msgs = spark.read.schema("key string, value string").json(f"{out}/topic")
     return msgs.select(F.from_json("value", schema).alias("m")).select("m.*")
@@ -166,7 +188,9 @@ def ad_click_stream(clicks: DataFrame, out: str, threshold: int = 30) -> None:
         if totals.has(batch_id):
             return
         b = batch.withColumn("day", F.to_date(F.timestamp_millis("ts")))
-        new = b.groupBy("user_id", "ad_id", "day").agg(F.collect_list("ts").alias("ts"))
+        in_order = Window.partitionBy("user_id", "ad_id", "day").orderBy("ts")
+        earliest = b.withColumn("_n", F.row_number().over(in_order)).where(F.col("_n") <= threshold)
+        new = earliest.groupBy("user_id", "ad_id", "day").agg(F.collect_list("ts").alias("ts"))
         merged = (first.read(before=batch_id).unionByName(new).groupBy("user_id", "ad_id", "day")
                   .agg(F.slice(F.array_sort(F.flatten(F.collect_list("ts"))), 1, threshold).alias("ts")))
         merged = merged.checkpoint()
@@ -205,39 +229,48 @@ def run_dynamic_blacklist(spark: SparkSession, folder: str) -> DataFrame:
 ROLLUP = "minute timestamp, area string, province string, city string, ad_id bigint, clicks bigint, users bigint"
 
 
-def ad_rollup_stream(clicks: DataFrame, out: str, granularity_s: int = 60, lateness: str = "1 day") -> None:
-    """Per-minute clicks and distinct users by area, province, city and ad, stored by day.
+USER_CLICKS = "minute timestamp, area string, province string, city string, ad_id bigint, user_id bigint, clicks bigint"
+
+
+def _rollup_store(spark: SparkSession, out: str) -> PartStore:
+    return PartStore(spark, f"{out}/rollup", ROLLUP, time_part(F.unix_millis("minute")))
 
-    The aggregate keeps each open minute's user set as streaming state and
-    emits updated rows per batch (update mode); the sink replaces those rows
-    in the stored rollup.  Minutes older than the watermark are final.
+
+def ad_rollup_stream(clicks: DataFrame, out: str, granularity_s: int = 60) -> None:
+    """Per-minute clicks and distinct users by area, province, city and ad.
+
+    Clicks are stored per minute and user, which makes both the clicks and the
+    distinct users of a minute exact however late a click comes.  A batch
+    writes only the parts of the rollup that its minutes lie in.
     """
-    g = granularity_s * 1000
-    t = clicks.withColumn("event_time", F.timestamp_millis(F.col("ts") - F.pmod("ts", F.lit(g))))
-    agg = (t.withWatermark("event_time", lateness)
-           .groupBy(F.col("event_time").alias("minute"), "area", "province", "city", "ad_id")
-           .agg(F.count(F.lit(1)).alias("clicks"), F.size(F.collect_set("user_id")).cast("long").alias("users")))
-    spark = clicks.sparkSession
-    store = SnapshotStore(spark, f"{out}/rollup", ROLLUP + ", day date", partition_by=["day"])
+    spark, g = clicks.sparkSession, granularity_s * 1000
+    users = PartStore(spark, f"{out}/user_clicks", USER_CLICKS, time_part(F.unix_millis("minute")))
+    rollup = _rollup_store(spark, out)
     keys = ["minute", "area", "province", "city", "ad_id"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if store.has(batch_id):
-            return
-        upd = batch.withColumn("day", F.to_date("minute"))
-        old = store.read(before=batch_id)
-        kept = old.join(upd.select(*keys), [old[k].eqNullSafe(upd[k]) for k in keys], "left_anti")
-        store.write(kept.unionByName(upd), batch_id)
+        minute = F.timestamp_millis(F.col("ts") - F.pmod("ts", F.lit(g)))
+        new = batch.withColumn("minute", minute).groupBy(*keys, "user_id").agg(F.count(F.lit(1)).alias("clicks"))
+        parts = users.parts_of(new)
+        if not users.has(batch_id):
+            both = users.read(batch_id, parts).unionByName(new)
+            users.replace(both.groupBy(*keys, "user_id").agg(F.sum("clicks").alias("clicks")), batch_id)
+        if not rollup.has(batch_id):
+            rollup.replace(users.read(batch_id + 1, parts).groupBy(*keys).agg(
+                F.sum("clicks").alias("clicks"), F.count("user_id").alias("users")), batch_id)
 
-    w = (agg.writeStream.outputMode("update").foreachBatch(handle)
-         .option("checkpointLocation", f"{out}/_checkpoint").trigger(availableNow=True).start())
-    w.awaitTermination()
+    run_available(clicks, handle, f"{out}/_checkpoint")
+
+
+def ad_rollup(spark: SparkSession, out: str) -> DataFrame:
+    """The stored rollup."""
+    return _rollup_store(spark, out).read()
 
 
 def run_ad_click_rollup(spark: SparkSession, folder: str) -> DataFrame:
     out = new_work_dir(spark, "ad_click_rollup")
     ad_rollup_stream(read_stream_table(spark, folder, "ad_clicks"), out)
-    return SnapshotStore(spark, f"{out}/rollup", ROLLUP + ", day date", ["day"]).read().drop("day")
+    return ad_rollup(spark, out)
 
 
 # calls -----------------------------------------------------------------------------
@@ -255,14 +288,14 @@ def call_mirror_stream(spark: SparkSession, calls_stream: DataFrame, out: str) -
          .withColumn("bucket", calls.phone_bucket(F.col("phone")))
          .write.mode("overwrite").partitionBy("month", "bucket").parquet(f"{out}/calls/batch_id={batch_id}"))
 
-    run_available(calls_stream, handle, f"{out}/_checkpoint")
+    time = F.unix_millis(F.try_to_timestamp("call_time", F.lit("yyyyMMddHHmmss")))
+    run_available(calls_stream, handle, f"{out}/_checkpoint",
+                  once=Delivery(("caller", "callee", "call_time", "duration"), "call_time", time))
 
 
 def run_call_mirror(spark: SparkSession, folder: str) -> DataFrame:
     out = new_work_dir(spark, "call_mirror")
-    s = read_stream_table(spark, folder, "call_log")
-    # identical records share their text, so de-duplication keyed on it needs no event time
-    call_mirror_stream(spark, s.dropDuplicates(["caller", "callee", "call_time", "duration"]), out)
+    call_mirror_stream(spark, read_stream_table(spark, folder, "call_log"), out)
     stored = spark.read.parquet(f"{out}/calls")
     return stored.select("phone", "other", "call_time", "duration", "flag")
 
@@ -273,50 +306,55 @@ SALES = "sku_id bigint, units bigint, amount decimal(26,2), orders bigint, lines
 PAIRS = "sku_id bigint, order_id bigint"
 
 
+def _sales_store(spark: SparkSession, out: str) -> PartStore:
+    return PartStore(spark, f"{out}/totals", SALES, hash_part(16, "sku_id"))
+
+
 def running_sales_stream(details: DataFrame, out: str) -> None:
     """Running per-product totals; each batch emits the products it changed.
 
     Distinct orders per product are counted from a stored set of
-    (product, order) pairs: a batch adds only pairs not seen before.
+    (product, order) pairs: a batch adds only pairs not seen before.  The changed
+    products are written before the totals, so a batch that runs again writes
+    them again.
     """
     spark = details.sparkSession
-    totals = SnapshotStore(spark, f"{out}/totals", SALES)
-    pairs = SnapshotStore(spark, f"{out}/pairs", PAIRS)
+    totals = _sales_store(spark, out)
+    pairs = PartStore(spark, f"{out}/pairs", PAIRS, hash_part(16, "order_id"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if totals.has(batch_id):
             return
         d = orders.details(batch)
-        seen = pairs.read(before=batch_id)
-        bp = d.select("sku_id", "order_id").distinct()
-        new_pairs = bp.join(seen, ["sku_id", "order_id"], "left_anti").checkpoint()
-        pairs.write(seen.unionByName(new_pairs), batch_id)
-        delta = d.groupBy("sku_id").agg(
+        lines = d.groupBy("sku_id").agg(
             F.sum("sku_num").cast("long").alias("units"),
             F.sum("split_total_amount").cast("decimal(26,2)").alias("amount"),
             F.lit(0).cast("long").alias("orders"), F.count(F.lit(1)).alias("lines"))
-        new_orders = new_pairs.groupBy("sku_id").agg(F.count(F.lit(1)).alias("orders")).select(
-            "sku_id", F.lit(0).cast("long").alias("units"), F.lit(0).cast("decimal(26,2)").alias("amount"),
-            "orders", F.lit(0).cast("long").alias("lines"))
-        merged = (totals.read(before=batch_id).unionByName(delta).unionByName(new_orders)
+        new_orders = unseen(d.select("sku_id", "order_id"), ["sku_id", "order_id"], pairs, batch_id).groupBy("sku_id").agg(
+            F.lit(0).cast("long").alias("units"), F.lit(0).cast("decimal(26,2)").alias("amount"),
+            F.count(F.lit(1)).alias("orders"), F.lit(0).cast("long").alias("lines"))
+        merged = (totals.read(batch_id, totals.parts_of(d)).unionByName(lines).unionByName(new_orders)
                   .groupBy("sku_id").agg(F.sum("units").cast("long").alias("units"),
                                          F.sum("amount").cast("decimal(26,2)").alias("amount"),
                                          F.sum("orders").cast("long").alias("orders"),
-                                         F.sum("lines").cast("long").alias("lines"))).checkpoint()
-        totals.write(merged, batch_id)
-        changed = merged.join(d.select("sku_id").distinct(), "sku_id", "left_semi")
-        _write_batch(changed, f"{out}/updates", batch_id)
+                                         F.sum("lines").cast("long").alias("lines"))).persist()
+        _write_batch(merged.join(d.select("sku_id").distinct(), "sku_id", "left_semi"), f"{out}/updates", batch_id)
+        totals.replace(merged, batch_id)
+        merged.unpersist()
+
+    run_available(details, handle, f"{out}/_checkpoint",
+                  once=Delivery(("id",), "create_time", F.unix_millis(orders.ts("create_time"))))
 
-    run_available(details, handle, f"{out}/_checkpoint")
+
+def running_sales(spark: SparkSession, out: str) -> DataFrame:
+    """The stored totals."""
+    return _sales_store(spark, out).read()
 
 
 def run_running_sales_by_product(spark: SparkSession, folder: str) -> DataFrame:
     out = new_work_dir(spark, "running_sales")
-    s = read_stream_table(spark, folder, "order_detail")
-    s = (s.withColumn("_t", orders.ts("create_time")).withWatermark("_t", DEDUPE_DELAY)
-         .dropDuplicatesWithinWatermark(["id"]).drop("_t"))
-    running_sales_stream(s, out)
-    return SnapshotStore(spark, f"{out}/totals", SALES).read()
+    running_sales_stream(read_stream_table(spark, folder, "order_detail"), out)
+    return running_sales(spark, out)
 
 
 WIDE = ("detail_id bigint, order_id bigint, user_id bigint, province_id bigint, province_name string, "
@@ -325,37 +363,72 @@ WIDE = ("detail_id bigint, order_id bigint, user_id bigint, province_id bigint,
         "order_status string, order_create_time timestamp, detail_create_time timestamp")
 
 
-def order_wide_stream(spark: SparkSession, folder: str, out: str, within_s: int = 5,
-                      delay: str = "1 minute") -> None:
+ORDERS = "order_id bigint, user_id bigint, province_id bigint, order_status string, order_create_time timestamp"
+LINES = ("detail_id bigint, _oid bigint, sku_id bigint, sku_name string, order_price decimal(16,2), sku_num bigint, "
+         "split_total_amount decimal(16,2), detail_create_time timestamp")
+
+
+def lookup_stream(changes: DataFrame, out: str, tables: tuple[str, ...] = ("base_province", "user_info")) -> None:
+    """Keep the dimension tables that order lines look up, each in its own store, with all versions."""
+    stores = DimensionStores(changes.sparkSession, f"{out}/lookups")
+    run_available(changes, lambda batch, batch_id: stores.apply(cdc.row_changes(batch, tables), batch_id),
+                  f"{out}/_lookup_checkpoint", once=change_delivery())
+
+
+def order_wide_stream(spark: SparkSession, order_info: DataFrame, order_detail: DataFrame, products: DataFrame,
+                      out: str, within_s: int = 5, as_of: int | None = None) -> None:
     """Orders and order lines as two streams, joined within ``within_s`` seconds, then enriched.
 
-    Both sides drop redelivered copies and carry watermarks on their creation
-    times, so the interval join keeps only ``within_s`` plus the delay of
-    state.  Each batch of joined lines looks up the dimensions as they are at
-    processing time (catalog and change records read per batch) and is
+    Both sides are stored by creation time.  New lines meet all orders near
+    them in time, and new orders the lines that came before, so every pair is
+    found once, whichever side is late.  Provinces and users are looked up in the
+    stores that ``lookup_stream`` keeps below ``out``: as they are when the batch
+    runs, or as they were at ``as_of`` (epoch milliseconds).  The wide rows are
     written as JSON messages.
     """
-    o = (orders.order_side(read_stream_table(spark, folder, "order_info"))
-         .withWatermark("order_create_time", delay).dropDuplicatesWithinWatermark(["order_id"]))
-    d = (orders.detail_side(read_stream_table(spark, folder, "order_detail"))
-         .withWatermark("detail_create_time", delay).dropDuplicatesWithinWatermark(["detail_id"]))
-    joined = orders.join_lines_to_orders(o, d, within_s)
+    stores = DimensionStores(spark, f"{out}/lookups")
+    order_store = PartStore(spark, f"{out}/orders", ORDERS, time_part(F.unix_millis("order_create_time")))
+    line_store = PartStore(spark, f"{out}/lines", LINES, time_part(F.unix_millis("detail_create_time")))
+    both = orders.order_side(order_info).select(F.struct("*").alias("an_order")).unionByName(
+        orders.detail_side(order_detail).select(F.struct("*").alias("a_line")), allowMissingColumns=True)
+
+    def near(store: PartStore, column: str, rows: DataFrame, time: str, batch_id: int) -> DataFrame:
+        """Stored rows of the parts that hold the times around those of ``rows``."""
+        times = [F.col(time) + F.make_dt_interval(secs=F.lit(s)) for s in (-within_s, 0, within_s)]
+        return store.read(batch_id, store.parts_of(rows.select(F.explode(F.array(*times)).alias(column))))
+
+    def dimension(table: str) -> DataFrame:
+        return stores.rows(table, as_of).select(F.col("id").try_cast("long").alias("id"), F.col("data").alias("row"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        wide = orders.enrich_order_lines(batch, read_table(spark, folder, "products"),
-                                         read_table(spark, folder, "db_changes"))
+        o = unseen(batch.where("an_order is not null").select("an_order.*"), ["order_id"], order_store, batch_id).persist()
+        d = unseen(batch.where("a_line is not null").select("a_line.*"), ["detail_id"], line_store, batch_id).persist()
+        old_orders = near(order_store, "order_create_time", d, "detail_create_time", batch_id)
+        old_lines = near(line_store, "detail_create_time", o, "order_create_time", batch_id)
+        joined = orders.join_lines_to_orders(o.unionByName(old_orders), d, within_s).unionByName(
+            orders.join_lines_to_orders(o, old_lines, within_s))
+        wide = orders.enrich_order_lines(joined, products, dimension)
         _write_batch(wide.select(F.col("detail_id").cast("string").alias("key"),
                                  F.to_json(F.struct(*wide.columns)).alias("value")),
                      f"{out}/topic", batch_id, fmt="json")
+        o.unpersist()
+        d.unpersist()
 
-    run_available(joined, handle, f"{out}/_checkpoint")
+    run_available(both, handle, f"{out}/_checkpoint")
+
+
+def wide_messages(spark: SparkSession, out: str) -> DataFrame:
+    """The wide rows in the topic."""
+    messages = spark.read.schema("key string, value string").json(f"{out}/topic")
+    return messages.select(F.from_json("value", WIDE).alias("m")).select("m.*")
 
 
 def run_order_wide(spark: SparkSession, folder: str) -> DataFrame:
     out = new_work_dir(spark, "order_wide")
-    order_wide_stream(spark, folder, out)
-    msgs = spark.read.schema("key string, value string").json(f"{out}/topic")
-    return msgs.select(F.from_json("value", WIDE).alias("m")).select("m.*")
+    lookup_stream(read_stream_table(spark, folder, "db_changes"), out)
+    order_wide_stream(spark, read_stream_table(spark, folder, "order_info"), read_stream_table(spark, folder, "order_detail"),
+                      read_table(spark, folder, "products"), out)
+    return wide_messages(spark, out)
 
 
 # finished windows ------------------------------------------------------------------------
@@ -420,66 +493,68 @@ def finished_windows(spark: SparkSession, out: str, schema: str) -> DataFrame:
 # change data ------------------------------------------------------------------------
 
 ROUTED = "seq bigint, sink_type string, sink_table string, op_type string, data map<string,string>, ts bigint"
-DIM_STATE = "sink_table string, id string, op_type string, data map<string,string>, seq bigint"
+ROUTED_BY_TIME = "seq bigint, rule_from bigint, " + ROUTED.removeprefix("seq bigint, ")
 
 
-def _changes_stream(spark, folder):
-    s = read_stream_table(spark, folder, "db_changes")
-    return (s.withColumn("_t", F.timestamp_millis("ts")).withWatermark("_t", DEDUPE_DELAY)
-            .dropDuplicatesWithinWatermark(["seq"]).drop("_t"))
+def change_delivery() -> Delivery:
+    return Delivery(("seq",), "ts", F.col("ts"))
 
 
-def ensure_dimension_tables(spark: SparkSession, rules: DataFrame, location: str,
-                            namespace: str = "dim") -> list[str]:
-    """Create any missing dimension table from its rule's columns, key and extra options.
+def cdc_stream(spark: SparkSession, changes: DataFrame, rules_path: str, out: str,
+               versions_path: str | None = None, namespace: str = "dim") -> None:
+    """Route changes by configured rules: facts to topic folders, dimension rows to a store for each table.
 
-    One table per dimension sink (a handful per source database); the rule's
-    extra options become table properties.
+    The rules are read again for every batch, so changed rules need no restart.
+    With ``versions_path``, a table of later rule versions, each change meets the
+    rule in force at its own time.  Every dimension table is readable in SQL as
+    ``<namespace>.<sink_table>``, with its rule's columns, from the first batch
+    on in which a rule names it.
     """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION '{location}/{namespace}.db'")
-    made = []
-    dims = (rules.where(F.col("sink_type") == "hbase")
-            .select("sink_table", "sink_columns", "sink_pk", "sink_extend").distinct().collect())
-    for r in dims:
-        cols = ", ".join(f"`{c.strip()}` STRING" for c in r.sink_columns.split(",") if c.strip())
-        props = f"'primary_key' = '{r.sink_pk}'"
-        if r.sink_extend and r.sink_extend.strip():
-            props += f", 'extend' = '{r.sink_extend.strip()}'"
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {namespace}.{r.sink_table} ({cols}) USING parquet "
-                  f"TBLPROPERTIES ({props})")
-        made.append(f"{namespace}.{r.sink_table}")
-    return made
-
-
-def cdc_stream(spark: SparkSession, changes: DataFrame, rules_path: str, out: str) -> None:
-    """Route each batch by the rules as they are now; facts to topic folders, dimensions upserted.
-
-    The rules are re-read for every batch, so rule changes apply to later
-    changes.  Dimension rows are merged into a snapshot store by ``seq``, with
-    deletes kept as tombstones.
-    """
-    state = SnapshotStore(spark, f"{out}/dimensions", DIM_STATE)
+    stores = DimensionStores(spark, f"{out}/dimensions")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION '{out}/catalog/{namespace}.db'")
+    published: dict[str, list[str]] = {}
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if state.has(batch_id):
-            return
         rules = spark.read.parquet(rules_path)
-        ensure_dimension_tables(spark, rules, f"{out}/catalog")
-        routed = cdc.cdc_route(batch, rules).persist()
-        _write_batch(routed, f"{out}/routed", batch_id)
+        if versions_path:
+            rules = cdc.rules_in_force(rules, spark.read.parquet(versions_path))
+            routed = cdc.route_by_time(batch, rules).persist()
+            dimension_rows = routed.where("sink_type = 'hbase'").select("seq", "sink_table", "op_type", "data", "ts", "id").union(
+                cdc.deletes_by_time(batch, rules)).where("id is not null")
+            _write_batch(routed.drop("id"), f"{out}/routed", batch_id)
+        else:
+            rules = cdc.rule_columns(rules)
+            routed = cdc.cdc_route(batch, rules).persist()
+            dimension_rows = cdc.dimension_changes(batch, rules)
+            _write_batch(routed, f"{out}/routed", batch_id)
         facts = routed.where(F.col("sink_type") == "kafka").select(
             F.col("sink_table").alias("topic"), F.to_json("data").alias("value"))
         _write_batch(facts, f"{out}/topics", batch_id, ["topic"], fmt="text")
-        dims = cdc.dimension_changes(batch, rules)
-        state.write(cdc.apply_dimension_batch(state.read(before=batch_id), dims).checkpoint(), batch_id)
+        written = stores.apply(dimension_rows, batch_id)
+        for r in rules.where("sink_type = 'hbase'").groupBy("sink_table").agg(
+                F.array_sort(F.array_distinct(F.flatten(F.collect_list("_cols")))).alias("columns"),
+                F.max("sink_pk").alias("key"), F.max("sink_extend").alias("extend")).collect():
+            if r.sink_table in written or published.get(r.sink_table) != r.columns:
+                stores.publish(r.sink_table, r.columns, namespace, {"primary_key": r.key, "extend": (r.extend or "").strip()})
+                published[r.sink_table] = r.columns
         routed.unpersist()
 
-    run_available(changes, handle, f"{out}/_checkpoint")
+    run_available(changes, handle, f"{out}/_checkpoint", once=change_delivery())
 
 
-def _cdc_run(spark, folder):
+def dimension_rows(spark: SparkSession, out: str) -> DataFrame:
+    """(sink_table, id, data, seq): the present rows of all dimension tables, each read from its own store."""
+    stores = DimensionStores(spark, f"{out}/dimensions")
+    rows = spark.createDataFrame([], "sink_table string, id string, data map<string,string>, seq bigint")
+    for table in stores.tables():
+        rows = rows.unionByName(stores.rows(table).withColumn("sink_table", F.lit(table)))
+    return rows
+
+
+def _cdc_run(spark, folder, versions=None):
     out = new_work_dir(spark, "cdc")
-    cdc_stream(spark, _changes_stream(spark, folder), table_path(folder, "table_rules"), out)
+    cdc_stream(spark, read_stream_table(spark, folder, "db_changes"), table_path(folder, "table_rules"), out,
+               versions and table_path(folder, versions))
     return out
 
 
@@ -487,10 +562,13 @@ def run_cdc_route(spark: SparkSession, folder: str) -> DataFrame:
     return read_batches(spark, f"{_cdc_run(spark, folder)}/routed", ROUTED)
 
 
+def run_cdc_route_rule_reload(spark: SparkSession, folder: str) -> DataFrame:
+    """Changes routed by rules that have later versions, each by the rule in force at its time."""
+    return read_batches(spark, f"{_cdc_run(spark, folder, 'rule_versions')}/routed", ROUTED_BY_TIME)
+
+
 def run_cdc_dimension_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    out = _cdc_run(spark, folder)
-    s = SnapshotStore(spark, f"{out}/dimensions", DIM_STATE).read()
-    return s.where(F.col("op_type") != "delete").select("sink_table", "id", "data", "seq")
+    return dimension_rows(spark, _cdc_run(spark, folder))
 
 
 # app log split --------------------------------------------------------------------------
@@ -522,7 +600,8 @@ def app_log_split_stream(spark: SparkSession, log: DataFrame, out: str) -> None:
         _write_batch(raw, f"{out}/records", batch_id, ["route"])
         _write_batch(batch.where(warehouse.is_dirty()), f"{out}/dirty", batch_id)
 
-    run_available(log, handle, f"{out}/_checkpoint")
+    run_available(log, handle, f"{out}/_checkpoint",
+                  once=Delivery(("kafka_partition", "kafka_offset"), "ts", F.col("ts")))
 
 
 def split_records(spark: SparkSession, out: str) -> DataFrame:
@@ -539,9 +618,7 @@ def split_records(spark: SparkSession, out: str) -> DataFrame:
 
 def run_app_log_split(spark: SparkSession, folder: str) -> DataFrame:
     out = new_work_dir(spark, "app_log_split")
-    s = (read_stream_table(spark, folder, "app_log").withWatermark("kafka_ts", DEDUPE_DELAY)
-         .dropDuplicatesWithinWatermark(["kafka_partition", "kafka_offset"]))
-    app_log_split_stream(spark, s, out)
+    app_log_split_stream(spark, read_stream_table(spark, folder, "app_log"), out)
     return split_records(spark, out)
 
 

@@ -16,7 +16,7 @@ from shoplens.plans import warehouse
 from shoplens.plans.streams import run_available
 from shoplens.session import new_work_dir
 from shoplens.sources.tables import read_stream_table
-from shoplens.streaming.store import PartStore, hour_part, unseen
+from shoplens.streaming.store import PartStore, time_part, unseen
 
 PAGES = ("kafka_partition int, kafka_offset bigint, ts bigint, mid string, uid string, ar string, ch string, vc string, "
          "is_new string, page_id string, last_page_id string, during_time bigint")
@@ -27,7 +27,7 @@ DEVICE_PARTS = 16
 
 
 def _window_store(spark: SparkSession, out: str) -> PartStore:
-    return PartStore(spark, f"{out}/windows", WINDOWS, hour_part(F.unix_millis("window_start")))
+    return PartStore(spark, f"{out}/windows", WINDOWS, time_part(F.unix_millis("window_start")))
 
 
 def visitor_windows(spark: SparkSession, out: str) -> DataFrame:
@@ -38,13 +38,13 @@ def visitor_windows(spark: SparkSession, out: str) -> DataFrame:
 def visitor_stats_stream(log: DataFrame, out: str, size_s: int = 10, within_s: int = 10) -> None:
     """Keep the windows below ``out`` equal to ``visitor_stats`` of all messages so far.
 
-    Page rows are stored by hour.  Whether a page cancels a bounce is decided by
+    Page rows are stored in parts of some hours.  Whether a page cancels a bounce is decided by
     the rows of its device within ``within_s`` seconds, so a batch reads the
-    hours that its rows and those seconds fall in, and writes the windows of the
-    hours where something changed.
+    parts that its rows and those seconds fall in, and writes the windows of the
+    parts where something changed.
     """
     spark, within = log.sparkSession, within_s * 1000
-    pages = PartStore(spark, f"{out}/pages", PAGES, hour_part(F.col("ts")))
+    pages = PartStore(spark, f"{out}/pages", PAGES, time_part(F.col("ts")))
     device_day = F.concat(F.date_format(F.timestamp_millis("ts"), "yyyyMMdd"), F.lit("-"),
                           F.pmod(F.xxhash64("mid"), F.lit(DEVICE_PARTS)))
     firsts = PartStore(spark, f"{out}/first_visits", PAGES, device_day)

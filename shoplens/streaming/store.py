@@ -73,9 +73,9 @@ class SnapshotStore:
         w.parquet(f"{self.path}/v={version}")
 
 
-def hour_part(time: Column) -> Column:
-    """The UTC hour of an epoch time in milliseconds, as a part's name."""
-    return F.date_format(F.timestamp_millis(time), "yyyyMMddHH")
+def time_part(time: Column, hours: int = 6) -> Column:
+    """The first hour, in UTC, of the ``hours`` that an epoch time in milliseconds lies in, as a part's name."""
+    return F.date_format(F.timestamp_millis(time - F.pmod(time, F.lit(hours * 3_600_000))), "yyyyMMddHH")
 
 
 def hash_part(parts: int, *keys: str) -> Column:

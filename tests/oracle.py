@@ -13,7 +13,7 @@ TABLES = [
     "ad_clicks", "app_log", "call_log", "db_changes", "documents", "embeddings", "events",
     "lineitem", "log_lines", "order_detail", "order_info", "payment_info", "products",
     "ratings", "table_rules", "user_behavior", "part", "orders", "customer", "nation",
-    "region", "supplier",
+    "region", "supplier", "rule_versions", "posts", "follow_actions", "labels", "pages", "conversations",
 ]
 
 

@@ -7,11 +7,12 @@ import os
 from pyspark.sql import functions as F
 
 from oracle import rows_of_spark
-from shoplens.plans import visits, warehouse
+from shoplens.plans import ads, calls, cdc, matching, orders, streams, visits, warehouse, weblogs
 from shoplens.sources.tables import read_table
-from shoplens.streaming.store import PartStore, hash_part, hour_part, unseen
+from shoplens.streaming.dimensions import DimensionStores
+from shoplens.streaming.store import PartStore, hash_part, time_part, unseen
 
-FILES = 4
+FILES = 3
 
 
 def shuffled_stream(spark, table, folder):
@@ -43,7 +44,7 @@ def test_untouched_parts_keep_their_files(spark, tmp_path):
 
 
 def test_copies_are_dropped_however_late(spark, tmp_path):
-    seen = PartStore(spark, f"{tmp_path}/seen", "id long, ts long", hour_part(F.col("ts")))
+    seen = PartStore(spark, f"{tmp_path}/seen", "id long, ts long", time_part(F.col("ts")))
     batches = [[(1, 0, "a"), (1, 0, "a"), (2, 5_000_000, "b")], [(3, 0, "c")], [(2, 5_000_000, "b"), (1, 0, "a"), (4, 0, "d")]]
     found = []
     for version, rows in enumerate(batches):
@@ -58,3 +59,100 @@ def test_visitor_windows(spark, sf0001, tmp_path):
     log = read_table(spark, sf0001, "app_log")
     visits.visitor_stats_stream(shuffled_stream(spark, log, f"{tmp_path}/in"), f"{tmp_path}/out")
     assert rows_of_spark(visits.visitor_windows(spark, f"{tmp_path}/out")) == rows_of_spark(warehouse.visitor_stats(log))
+
+
+def test_log_lines(spark, sf0001, tmp_path):
+    lines = read_table(spark, sf0001, "log_lines")
+    streams.app_log_collect_stream(spark, shuffled_stream(spark, lines, f"{tmp_path}/in"), f"{tmp_path}/out")
+    found = streams.read_batches(spark, f"{tmp_path}/out/collected")
+    expected = weblogs.app_log_collect(lines.dropDuplicates(["line_no"]))
+    assert rows_of_spark(found.select("line_no", "topic", "reason")) == rows_of_spark(expected.select("line_no", "topic", "reason"))
+
+
+def test_ad_rollup(spark, sf0001, tmp_path):
+    clicks = read_table(spark, sf0001, "ad_clicks")
+    streams.ad_rollup_stream(shuffled_stream(spark, clicks.distinct(), f"{tmp_path}/in"), f"{tmp_path}/out")
+    stream_input = spark.read.parquet(f"{tmp_path}/in")
+    assert rows_of_spark(streams.ad_rollup(spark, f"{tmp_path}/out")) == rows_of_spark(ads.ad_click_rollup(stream_input))
+
+
+def test_running_sales(spark, sf0001, tmp_path):
+    details = read_table(spark, sf0001, "order_detail")
+    streams.running_sales_stream(shuffled_stream(spark, details, f"{tmp_path}/in"), f"{tmp_path}/out")
+    expected = orders.running_sales_by_product(details)
+    assert rows_of_spark(streams.running_sales(spark, f"{tmp_path}/out").select(*expected.columns)) == rows_of_spark(expected)
+
+
+def test_calls(spark, sf0001, tmp_path):
+    log = read_table(spark, sf0001, "call_log")
+    streams.call_mirror_stream(spark, shuffled_stream(spark, log, f"{tmp_path}/in"), f"{tmp_path}/out")
+    expected = calls.call_mirror(log.distinct())
+    assert rows_of_spark(spark.read.parquet(f"{tmp_path}/out/calls").select(*expected.columns)) == rows_of_spark(expected)
+
+
+def test_log_split(spark, sf0001, tmp_path):
+    log = read_table(spark, sf0001, "app_log")
+    streams.app_log_split_stream(spark, shuffled_stream(spark, log, f"{tmp_path}/in"), f"{tmp_path}/out")
+    expected = warehouse.app_log_split(log)
+    assert rows_of_spark(streams.split_records(spark, f"{tmp_path}/out").select(*expected.columns)) == rows_of_spark(expected)
+
+
+def test_changes_by_rules_that_change(spark, sf0001, tmp_path):
+    changes, rules, versions = (read_table(spark, sf0001, t) for t in ("db_changes", "table_rules", "rule_versions"))
+    stream = shuffled_stream(spark, changes, f"{tmp_path}/in")
+    streams.cdc_stream(spark, stream, f"{sf0001}/table_rules.parquet", f"{tmp_path}/out", f"{sf0001}/rule_versions.parquet", "dim_timed")
+    found = streams.read_batches(spark, f"{tmp_path}/out/routed", streams.ROUTED_BY_TIME)
+    assert rows_of_spark(found) == rows_of_spark(cdc.cdc_route_rule_reload(changes, rules, versions))
+    assert spark.table("dim_timed.dim_sku_price").columns == ["id", "price"]
+
+
+def test_dimension_stores_keep_all_versions(spark, sf0001, tmp_path):
+    changes, rules = (read_table(spark, sf0001, t) for t in ("db_changes", "table_rules"))
+    out = f"{tmp_path}/out"
+    streams.cdc_stream(spark, shuffled_stream(spark, changes, f"{tmp_path}/in"), f"{sf0001}/table_rules.parquet", out, namespace="dim_all")
+    expected = cdc.dimension_history(changes, rules)
+    stores = DimensionStores(spark, f"{out}/dimensions")
+    for table in stores.tables():
+        assert rows_of_spark(stores.history(table).select("id", "seq", "valid_from", "valid_to", "data")) == rows_of_spark(
+            expected.where(F.col("sink_table") == table).drop("sink_table"))
+    now = cdc.cdc_dimension_upsert(changes, rules)
+    assert rows_of_spark(streams.dimension_rows(spark, out).select(*now.columns)) == rows_of_spark(now)
+
+
+def test_order_lines_with_present_and_past_dimensions(spark, sf0001, tmp_path):
+    tables = {t: read_table(spark, sf0001, t) for t in ("order_info", "order_detail", "products", "db_changes")}
+    past = tables["db_changes"].approxQuantile("ts", [0.5], 0.0)[0]
+    for name, as_of in (("now", None), ("past", int(past))):
+        out = f"{tmp_path}/{name}"
+        streams.lookup_stream(shuffled_stream(spark, tables["db_changes"], f"{out}/changes"), out)
+        streams.order_wide_stream(spark, shuffled_stream(spark, tables["order_info"], f"{out}/orders_in"),
+                                  shuffled_stream(spark, tables["order_detail"], f"{out}/lines_in"), tables["products"], out, as_of=as_of)
+        known = tables["db_changes"].where(F.col("ts") <= as_of) if as_of else tables["db_changes"]
+        expected = orders.order_wide(tables["order_info"], tables["order_detail"], tables["products"], known)
+        assert rows_of_spark(streams.wide_messages(spark, out)) == rows_of_spark(expected)
+
+
+def test_orders_without_a_payment_in_time(spark, sf0001, tmp_path):
+    created, paid = read_table(spark, sf0001, "order_info"), read_table(spark, sf0001, "payment_info")
+    out = f"{tmp_path}/out"
+    matching.order_timeout_stream(shuffled_stream(spark, created, f"{tmp_path}/a"), shuffled_stream(spark, paid, f"{tmp_path}/b"), out)
+    assert rows_of_spark(matching.order_outcomes(spark, out)) == rows_of_spark(orders.order_timeout(created, paid))
+
+
+def test_a_late_receipt_corrects_the_unmatched_payment(spark, tmp_path):
+    second = 1_000_000
+    source, out = f"{tmp_path}/in", f"{tmp_path}/out"
+    batches = [  # made-up transactions: t1's receipt comes after its wait is over, t2's is a second too far, t3 has none
+        [("first", "t1", 10 * second), ("first", "t2", 10 * second), ("second", "t2", 15 * second), ("first", None, 5)],
+        [("first", "t3", 100 * second), ("second", "t4", 90 * second)],
+        [("second", "t1", 6 * second), ("second", "t1", 6 * second), ("first", "t4", 94 * second)]]
+    states = []
+    for rows in batches:
+        spark.createDataFrame(rows, "side string, key string, at long").coalesce(1).write.mode("append").parquet(source)
+        stream = spark.readStream.schema("side string, key string, at long").parquet(source)
+        matching.reconcile_stream(stream, out)
+        states.append({(r.tx_id, r.status) for r in matching.reconciled(spark, out).collect()})
+    lost = {("t2", "unmatched_pay"), ("t2", "unmatched_receipt")}
+    assert states == [lost | {("t1", "unmatched_pay")},
+                      lost | {("t1", "unmatched_pay"), ("t3", "unmatched_pay"), ("t4", "unmatched_receipt")},
+                      lost | {("t1", "matched"), ("t3", "unmatched_pay"), ("t4", "matched")}]

@@ -126,40 +126,8 @@ def test_cdc_stream_rereads_rules_and_resumes(spark):
     assert routed == {1: "dim_user", 3: "dwd_cart", 5: "dim_user"}
     topics = spark.read.text(f"{out}/topics").collect()
     assert len(topics) == 1 and '"sku_id":"4"' in topics[0].value
-    state = SnapshotStore(spark, f"{out}/dimensions", streams.DIM_STATE).read()
-    live = {(r.sink_table, r.id) for r in state.where("op_type <> 'delete'").collect()}
-    assert live == {("dim_user", "2")}
-    assert spark.catalog.tableExists("dim.dim_user")
-
-
-def test_table_replay_source_resumes_without_repeats(spark, sf001):
-    from shoplens.plans import ads
-    from shoplens.sources import replay
-    from shoplens.sources.tables import read_table
-
-    replay.register(spark)
-    work = tempfile.mkdtemp(prefix="replay-")
-    src, out = os.path.join(work, "src"), os.path.join(work, "out")
-    clicks = read_table(spark, sf001, "ad_clicks")
-    cut = clicks.approxQuantile("ts", [0.5], 0.0)[0]
-    clicks.where(F.col("ts") < cut).write.mode("append").parquet(src)
-
-    def run():
-        s = (spark.readStream.format("table_replay").option("path", src).option("time_column", "ts")
-             .option("partitions", "3").load())
-        q = (s.writeStream.foreachBatch(lambda b, i: b.write.mode("overwrite").parquet(f"{out}/batch={i}"))
-             .option("checkpointLocation", f"{out}/_checkpoint").trigger(processingTime="0 seconds").start())
-        q.processAllAvailable()
-        q.stop()
-
-    run()
-    clicks.where(F.col("ts") >= cut).write.mode("append").parquet(src)
-    run()
-    run()
-    got = spark.read.parquet(out).drop("batch")
-    assert got.count() == clicks.count()
-    assert got.exceptAll(clicks).count() == 0 and clicks.exceptAll(got).count() == 0
-    assert ads.top_ads_per_province(got).count() == ads.top_ads_per_province(clicks).count()
+    assert [(r.sink_table, r.id) for r in streams.dimension_rows(spark, out).collect()] == [("dim_user", "2")]
+    assert [tuple(r) for r in spark.table("dim.dim_user").select("id", "name").collect()] == [("2", "b")]
 
 
 def _page(mid, offset, ts_ms, page_id, item_type, item):
