@@ -64,13 +64,14 @@ def click_cap(clicks: DataFrame, cap: int = 100) -> DataFrame:
                       (F.col("clicks") > cap).alias("blacklisted"))
 
 
+def cap_warning(cap: int):
+    return F.format_string("user %d clicked ad %d more than %d times on %s", "user_id", "ad_id", F.lit(cap), F.col("day").cast("string"))
+
+
 def click_cap_warnings(clicks: DataFrame, cap: int = 100) -> DataFrame:
     """The side output: one warning row per user, ad and day over the cap."""
     return (click_cap(clicks, cap).where("blacklisted")
-            .select("user_id", "ad_id", "day",
-                    F.format_string("user %d clicked ad %d more than %d times on %s",
-                                    "user_id", "ad_id", F.lit(cap), F.col("day").cast("string"))
-                    .alias("warning")))
+            .select("user_id", "ad_id", "day", cap_warning(cap).alias("warning")))
 
 
 def ad_clicks_by_province(clicks: DataFrame, size_s: int = 3600, slide_s: int = 5,

@@ -181,6 +181,25 @@ def province_stats(wide: DataFrame, size_s: int = 10) -> DataFrame:
                     "province_id", "province_name", "order_count", "order_amount")
 
 
+def sales_rollup(order_detail: DataFrame, products: DataFrame) -> DataFrame:
+    """Lines, units, distinct orders and amount per day, category and brand, with the subtotals of every level.
+
+    Lines are first summed per order, so all levels together read each order
+    of a group once; an order with products of several brands still counts once
+    in the levels above.
+    """
+    catalog = products.dropDuplicates(["product_id"]).select(F.col("product_id").alias("sku_id"), "category3_id", "tm_name")
+    levels = ["day", "category3_id", "tm_name"]
+    per_order = details(order_detail).withColumn("day", F.to_date(ts("create_time"))).join(catalog, "sku_id", "left").groupBy(
+        *levels, "order_id").agg(F.count(F.lit(1)).alias("lines"), F.sum("sku_num").alias("units"), F.sum("split_total_amount").alias("amount"))
+    totals = per_order.rollup(*levels).agg(
+        F.grouping_id().alias("_g"), F.sum("lines").alias("lines"), F.sum("units").cast("long").alias("units"),
+        F.count_distinct("order_id").alias("orders"), F.sum("amount").cast("decimal(26,2)").alias("amount"))
+    # The grouping number has a bit for each column that a level leaves out.
+    return totals.select((3 - F.bit_count("_g")).cast("int").alias("level"), "day", F.col("category3_id").cast("long").alias("category3_id"),
+                         "tm_name", "lines", "units", "orders", "amount")
+
+
 # jobs ---------------------------------------------------------------------------
 
 def _t(spark, folder, name):
@@ -228,6 +247,22 @@ def run_province_stats(spark: SparkSession, folder: str) -> DataFrame:
     return province_stats(_wide(spark, folder))
 
 
+def run_sales_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    return sales_rollup(_t(spark, folder, "order_detail"), _t(spark, folder, "products"))
+
+
+SALES_ROLLUP_SQL = """
+WITH p AS (SELECT DISTINCT ON (product_id) * FROM products),
+d AS (SELECT DISTINCT ON (id) *, try_strptime(create_time, '%Y-%m-%d %H:%M:%S')::DATE AS day FROM order_detail),
+j AS (SELECT d.*, p.category3_id, p.tm_name FROM d LEFT JOIN p ON d.sku_id = p.product_id)
+SELECT 3 AS level, day, category3_id, tm_name, count(*) AS lines, sum(sku_num) AS units, count(DISTINCT order_id) AS orders,
+       sum(split_total_amount) AS amount FROM j GROUP BY day, category3_id, tm_name
+UNION ALL SELECT 2, day, category3_id, NULL, count(*), sum(sku_num), count(DISTINCT order_id), sum(split_total_amount)
+FROM j GROUP BY day, category3_id
+UNION ALL SELECT 1, day, NULL, NULL, count(*), sum(sku_num), count(DISTINCT order_id), sum(split_total_amount) FROM j GROUP BY day
+UNION ALL SELECT 0, NULL, NULL, NULL, count(*), sum(sku_num), count(DISTINCT order_id), sum(split_total_amount) FROM j
+"""
+
 ORDER_FEED_DEDUPE_SQL = """
 SELECT DISTINCT ON (id) id, user_id, province_id, order_status, total_amount,
        strptime(create_time, '%Y-%m-%d %H:%M:%S') AS create_time

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from shoplens.operators.ranking import top_n, top_n_per_group
 from shoplens.operators.similarity import cosine_pairs, top_k_dot, usable_vectors
 from shoplens.session import new_work_dir
+from shoplens.sources.feed import read_feed, write_feed
 from shoplens.sources.tables import read_table
 
 WS = r"^\s+|\s+$"
@@ -320,6 +321,18 @@ def run_recommendation_cards(spark: SparkSession, folder: str) -> DataFrame:
     return recommendation_cards(_ratings(spark, folder), read_table(spark, folder, "products"))
 
 
+def run_catalog_feed_export(spark: SparkSession, folder: str) -> DataFrame:
+    """The catalog as text files for partners, read back from them."""
+    path = f"{new_work_dir(spark, 'catalog_feed')}/feed"
+    columns = read_table(spark, folder, "products").dropDuplicates(["product_id"]).select(
+        "product_id", "name", "image_url", "categories", "tags")
+    write_feed(columns, path)
+    return read_feed(spark, path, columns.schema)
+
+
+CATALOG_FEED_EXPORT_SQL = "SELECT DISTINCT ON (product_id) product_id, name, image_url, categories, tags FROM products"
+
+
 def run_catalog_load(spark: SparkSession, folder: str) -> DataFrame:
     return load_catalog(spark, read_table(spark, folder, "products"), _ratings(spark, folder),
                         new_work_dir(spark, "catalog"))

@@ -15,6 +15,7 @@ folder and return what the sinks hold.
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -25,7 +26,7 @@ from shoplens.plans import ads, calls, cdc, orders, warehouse, weblogs
 from shoplens.session import new_work_dir
 from shoplens.sources.tables import read_stream_table, read_table, table_path
 from shoplens.streaming.dimensions import DimensionStores
-from shoplens.streaming.store import PartStore, SnapshotStore, hash_part, list_dirs, time_part, unseen
+from shoplens.streaming.store import PartStore, SnapshotStore, exists, hash_part, list_dirs, time_part, unseen
 
 
 @dataclass(frozen=True)
@@ -75,6 +76,31 @@ def run_available(stream: DataFrame, handler: Callable[[DataFrame, int], None],
         raise RuntimeError(str(q.exception()))
 
 
+def run_until_asked(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str, stop_path: str,
+                    every: str = "1 second") -> None:
+    """Process input as it comes until something exists at ``stop_path``, then stop between two batches.
+
+    The batch that is running ends first.  One that would begin while the query
+    stops fails without a trace, and a later run starts with it.
+    """
+    spark, busy, asked = stream.sparkSession, threading.Lock(), threading.Event()
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        with busy:
+            if asked.is_set():
+                raise RuntimeError("the query was asked to stop before this batch")
+            handler(batch, batch_id)
+
+    query = (stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
+             .trigger(processingTime=every).start())
+    while not query.awaitTermination(1):
+        if exists(spark, stop_path):
+            with busy:
+                asked.set()
+            query.stop()
+            return
+
+
 def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """Union of the per-batch outputs below ``path`` (``batch_id=<n>`` folders)."""
     r = spark.read
@@ -141,8 +167,11 @@ def run_rating_log_extract(spark: SparkSession, folder: str) -> DataFrame:
     return msgs.select(F.from_json("value", schema).alias("m")).select("m.*")
 
 
-def line_count_stream(lines: DataFrame, out: str) -> None:
-    """Lines per host and file; each batch adds its counts to the stored totals."""
+def line_count_stream(lines: DataFrame, out: str, stop_path: str | None = None) -> None:
+    """Lines per host and file; each batch adds its counts to the stored totals.
+
+    With ``stop_path`` the count goes on until something exists there.
+    """
     spark = lines.sparkSession
     store = SnapshotStore(spark, f"{out}/totals", "host string, path string, lines bigint")
 
@@ -154,7 +183,10 @@ def line_count_stream(lines: DataFrame, out: str) -> None:
             F.sum("lines").cast("long").alias("lines"))
         store.write(merged, batch_id)
 
-    run_available(lines, handle, f"{out}/_checkpoint")
+    if stop_path:
+        run_until_asked(lines, handle, f"{out}/_checkpoint", stop_path)
+    else:
+        run_available(lines, handle, f"{out}/_checkpoint")
 
 
 def line_counts(spark: SparkSession, out: str) -> DataFrame:
@@ -210,6 +242,51 @@ def ad_click_stream(clicks: DataFrame, out: str, threshold: int = 30) -> None:
     run_available(clicks, handle, f"{out}/_checkpoint")
 
 
+CAPPED = "user_id bigint, ad_id bigint, day date, clicks bigint"
+
+
+def _cap_store(spark: SparkSession, out: str) -> PartStore:
+    return PartStore(spark, f"{out}/clicks", CAPPED, F.concat_ws("-", F.date_format("day", "yyyyMMdd"), F.pmod(F.xxhash64("user_id"), F.lit(4))))
+
+
+def click_cap_stream(clicks: DataFrame, out: str, cap: int = 100) -> None:
+    """Send a user's first ``cap`` clicks on an ad each day on, drop the rest, and warn once when there are more.
+
+    Clicks are taken batch by batch and by time within a batch; a late click
+    counts for its own day.  Passed clicks and warnings have an output each.
+    """
+    counts, keys = _cap_store(clicks.sparkSession, out), ["user_id", "ad_id", "day"]
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if counts.has(batch_id):
+            return
+        batch = batch.withColumn("day", F.to_date(F.timestamp_millis("ts")))
+        new = batch.groupBy(*keys).agg(F.count(F.lit(1)).alias("new"))
+        before = counts.read(batch_id, counts.parts_of(new)).withColumnRenamed("clicks", "before")
+        both = before.join(new, keys, "full").fillna(0, ["before", "new"]).persist()
+        first = batch.withColumn("_n", F.row_number().over(Window.partitionBy(*keys).orderBy("ts"))).where(F.col("_n") <= cap)
+        passed = first.join(both.where(F.col("before") < cap), keys).where(F.col("_n") + F.col("before") <= cap)
+        _write_batch(passed.select(*clicks.columns), f"{out}/passed", batch_id)
+        over = both.where((F.col("before") <= cap) & (F.col("before") + F.col("new") > cap))
+        _write_batch(over.select(*keys, ads.cap_warning(cap).alias("warning")), f"{out}/warnings", batch_id)
+        counts.replace(both.select(*keys, (F.col("before") + F.col("new")).alias("clicks")), batch_id)
+        both.unpersist()
+
+    run_available(clicks, handle, f"{out}/_checkpoint")
+
+
+def capped_counts(spark: SparkSession, out: str, cap: int = 100) -> DataFrame:
+    """All clicks per user, ad and day, how many passed, and whether there were too many."""
+    return _cap_store(spark, out).read().select(
+        "user_id", "ad_id", "day", "clicks", F.least("clicks", F.lit(cap).cast("long")).alias("passed"), (F.col("clicks") > cap).alias("blacklisted"))
+
+
+def run_click_cap(spark: SparkSession, folder: str) -> DataFrame:
+    out = new_work_dir(spark, "click_cap")
+    click_cap_stream(read_stream_table(spark, folder, "ad_clicks"), out)
+    return capped_counts(spark, out)
+
+
 def _ad_stream_run(spark, folder):
     out = new_work_dir(spark, "ad_clicks")
     ad_click_stream(read_stream_table(spark, folder, "ad_clicks"), out)

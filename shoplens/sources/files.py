@@ -6,6 +6,7 @@
   back (the RDD API is the only Spark writer of SequenceFiles).
 - ``file_inventory``: a recursive listing with sizes; file contents are not read.
 - ``delimited_to_json``: fixed-position delimited lines as named JSON objects plus constant fields.
+- ``merge_small_files``: many small files of lines merged into few of a useful size, per host and path.
 - ``write_delimited``: rows written as delimited lines with an optional prefix and suffix.
 
 Files are listed by Spark's own file index (in parallel for large trees), so,
@@ -19,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.operators.sequence import running_scan
+
 
 def key_value_counts(lines: DataFrame, sep: str = " ", col: str = "value") -> DataFrame:
     """Lines per key, the key being the text before the first ``sep`` (the whole line without one)."""
@@ -61,3 +64,28 @@ def write_delimited(df: DataFrame, path: str, sep: str = ",", prefix: str = "",
     line = F.concat(F.lit(prefix), F.concat_ws(sep, *[F.col(c).cast("string") for c in df.columns]),
                     F.lit(suffix))
     df.select(line.alias("value")).write.mode("overwrite").text(path)
+
+
+MERGED = "host string, path string, file string, line string"
+
+
+def merge_small_files(spark: SparkSession, src: str, dst: str, most_bytes: int = 1 << 20) -> DataFrame:
+    """Merge Parquet files of collected lines (host, path, hour, line) into files of at most ``most_bytes`` at ``dst``.
+
+    A line has the bytes of its text and one for its end.  The lines of a host
+    and path are laid end to end, hour by hour, and a new file begins with every
+    half of ``most_bytes``, so that the last line still fits; a line longer than
+    half has a file of its own.  Returns the lines with the name of their file.
+    """
+    lines = spark.read.parquet(src).select(
+        "host", "path", F.col("hour").cast("long").alias("hour"), "line", F.col("_metadata.file_path").alias("from"),
+        F.col("_metadata.row_index").alias("row"), (F.octet_length("line") + 1).cast("long").alias("size"))
+    half = most_bytes // 2
+    short = running_scan(lines.where(F.col("size") <= half), ["host", "path"], ["hour", "from", "row"], "hour", 1, sums=["size"])
+    merged = short.withColumn("file", F.floor((F.col("run_size") - F.col("size")) / half).cast("string")).drop("run_size").unionByName(
+        lines.where(F.col("size") > half).withColumn("file", F.concat_ws("-", F.lit("line"), "hour", F.xxhash64("from"), "row")))
+    merged.select("host", "path", "file", "line").repartition("host", "path", "file").write.partitionBy("host", "path", "file").parquet(dst)
+    # Empty names are stored as nulls.
+    return spark.read.schema(MERGED).parquet(dst).select(
+        F.coalesce("host", F.lit("")).alias("host"), F.coalesce("path", F.lit("")).alias("path"),
+        F.col("_metadata.file_path").alias("file"), "line")

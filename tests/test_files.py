@@ -5,8 +5,9 @@ from __future__ import annotations
 import json
 import os
 import tempfile
+from collections import Counter
 
-from shoplens.sources import files
+from shoplens.sources import feed, files
 
 
 def test_key_values_whole_files_and_packing(spark):
@@ -40,3 +41,33 @@ def test_delimited_round_trips(spark):
                                                                 constants={"src": "log"}).collect()]
     assert sorted(out, key=lambda d: d["id"]) == [{"id": "1", "name": "a", "src": "log"},
                                                   {"id": "2", "name": "b", "note": "x", "src": "log"}]
+
+
+def test_feed_gives_back_every_value(spark, tmp_path):
+    schema = "id long, name string, tags array<string>"
+    odd = [None, "", "a^b|c", "\\", "\\n", "\\N", "\\E", "two\nlines\r\n", " outer ", "|", "^", "日本\u2028", '"quoted"', "\\f\\s"]
+    rows = [(k, name, tags) for k, (name, tags) in enumerate([
+        *((v, [v]) for v in odd), ("none", None), ("empty", []), ("blank", [""]), ("blanks", ["", "", None]), ("all", odd)])]
+    path = f"{tmp_path}/feed"
+    for part in (rows[:3], rows):  # the second feed replaces the first
+        table = spark.createDataFrame(part, schema)
+        feed.write_feed(table, path)
+        found = feed.read_feed(spark, path, table.schema)
+        assert sorted(map(tuple, found.collect())) == part and found.schema == table.schema
+
+
+def test_small_files_become_few(spark, tmp_path):
+    rows = [("h", f"/{p}", hour, f"{p}{hour}-{k % 7}" * (k % 9)) for p in "ab" for hour in range(5) for k in range(60)]
+    rows += [("h", "/a", 2, "x" * 700), ("h", "/a", 2, "y" * 5_000), ("h", "/b", 1, ""), ("", "/b", 1, "split\nline")]
+    table = spark.createDataFrame(rows, "host string, path string, hour long, line string")
+    table.repartition(12).write.parquet(f"{tmp_path}/small")
+    merged = files.merge_small_files(spark, f"{tmp_path}/small", f"{tmp_path}/merged", 1_000).collect()
+    assert Counter((r.host, r.path, r.line) for r in merged) == Counter((h, p, line) for h, p, _, line in rows)
+    held, total = Counter(), Counter()
+    lines = Counter(r.file for r in merged)
+    for r in merged:
+        held[r.host, r.path, r.file] += len(r.line) + 1
+        total[r.host, r.path] += len(r.line) + 1
+    assert all(size <= 1_000 or lines[key[2]] == 1 for key, size in held.items())
+    for key, size in total.items():
+        assert sum(k[:2] == key for k in held) <= 1 + 2 * size / 1_000

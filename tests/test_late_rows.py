@@ -6,8 +6,8 @@ import os
 
 from pyspark.sql import functions as F
 
-from oracle import rows_of_spark
-from shoplens.plans import ads, calls, cdc, matching, orders, streams, visits, warehouse, weblogs
+from oracle import duck, rows_of_spark, rows_of_sql
+from shoplens.plans import ads, calls, cdc, conversion, matching, orders, streams, visits, warehouse, weblogs
 from shoplens.sources.tables import read_table
 from shoplens.streaming.dimensions import DimensionStores
 from shoplens.streaming.store import PartStore, hash_part, time_part, unseen
@@ -156,3 +156,26 @@ def test_a_late_receipt_corrects_the_unmatched_payment(spark, tmp_path):
     assert states == [lost | {("t1", "unmatched_pay")},
                       lost | {("t1", "unmatched_pay"), ("t3", "unmatched_pay"), ("t4", "unmatched_receipt")},
                       lost | {("t1", "matched"), ("t3", "unmatched_pay"), ("t4", "matched")}]
+
+
+def test_ad_conversion(spark, sf0001, tmp_path):
+    out = f"{tmp_path}/out"
+    conversion.ad_conversion_stream(shuffled_stream(spark, read_table(spark, sf0001, "ad_clicks"), f"{tmp_path}/a"),
+                                    shuffled_stream(spark, read_table(spark, sf0001, "user_behavior"), f"{tmp_path}/b"), out)
+    found = conversion.ad_conversion(spark, out)
+    assert rows_of_spark(found) == rows_of_sql(duck(sf0001), conversion.AD_CONVERSION_SQL, found.columns)
+
+
+def test_clicks_over_the_cap(spark, tmp_path):
+    # made-up clicks: user 1 clicks ad 5 twelve times on one day, in three batches, and once on the next
+    rows = [(day * 86_400_000 + t, "north", "p", None, user, 5) for day, t, user in
+            [*((0, t, 1) for t in range(12)), (1, 0, 1), *((0, t, 2) for t in range(4))]]
+    schema, source, out = "ts long, area string, province string, city string, user_id long, ad_id long", f"{tmp_path}/in", f"{tmp_path}/out"
+    for k in (2, 0, 1):
+        spark.createDataFrame(rows[k::3], schema).coalesce(1).write.mode("append").parquet(source)
+    streams.click_cap_stream(spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(source), out, 10)
+    counts = {(r.user_id, str(r.day)): (r.clicks, r.passed, r.blacklisted) for r in streams.capped_counts(spark, out, 10).collect()}
+    assert counts == {(1, "1970-01-01"): (12, 10, True), (1, "1970-01-02"): (1, 1, False), (2, "1970-01-01"): (4, 4, False)}
+    passed = streams.read_batches(spark, f"{out}/passed").groupBy("user_id").count().collect()
+    assert {r.user_id: r["count"] for r in passed} == {1: 11, 2: 4}
+    assert [r.user_id for r in streams.read_batches(spark, f"{out}/warnings").collect()] == [1]

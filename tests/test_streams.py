@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 import tempfile
+import threading
+import time
 
 from pyspark.sql import functions as F
 
@@ -42,6 +44,32 @@ def test_line_count_resumes_without_loss_or_repeats(spark):
     assert final == want
 
 
+def test_line_count_stops_when_asked(spark, tmp_path):
+    source, out, stop = f"{tmp_path}/in", f"{tmp_path}/out", f"{tmp_path}/stop"
+    for k in range(6):
+        _write_lines(spark, source, 10 * k, 10)
+    schema = "host string, path string, line_no long, line string"
+
+    def total():
+        return sum(r.lines for r in streams.line_counts(spark, out).collect())
+
+    def ask_after_the_first_batch():
+        while not os.path.exists(f"{out}/totals/v=0/_SUCCESS"):
+            time.sleep(0.2)
+        open(stop, "w").close()
+
+    def stream():
+        return spark.readStream.schema(schema).option("maxFilesPerTrigger", 8).parquet(source)
+
+    asking = threading.Thread(target=ask_after_the_first_batch, daemon=True)
+    asking.start()
+    streams.line_count_stream(stream(), out, stop)
+    asking.join()
+    assert 0 < total() < 60
+    streams.line_count_stream(stream(), out)
+    assert total() == 60
+
+
 def test_snapshot_store_versions_and_skip(spark):
     path = tempfile.mkdtemp(prefix="store-")
     store = SnapshotStore(spark, path, "k string, n long")
