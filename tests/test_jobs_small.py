@@ -269,7 +269,7 @@ def test_sql_functions_and_partitions(spark):
     assert sorted(r.v for r in doubled.collect()) == [2, 4, 10]
 
 
-def test_common_friends_methods_agree(spark):
+def test_common_friends_with_a_popular_one(spark):
     import random
 
     from shoplens.plans import social
@@ -278,10 +278,9 @@ def test_common_friends_methods_agree(spark):
     # made-up friend lists with repeats, a self-edge and a person listing nobody shared
     rows = [(p, rnd.randint(0, 30)) for p in range(60) for _ in range(rnd.randint(0, 8))]
     rows += [(1, 1), (2, 5), (2, 5), (500, 999)]
+    rows += [(p, 77) for p in range(55)]
     edges = spark.createDataFrame(rows, "person long, friend long")
-    ways = {m: sorted((r.person_a, r.person_b, tuple(r.common), r.n)
-                      for r in social.common_friends(edges, method=m).collect()) for m in ("join", "matrix", "auto")}
-    assert ways["join"] == ways["matrix"] == ways["auto"]
+    found = {block: {(r.person_a, r.person_b): tuple(r.common) for r in social.common_friends(edges, block).collect()} for block in (7, 1000)}
     want = {}
     friends = {}
     for p, f in set(rows):
@@ -291,7 +290,7 @@ def test_common_friends_methods_agree(spark):
         for b in friends:
             if a < b and friends[a] & friends[b]:
                 want[(a, b)] = tuple(sorted(friends[a] & friends[b]))
-    assert {(a, b): c for a, b, c, _ in ways["join"]} == want
+    assert found[7] == found[1000] == want
 
 
 def test_prefix_bucket_files_are_sorted(spark, tmp_path):
