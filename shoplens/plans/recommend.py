@@ -16,6 +16,7 @@ from shoplens.operators.similarity import cosine_pairs, top_k_dot, usable_vector
 from shoplens.session import new_work_dir
 from shoplens.sources.feed import read_feed, write_feed
 from shoplens.sources.tables import read_table
+from shoplens.streaming.store import PartStore, hash_part, replace_table
 
 WS = r"^\s+|\s+$"
 
@@ -81,11 +82,32 @@ def prediction_error(observed: DataFrame, predicted: DataFrame,
     return j.agg(F.count(F.lit(1)).alias("n"), F.sqrt(F.avg(err * err)).alias("rmse"))
 
 
-def rating_history(ratings: DataFrame, keep: int = 40) -> DataFrame:
-    """Latest score per user and product, for each user's ``keep`` most recent products."""
-    latest = ratings.groupBy("user_id", "product_id").agg(
+SCORES = "user_id bigint, product_id bigint, score double, ts bigint, ratings bigint"
+
+
+def score_store(spark: SparkSession, path: str, parts: int = 16) -> PartStore:
+    """Where the latest score of every user and product is kept, divided by a hash of the user."""
+    return PartStore(spark, path, SCORES, hash_part(parts, "user_id"))
+
+
+def _latest(ratings: DataFrame) -> DataFrame:
+    return ratings.groupBy("user_id", "product_id").agg(
         F.max_by("score", F.struct("ts", "score")).alias("score"),
-        F.max("ts").alias("ts"), F.count(F.lit(1)).alias("ratings"))
+        F.max("ts").alias("ts"), F.sum("ratings").alias("ratings"))
+
+
+def upsert_latest_scores(ratings: DataFrame, store: PartStore, version: int) -> None:
+    """Add a batch of ratings to the store; an older rating than the stored one only counts in ``ratings``.
+
+    A batch that runs again under its ``version`` changes nothing.
+    """
+    new = _latest(ratings.withColumn("ratings", F.lit(1).cast("long")))
+    before = store.read(version, store.parts_of(ratings))
+    store.replace(_latest(before.unionByName(new)), version)
+
+
+def rating_history(latest: DataFrame, keep: int = 40) -> DataFrame:
+    """Each user's ``keep`` most recently rated products, from the latest score per user and product."""
     ranked = top_n_per_group(latest, ["user_id"], [F.desc("ts"), F.asc("product_id")], keep)
     return ranked.select("user_id", F.col("rank").cast("int"), "product_id", "score",
                          F.timestamp_seconds("ts").alias("ts"), "ratings")
@@ -236,14 +258,17 @@ def item_similarity(embeddings: DataFrame, min_score: float = 0.4) -> DataFrame:
                         F.least(F.col("score"), F.lit(1.0)).alias("score"))
 
 
-def save_similar_lists(pairs: DataFrame, key: str, other: str, path: str) -> None:
-    """Store each item's similar-item list, best first, as one document per item."""
-    lists = pairs.groupBy(key).agg(F.sort_array(
+def store_lists(scored: DataFrame, key: str, other: str, path: str) -> DataFrame:
+    """Store one document per ``key`` with its list of scored items, best first, in place of the previous ones.
+
+    Returns the stored lists as rows (key, other, score).
+    """
+    lists = scored.groupBy(key).agg(F.sort_array(
         F.collect_list(F.struct((-F.col("score")).alias("neg"), F.col(other).alias("id"))))
         .alias("_l"))
-    lists.select(key, F.transform("_l", lambda s: F.struct(s["id"].alias(other),
-                                                           (-s["neg"]).alias("score"))).alias("similar")) \
-        .write.mode("overwrite").parquet(path)
+    documents = lists.select(key, F.transform("_l", lambda s: F.struct(
+        s["id"].alias(other), (-s["neg"]).alias("score"))).alias("items"))
+    return replace_table(documents, path).select(key, F.inline("items"))
 
 
 # online re-scoring ------------------------------------------------------------
@@ -294,15 +319,20 @@ def _ratings(spark, folder):
 
 
 def run_most_rated(spark: SparkSession, folder: str) -> DataFrame:
-    return most_rated(_ratings(spark, folder))
+    """Products by number of ratings, from the stored result."""
+    stored = replace_table(most_rated(_ratings(spark, folder)), new_work_dir(spark, "most_rated"))
+    return stored.orderBy(F.desc("count"), "product_id")
 
 
 def run_most_rated_by_month(spark: SparkSession, folder: str) -> DataFrame:
-    return most_rated_by_month(_ratings(spark, folder))
+    """Products by number of ratings in each month, from the stored result."""
+    stored = replace_table(most_rated_by_month(_ratings(spark, folder)), new_work_dir(spark, "most_rated_by_month"))
+    return stored.orderBy(F.desc("yearmonth"), F.desc("count"), "product_id")
 
 
 def run_average_rating(spark: SparkSession, folder: str) -> DataFrame:
-    return average_rating(_ratings(spark, folder))
+    """Mean score per product, from the stored result."""
+    return replace_table(average_rating(_ratings(spark, folder)), new_work_dir(spark, "average_rating"))
 
 
 def run_monthly_running_total(spark: SparkSession, folder: str) -> DataFrame:
@@ -314,7 +344,10 @@ def run_prediction_rmse(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_rating_history(spark: SparkSession, folder: str) -> DataFrame:
-    return rating_history(_ratings(spark, folder))
+    """Keep the latest scores in a store and list each user's most recent ones."""
+    store = score_store(spark, new_work_dir(spark, "latest_scores"))
+    upsert_latest_scores(_ratings(spark, folder), store, 0)
+    return rating_history(store.read())
 
 
 def run_recommendation_cards(spark: SparkSession, folder: str) -> DataFrame:
@@ -346,11 +379,16 @@ def run_online_recommend(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_als_recommend(spark: SparkSession, folder: str) -> DataFrame:
-    return als_recommend(_ratings(spark, folder))
+    """Each user's recommended products, from the stored lists."""
+    stored = store_lists(als_recommend(_ratings(spark, folder)), "user_id", "product_id", new_work_dir(spark, "user_lists"))
+    order = Window.partitionBy("user_id").orderBy(F.desc("score"), "product_id")
+    return stored.select("user_id", F.row_number().over(order).alias("rank"), "product_id", "score")
 
 
 def run_als_item_similarity(spark: SparkSession, folder: str) -> DataFrame:
-    return als_item_similarity(_ratings(spark, folder))
+    """Similar products by their factors, from the stored lists."""
+    return store_lists(als_item_similarity(_ratings(spark, folder)), "product_id", "other_id",
+                       new_work_dir(spark, "similar_by_factors"))
 
 
 def run_als_tune(spark: SparkSession, folder: str) -> DataFrame:
@@ -358,7 +396,9 @@ def run_als_tune(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_content_similarity(spark: SparkSession, folder: str) -> DataFrame:
-    return content_similarity(read_table(spark, folder, "products"))
+    """Similar products by their tags, from the stored lists."""
+    return store_lists(content_similarity(read_table(spark, folder, "products")), "product_id", "other_id",
+                       new_work_dir(spark, "similar_by_tags"))
 
 
 def run_item_similarity(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,11 +8,12 @@ exactly epoch-aligned.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.operators.sequence import running_scan, with_neighbor
 from shoplens.operators.windows import sliding_panes, tumbling_start
+from shoplens.streaming.store import PartStore, replace_table, time_part
 
 US = 1_000_000
 SEQ_BUCKET_US = 60 * US
@@ -109,7 +110,31 @@ def late_data_routing(readings: DataFrame, size_s: int = 15, delay_s: int = 2,
     end = tumbling_start(F.col("_t"), size) + size
     status = (F.when(wm.isNull() | (wm < end), "on_time")
               .when(wm < end + lateness_s * US, "late").otherwise("too_late"))
-    return seen.select("event_id", "sensor_id", "ts", _ts(end).alias("window_end"), status.alias("status"))
+    return seen.select("event_id", "sensor_id", "ts", "value", _ts(end).alias("window_end"), status.alias("status"))
+
+
+def store_late_routing(routed: DataFrame, out: str, size_s: int = 15) -> DataFrame:
+    """Send readings to their outputs and keep the windows that late ones still change; returns the routed readings.
+
+    Below ``out``, ``readings`` has a folder per status, of which ``too_late`` is
+    the side output.  ``windows`` first gets the statistics of readings in
+    time; then the parts with late readings are written anew.
+    """
+    sent = replace_table(routed, f"{out}/readings", ["status"])
+    used = sent.where("status <> 'too_late'")
+    windows = late_windows(routed.sparkSession, out)
+    windows.replace(sensor_window_stats(used.where("status = 'on_time'"), size_s), 0)
+    late = used.where("status = 'late'").select(_ts(tumbling_start(F.unix_micros("ts"), size_s * US)).alias("window_start"))
+    touched = windows.parts_of(late)
+    all_windows = sensor_window_stats(used, size_s)
+    windows.replace(all_windows.where(windows.part.isin(touched)), 1)
+    return sent
+
+
+def late_windows(spark: SparkSession, out: str) -> PartStore:
+    schema = ("sensor_id bigint, window_start timestamp, window_end timestamp, cnt bigint, total double, mean double, "
+              "min_value double, max_value double")
+    return PartStore(spark, f"{out}/windows", schema, time_part(F.unix_millis("window_start")))
 
 
 def value_jump_alert(readings: DataFrame, threshold: float = 10.0, inclusive: bool = True) -> DataFrame:
@@ -193,3 +218,8 @@ def moving_average(readings: DataFrame, preceding: int = 2) -> DataFrame:
 def temperature_routing(readings: DataFrame, threshold: float = 30.0) -> DataFrame:
     route = F.when(F.col("value") > threshold, "high").otherwise("low")
     return readings.select("event_id", "sensor_id", "ts", "value", route.alias("route"))
+
+
+def store_routes(routed: DataFrame, out: str) -> DataFrame:
+    """Write the readings of each route to an output of its own, ``route=high`` being the side output; returns all."""
+    return replace_table(routed, out, ["route"])

@@ -508,63 +508,135 @@ def run_order_wide(spark: SparkSession, folder: str) -> DataFrame:
     return wide_messages(spark, out)
 
 
-# finished windows ------------------------------------------------------------------------
+# windows of keywords and provinces ------------------------------------------------------------------------
 
 KEYWORD_STATS = "window_start timestamp, window_end timestamp, keyword string, source string, ct bigint"
 PROVINCE_STATS = ("window_start timestamp, window_end timestamp, province_id bigint, province_name string, "
                   "order_count bigint, order_amount decimal(26,2)")
 
 
-def keyword_window_stream(log: DataFrame, out: str, size_s: int = 10, delay: str = "1 second") -> None:
-    """Search keywords per tumbling window, each window written once the watermark passes it.
+def window_stream(rows: DataFrame, keys: list[str], time: str, stats: Callable[[DataFrame], DataFrame], schema: str,
+                  out: str) -> None:
+    """Keep the windows below ``out`` equal to ``stats`` of all rows so far.
 
-    Event time is the message time; copies share it and are dropped within
-    the watermark.  The watermark follows the search messages themselves;
-    messages later than ``delay`` behind the newest seen are dropped, as in
-    any watermarked aggregate.
+    Rows are stored by ``time``, a timestamp or epoch milliseconds, in parts that
+    hold whole windows.  A batch computes the windows of the parts that its new
+    rows lie in, so a late row corrects its window and a copy changes nothing.
     """
-    p = (log.where((F.col("page.page_id") == "good_list") & (F.col("page.item_type") == "keyword")
-                   & F.col("page.item").isNotNull())
-         .select("kafka_partition", "kafka_offset", F.timestamp_millis("ts").alias("event_time"),
-                 F.col("page.item").alias("item"))
-         .withWatermark("event_time", delay).dropDuplicatesWithinWatermark(["kafka_partition", "kafka_offset"]))
-    words = p.select("event_time", F.explode(F.regexp_extract_all(F.lower("item"), F.lit(warehouse.KEYWORD), 0))
-                     .alias("keyword"))
-    counts = words.groupBy(F.window("event_time", f"{size_s} seconds").alias("w"), "keyword").agg(
-        F.count(F.lit(1)).alias("ct"))
-    rows = counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "keyword",
-                         F.lit("SEARCH").alias("source"), "ct")
-    q = (rows.writeStream.outputMode("append")
-         .foreachBatch(lambda b, i: _write_batch(b, f"{out}/windows", i))
-         .option("checkpointLocation", f"{out}/_checkpoint").trigger(availableNow=True).start())
-    q.awaitTermination()
+    millis = F.unix_millis(time) if rows.schema[time].dataType.typeName() == "timestamp" else F.col(time)
+    stored = PartStore(rows.sparkSession, f"{out}/rows", rows.schema, time_part(millis))
+    windows = _windows(rows.sparkSession, out, schema)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if not windows.has(batch_id):
+            touched = stored.parts_of(batch)
+            unseen(batch, keys, stored, batch_id)
+            windows.replace(stats(stored.read(batch_id + 1, touched)), batch_id)
+
+    run_available(rows, handle, f"{out}/_checkpoint")
+
+
+def _windows(spark: SparkSession, out: str, schema: str) -> PartStore:
+    return PartStore(spark, f"{out}/windows", schema, time_part(F.unix_millis("window_start")))
+
+
+def stored_windows(spark: SparkSession, out: str, schema: str) -> DataFrame:
+    return _windows(spark, out, schema).read()
+
 
+def keyword_window_stream(log: DataFrame, out: str, size_s: int = 10) -> None:
+    """Search keywords per tumbling window of message time."""
+    window_stream(warehouse.searches(log), warehouse.MSG_KEY, "ts", lambda rows: warehouse.keyword_windows(rows, size_s),
+                  KEYWORD_STATS, out)
 
-def province_window_stream(wide: DataFrame, out: str, size_s: int = 10, delay: str = "1 second") -> None:
-    """Distinct orders and amount per province and tumbling window of order time, written when finished.
 
-    Distinct orders are counted by de-duplicating (window, province, order)
-    within the watermark before the windowed sum: two stateful steps in append
-    mode, both bounded by the watermark.
+def province_window_stream(wide: DataFrame, out: str, size_s: int = 10) -> None:
+    """Distinct orders and amount per province and tumbling window of order time."""
+    columns = ["detail_id", "order_id", "province_id", "province_name", "split_total_amount", "order_create_time"]
+    window_stream(wide.select(*columns), ["detail_id"], "order_create_time", lambda rows: orders.province_stats(rows, size_s),
+                  PROVINCE_STATS, out)
+
+
+def run_search_keyword_stats(spark: SparkSession, folder: str) -> DataFrame:
+    out = new_work_dir(spark, "search_keywords")
+    keyword_window_stream(read_stream_table(spark, folder, "app_log"), out)
+    return stored_windows(spark, out, KEYWORD_STATS)
+
+
+def _wide_topic(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """The topic of wide order rows, filled from the tables, as a stream."""
+    lookup_stream(read_stream_table(spark, folder, "db_changes"), out)
+    order_wide_stream(spark, read_stream_table(spark, folder, "order_info"), read_stream_table(spark, folder, "order_detail"),
+                      read_table(spark, folder, "products"), out)
+    messages = spark.readStream.schema("key string, value string").json(f"{out}/topic")
+    return messages.select(F.from_json("value", WIDE).alias("m")).select("m.*")
+
+
+def run_province_stats(spark: SparkSession, folder: str) -> DataFrame:
+    out = new_work_dir(spark, "province_stats")
+    province_window_stream(_wide_topic(spark, folder, f"{out}/wide"), out)
+    return stored_windows(spark, out, PROVINCE_STATS)
+
+
+# payments with their order lines -----------------------------------------------------------
+
+PAYMENT_WIDE = ("payment_id bigint, detail_id bigint, order_id bigint, user_id bigint, payment_type string, "
+                "payment_amount decimal(16,2), callback_time timestamp, sku_id bigint, sku_name string, "
+                "split_total_amount decimal(16,2), province_name string, tm_name string, category3_id bigint, "
+                "order_create_time timestamp")
+
+
+def payment_wide_stream(payment_info: DataFrame, wide: DataFrame, out: str, lookback_s: int = 1800) -> None:
+    """Payments and wide order lines as two streams, joined when the order came up to ``lookback_s`` before the payment.
+
+    Both sides are stored by time, and every batch joins its new rows with those
+    stored near them, so a pair is found once whichever side is late.  The joined
+    rows are written as JSON messages.
     """
-    w = wide.withWatermark("order_create_time", delay).withColumn(
-        "w", F.window("order_create_time", f"{size_s} seconds"))
-    per_order = (w.groupBy("w", "province_id", "order_id")
-                 .agg(F.max("province_name").alias("province_name"),
-                      F.sum("split_total_amount").alias("amount")))
-    agg = (per_order.groupBy(F.window(F.window_time("w"), f"{size_s} seconds").alias("w2"), "province_id")
-           .agg(F.max("province_name").alias("province_name"), F.count(F.lit(1)).alias("order_count"),
-                F.sum("amount").cast("decimal(26,2)").alias("order_amount")))
-    rows = agg.select(F.col("w2.start").alias("window_start"), F.col("w2.end").alias("window_end"),
-                      "province_id", "province_name", "order_count", "order_amount")
-    q = (rows.writeStream.outputMode("append")
-         .foreachBatch(lambda b, i: _write_batch(b, f"{out}/windows", i))
-         .option("checkpointLocation", f"{out}/_checkpoint").trigger(availableNow=True).start())
-    q.awaitTermination()
+    spark = payment_info.sparkSession
+    paid = payment_info.where(orders.ts("callback_time").isNotNull()).select(
+        "id", "order_id", "user_id", "payment_type", "total_amount", "callback_time")
+    columns = ["detail_id", "order_id", "sku_id", "sku_name", "split_total_amount", "province_name", "tm_name", "category3_id",
+               "order_create_time"]
+    lines = wide.select("user_id", *columns)
+    payment_time, line_time = F.unix_millis(orders.ts("callback_time")), F.unix_millis("order_create_time")
+    payment_store = PartStore(spark, f"{out}/payments", paid.schema, time_part(payment_time))
+    line_store = PartStore(spark, f"{out}/lines", lines.schema, time_part(line_time))
+    both = paid.select(F.struct("*").alias("a_payment")).unionByName(
+        lines.select(F.struct("*").alias("a_line")), allowMissingColumns=True)
+
+    def near(store: PartStore, rows: DataFrame, time: Column, first_s: int, last_s: int, batch_id: int) -> DataFrame:
+        """Stored rows of the parts that hold the times from ``first_s`` to ``last_s`` seconds after those of ``rows``."""
+        low, high = time + first_s * 1000, time + last_s * 1000
+        hours = F.explode(F.array_append(F.sequence(low, high, F.lit(3_600_000)), high))
+        parts = [r[0] for r in rows.select(hours.alias("t")).select(time_part(F.col("t"))).distinct().collect()]
+        return store.read(batch_id, parts)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        p = unseen(batch.where("a_payment is not null").select("a_payment.*"), ["id"], payment_store, batch_id).persist()
+        d = unseen(batch.where("a_line is not null").select("a_line.*"), ["detail_id"], line_store, batch_id).persist()
+        old_lines = near(line_store, p, payment_time, -lookback_s, 0, batch_id)
+        old_payments = near(payment_store, d, line_time, 0, lookback_s, batch_id)
+        joined = orders.payment_wide(p, d.unionByName(old_lines), lookback_s).unionByName(
+            orders.payment_wide(old_payments, d, lookback_s))
+        _write_batch(joined.select(F.concat_ws("-", "payment_id", "detail_id").alias("key"),
+                                   F.to_json(F.struct(*joined.columns)).alias("value")), f"{out}/topic", batch_id, fmt="json")
+        p.unpersist()
+        d.unpersist()
+
+    run_available(both, handle, f"{out}/_checkpoint")
+
+
+def payment_messages(spark: SparkSession, out: str) -> DataFrame:
+    """The joined payments in the topic."""
+    messages = spark.read.schema("key string, value string").json(f"{out}/topic")
+    return messages.select(F.from_json("value", PAYMENT_WIDE).alias("m")).select("m.*")
 
 
-def finished_windows(spark: SparkSession, out: str, schema: str) -> DataFrame:
-    return read_batches(spark, f"{out}/windows", schema)
+def run_payment_wide(spark: SparkSession, folder: str) -> DataFrame:
+    out = new_work_dir(spark, "payment_wide")
+    payment_wide_stream(read_stream_table(spark, folder, "payment_info"), _wide_topic(spark, folder, f"{out}/wide"), out)
+    return payment_messages(spark, out)
 
 
 # change data ------------------------------------------------------------------------

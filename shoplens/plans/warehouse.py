@@ -183,11 +183,19 @@ def path_pairs(spark: SparkSession, path: list[str]) -> DataFrame:
 KEYWORD = r"[\p{L}\p{N}]+"
 
 
+def searches(app_log: DataFrame) -> DataFrame:
+    """(message key, ts, item): what was typed on product-list pages."""
+    return app_log.where((F.col("page.page_id") == "good_list") & (F.col("page.item_type") == "keyword")
+                         & F.col("page.item").isNotNull()).select(*MSG_KEY, "ts", F.col("page.item").alias("item"))
+
+
 def search_keyword_stats(app_log: DataFrame, size_s: int = 10) -> DataFrame:
     """Search keywords on product-list pages per tumbling window."""
-    p = app_log.where((F.col("page.page_id") == "good_list") & (F.col("page.item_type") == "keyword")
-                      & F.col("page.item").isNotNull()).select(*MSG_KEY, "ts", F.col("page.item").alias("item"))
-    words = p.dropDuplicates(MSG_KEY).select(
+    return keyword_windows(searches(app_log), size_s)
+
+
+def keyword_windows(typed: DataFrame, size_s: int = 10) -> DataFrame:
+    words = typed.dropDuplicates(MSG_KEY).select(
         tumbling_start(F.col("ts"), size_s * 1000).alias("_w"),
         F.explode(F.regexp_extract_all(F.lower("item"), F.lit(KEYWORD), 0)).alias("keyword"))
     c = words.groupBy("_w", "keyword").agg(F.count(F.lit(1)).alias("ct"))

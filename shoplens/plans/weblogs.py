@@ -16,6 +16,7 @@ from shoplens.operators.ranking import top_n_per_group
 from shoplens.operators.windows import sliding_sums
 from shoplens.session import new_work_dir
 from shoplens.sources.tables import read_table
+from shoplens.streaming.store import replace_table
 
 ACCESS_LOG = "/var/log/web/access.log"
 APP_LOG = "/data/applog/app.log"
@@ -77,6 +78,18 @@ def access_log_etl(lines: DataFrame, observation: Observation | None = None) ->
     return tagged.where("_keep").drop("_n", "_keep")
 
 
+def store_filtered(kept: DataFrame, counts: Observation, path: str) -> DataFrame:
+    """Store the lines a filter keeps, and how many it kept and dropped; returns the stored lines.
+
+    ``counts`` observes the filter, so both come from one pass.
+    """
+    stored = replace_table(kept, f"{path}/lines")
+    found = counts.get
+    replace_table(kept.sparkSession.createDataFrame([(found["kept"], found["dropped"])], "kept bigint, dropped bigint"),
+                  f"{path}/counts")
+    return stored
+
+
 def access_log_hourly(lines: DataFrame, day: str | None = None) -> DataFrame:
     """Requests per hour of day (0-23), optionally for one UTC date."""
     t = access_lines(lines).select(access_time(fields(F.col("line"))).alias("t")).where("t IS NOT NULL")
@@ -160,10 +173,10 @@ def app_log_base_fields(collected: DataFrame) -> DataFrame:
                           F.coalesce(F.get_json_object("_b", "$.et"), F.lit("")).alias("et_json"))
 
 
-def store_base_fields(base: DataFrame, path: str) -> None:
-    """Store the table partitioned by the UTC date of the server time."""
-    (base.withColumn("dt", F.to_date(F.timestamp_millis("server_time")))
-     .write.mode("overwrite").partitionBy("dt").parquet(path))
+def store_base_fields(base: DataFrame, path: str) -> DataFrame:
+    """Store the table partitioned by ``dt``, the UTC date of the server time, and read it back."""
+    dated = base.withColumn("dt", F.to_date(F.timestamp_millis("server_time")))
+    return replace_table(dated.hint("rebalance", "dt"), path, ["dt"])
 
 
 def app_log_explode_events(base: DataFrame) -> DataFrame:
@@ -222,11 +235,13 @@ def _lines(spark, folder):
 
 
 def run_access_log_etl(spark: SparkSession, folder: str) -> DataFrame:
-    return access_log_etl(_lines(spark, folder), Observation("access_log_etl"))
+    counts = Observation("access_log_etl")
+    return store_filtered(access_log_etl(_lines(spark, folder), counts), counts, new_work_dir(spark, "access_log_etl"))
 
 
 def run_log_field_filter(spark: SparkSession, folder: str) -> DataFrame:
-    return log_field_filter(_lines(spark, folder), observation=Observation("log_field_filter"))
+    counts = Observation("log_field_filter")
+    return store_filtered(log_field_filter(_lines(spark, folder), observation=counts), counts, new_work_dir(spark, "log_field_filter"))
 
 
 def run_access_log_hourly(spark: SparkSession, folder: str) -> DataFrame:
@@ -242,7 +257,8 @@ def run_app_log_collect(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_app_log_base_fields(spark: SparkSession, folder: str) -> DataFrame:
-    return app_log_base_fields(app_log_collect(_lines(spark, folder)))
+    base = app_log_base_fields(app_log_collect(_lines(spark, folder)))
+    return store_base_fields(base, new_work_dir(spark, "app_log_base")).drop("dt")
 
 
 def run_app_log_explode_events(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,6 +20,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def _fs(spark: SparkSession, path: str):
@@ -43,7 +44,7 @@ def exists(spark: SparkSession, path: str) -> bool:
 class SnapshotStore:
     """A table kept as one complete Parquet snapshot per micro-batch."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: list[str] | None = None):
+    def __init__(self, spark: SparkSession, path: str, schema: str | StructType, partition_by: list[str] | None = None):
         self.spark = spark
         self.path = path
         self.schema = schema
@@ -72,6 +73,16 @@ class SnapshotStore:
             w = w.partitionBy(*self.partition_by)
         w.parquet(f"{self.path}/v={version}")
 
+    def replace(self, df: DataFrame) -> DataFrame:
+        """Write ``df`` as the next version and read it; until it is complete, readers find the one before."""
+        self.write(df, max(self.versions(), default=-1) + 1)
+        return self.read()
+
+
+def replace_table(rows: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Store a job's result in place of its previous one, and read it back."""
+    return SnapshotStore(rows.sparkSession, path, rows.schema, partition_by).replace(rows)
+
 
 def time_part(time: Column, hours: int = 6) -> Column:
     """The first hour, in UTC, of the ``hours`` that an epoch time in milliseconds lies in, as a part's name."""
@@ -93,7 +104,7 @@ class PartStore:
     wrote it itself.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, part: Column):
+    def __init__(self, spark: SparkSession, path: str, schema: str | StructType, part: Column):
         self.spark, self.path, self.schema, self.part = spark, path, schema, part
         self._complete: dict[int, set[str]] = {}
         self._written: set[tuple[int, str]] = set()

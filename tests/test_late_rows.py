@@ -179,3 +179,12 @@ def test_clicks_over_the_cap(spark, tmp_path):
     passed = streams.read_batches(spark, f"{out}/passed").groupBy("user_id").count().collect()
     assert {r.user_id: r["count"] for r in passed} == {1: 11, 2: 4}
     assert [r.user_id for r in streams.read_batches(spark, f"{out}/warnings").collect()] == [1]
+
+
+def test_payments_with_order_lines(spark, sf0001, tmp_path):
+    paid = read_table(spark, sf0001, "payment_info")
+    wide = orders.order_wide(*(read_table(spark, sf0001, t) for t in ("order_info", "order_detail", "products", "db_changes")))
+    streams.payment_wide_stream(shuffled_stream(spark, paid, f"{tmp_path}/paid"), shuffled_stream(spark, wide, f"{tmp_path}/wide"),
+                                f"{tmp_path}/out")
+    found = rows_of_spark(streams.payment_messages(spark, f"{tmp_path}/out"))
+    assert found and found == rows_of_spark(orders.payment_wide(paid, wide))

@@ -164,7 +164,7 @@ def _page(mid, offset, ts_ms, page_id, item_type, item):
             None, ts_ms)
 
 
-def test_keyword_windows_are_written_when_finished(spark):
+def test_keyword_windows_follow_every_search(spark):
     from shoplens.plans import warehouse
 
     schema = ("kafka_partition int, kafka_offset long, kafka_ts timestamp, common struct<mid:string,is_new:string>, "
@@ -177,11 +177,9 @@ def test_keyword_windows_are_written_when_finished(spark):
             _page("m2", 2, base + 4000, "good_list", "keyword", "blue,Tea"),
             _page("m3", 3, base + 12000, "good_list", "keyword", "tea"),
             _page("m3", 4, base + 13000, "good_detail", "sku_id", "7")]
-    # two closing search rows far later, in separate files: the first moves the watermark, the
-    # second's batch emits the windows it closed (an input's end does not move a watermark);
-    # their own window stays open and is never written
+    # made-up searches of an hour later, and then one that comes late for the first window
     closing = [[_page("m9", 99, base + 3_600_000, "good_list", "keyword", "close")],
-               [_page("m9", 100, base + 3_601_000, "good_list", "keyword", "close")]]
+               [_page("m9", 100, base + 2000, "good_list", "keyword", "tea")]]
     work = tempfile.mkdtemp(prefix="kw-")
     src, out = os.path.join(work, "src"), os.path.join(work, "out")
     df = spark.createDataFrame(rows, schema)
@@ -190,8 +188,8 @@ def test_keyword_windows_are_written_when_finished(spark):
         spark.createDataFrame(c, schema).coalesce(1).write.mode("append").parquet(src)
     stream = spark.readStream.schema(df.schema).option("maxFilesPerTrigger", 1).parquet(src)
     streams.keyword_window_stream(stream, out)
-    got = sorted(map(tuple, streams.finished_windows(spark, out, streams.KEYWORD_STATS).collect()))
-    want = sorted(map(tuple, warehouse.search_keyword_stats(df).collect()))
+    got = sorted(map(tuple, streams.stored_windows(spark, out, streams.KEYWORD_STATS).collect()))
+    want = sorted(map(tuple, warehouse.search_keyword_stats(spark.createDataFrame(rows + sum(closing, []), schema)).collect()))
     assert got == want
 
 
@@ -201,16 +199,16 @@ def test_province_windows_count_distinct_orders(spark):
 
     from shoplens.plans import orders
 
-    schema = ("order_id long, province_id long, province_name string, split_total_amount decimal(16,2), "
+    schema = ("detail_id long, order_id long, province_id long, province_name string, split_total_amount decimal(16,2), "
               "order_create_time timestamp")
-    t0 = dt.datetime(2026, 3, 2, 0, 0, 0)
+    t0, ids = dt.datetime(2026, 3, 2, 0, 0, 0), iter(range(100))
 
     def line(order, prov, amount, sec):
-        return (order, prov, f"P{prov}", decimal.Decimal(amount), t0 + dt.timedelta(seconds=sec))
+        return (next(ids), order, prov, f"P{prov}", decimal.Decimal(amount), t0 + dt.timedelta(seconds=sec))
 
     rows = [line(1, 1, "1.10", 1), line(1, 1, "2.20", 1), line(2, 1, "3.00", 4), line(3, 2, "5.55", 8),
             line(4, 1, "1.00", 12)]
-    closing = [[line(90, 9, "0", 3600)], [line(91, 9, "0", 3601)]]
+    closing = [[line(90, 9, "0", 3600)], [line(2, 1, "7.00", 4)]]
     work = tempfile.mkdtemp(prefix="prov-")
     src, out = os.path.join(work, "src"), os.path.join(work, "out")
     df = spark.createDataFrame(rows, schema)
@@ -219,6 +217,6 @@ def test_province_windows_count_distinct_orders(spark):
         spark.createDataFrame(c, schema).coalesce(1).write.mode("append").parquet(src)
     stream = spark.readStream.schema(df.schema).option("maxFilesPerTrigger", 1).parquet(src)
     streams.province_window_stream(stream, out)
-    got = sorted(map(tuple, streams.finished_windows(spark, out, streams.PROVINCE_STATS).collect()))
-    want = sorted(map(tuple, orders.province_stats(df).collect()))
+    got = sorted(map(tuple, streams.stored_windows(spark, out, streams.PROVINCE_STATS).collect()))
+    want = sorted(map(tuple, orders.province_stats(spark.createDataFrame(rows + sum(closing, []), schema)).collect()))
     assert got == want
