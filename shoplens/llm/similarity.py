@@ -4,11 +4,16 @@ Documents are sets of five-word shingles, and two are linked at a similarity of
 0.8, a distance of 0.2.  Most documents are at distance 1 from all others, where
 pivots tell nothing, so space is first cut into regions of documents that share
 a shingle near the front of their sets, in an order with frequent shingles last:
-linked documents always share one.  Each region has a pivot.  Its members'
-distances to the pivot link most of them at once.  What remains are pairs that
-no path connects yet and whose distances to the pivot differ by at most 0.2, as
-the triangle inequality demands; they form smaller regions with pivots of their
-own, and so on, until few enough are left to be compared directly.
+linked documents always share one.  A large region has a pivot.  Its members'
+distances to the pivot link most of them at once.  What remains are members that
+no path connects yet, and among them only pairs whose distances to the pivot
+differ by at most 0.2, as the triangle inequality demands.  They get another
+pivot, and in the end are compared directly.
+
+Before two sets are compared, so are bitmaps of them that hold for each bit
+whether an odd number of shingles falls on it.  Sets differ in at least as many
+shingles as their bitmaps in bits, which excludes most pairs that merely share a
+passage.  Whole sets are only made for documents of the other pairs.
 """
 
 from __future__ import annotations
@@ -35,6 +40,8 @@ CHUNK = 1 << 14
 #: Regions with more documents than this get a pivot, in so many rounds; others are compared pair by pair.
 SMALL_REGION = 16
 ROUNDS = 2
+#: Bitmaps have at least a bit per shingle, within these numbers of bytes, which are powers of two.
+LEAST_MARKS, MOST_MARKS = 64, 4096
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 SET = "doc_id long, n long, key1 long, key2 long"
 
@@ -122,8 +129,17 @@ def _lists(sets: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(bounds), pa.array(flat.view(np.int64)))
 
 
+def _marks(shingle_set: np.ndarray) -> bytes:
+    """A bitmap that tells on which bits an odd number of shingles falls."""
+    bits = 8 * LEAST_MARKS
+    while bits < min(len(shingle_set), 8 * MOST_MARKS):
+        bits *= 2
+    place = (shingle_set & np.uint64(bits - 1)).astype(np.int64)
+    return np.packbits((np.bincount(place, minlength=bits) & 1).astype(bool), bitorder="little").tobytes()
+
+
 def describe(docs: DataFrame, levels: np.ndarray) -> DataFrame:
-    """Per document the size and key of its set, and ``front``: shingles of which linked documents share one."""
+    """Per document the size, key and bitmap of its set, and ``front``: shingles of which linked documents share one."""
     shared = docs.sparkSession.sparkContext.broadcast(levels)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,10 +152,46 @@ def describe(docs: DataFrame, levels: np.ndarray) -> DataFrame:
                 fronts = _lists([s[:len(s) - -(-SIMILARITY * len(s) // 100) + 1] if len(s) else s for s in sets])
                 rows = pa.array(np.arange(row, row + len(sets)))
                 row += len(sets)
-                yield pa.RecordBatch.from_arrays([*_described(part.column("doc_id"), sets), rows, fronts],
-                                                 names=["doc_id", "n", "key1", "key2", "row", "front"])
+                marks = pa.array([_marks(s) for s in sets], pa.binary())
+                yield pa.RecordBatch.from_arrays([*_described(part.column("doc_id"), sets), rows, fronts, marks],
+                                                 names=["doc_id", "n", "key1", "key2", "row", "front", "marks"])
+
+    return docs.mapInArrow(run, f"{SET}, row long, front array<long>, marks binary")
+
+
+def differing_bits(ours: pa.Array, theirs: pa.Array) -> np.ndarray:
+    """In how many bits the bitmaps of each row differ; the longer one is folded to the length of the other."""
+    def folded(array: pa.Array, rows: np.ndarray, starts: np.ndarray, size: int, to: int) -> np.ndarray:
+        marks = np.frombuffer(array.buffers()[2], np.uint8)[starts[rows][:, None] + np.arange(size)]
+        return np.bitwise_xor.reduce(marks.reshape(len(rows), -1, to), axis=1)
+
+    (x, size_x), (y, size_y) = (
+        (bounds[:-1], np.diff(bounds)) for bounds in (
+            np.frombuffer(a.buffers()[1], np.int32)[a.offset:a.offset + len(a) + 1].astype(np.int64) for a in (ours, theirs)))
+    out = np.zeros(len(ours), np.int64)
+    for u, v in {*zip(size_x.tolist(), size_y.tolist())}:
+        rows = np.flatnonzero((size_x == u) & (size_y == v))
+        both = folded(ours, rows, x, u, min(u, v)) ^ folded(theirs, rows, y, v, min(u, v))
+        out[rows] = np.bitwise_count(both).sum(axis=1, dtype=np.int64)
+    return out
 
-    return docs.mapInArrow(run, f"{SET}, row long, front array<long>")
+
+def screened(pairs: DataFrame, described: DataFrame) -> DataFrame:
+    """Adds to pairs (a, b) of classes the least ``distance`` that their bitmaps allow, and whether they may be linked."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            differing = differing_bits(batch.column("ours"), batch.column("theirs"))
+            size = batch.column("size").to_numpy()
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("a"), batch.column("b"), pa.array(2 * differing / (size + differing)),
+                 pa.array((100 + SIMILARITY) * differing <= (100 - SIMILARITY) * size)], names=["a", "b", "distance", "may_link"])
+
+    left = described.select(F.col("row").alias("a"), F.col("n").alias("n_a"), F.col("marks").alias("ours"))
+    right = described.select(F.col("row").alias("b"), F.col("n").alias("n_b"), F.col("marks").alias("theirs"))
+    return pairs.join(left, "a").join(right, "b").select("a", "b", (F.col("n_a") + F.col("n_b")).alias("size"), "ours", "theirs").mapInArrow(
+        run, "a long, b long, distance double, may_link boolean")
 
 
 def sets_of(docs: DataFrame, wanted: DataFrame, levels: np.ndarray) -> DataFrame:
@@ -166,7 +218,8 @@ def sets_of(docs: DataFrame, wanted: DataFrame, levels: np.ndarray) -> DataFrame
                                                  names=["doc_id", "n", "key1", "key2", "items"])
 
     made = docs.withColumn("place", place).mapInArrow(run, f"{SET}, items array<long>")
-    return made.join(wanted, ["doc_id", "n", "key1", "key2"]).dropDuplicates(["class"]).select("class", "items")
+    key = ["doc_id", "n", "key1", "key2"]
+    return made.join(wanted, key).dropDuplicates(key).select("class", "items")
 
 
 def distances(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -235,31 +288,37 @@ def near_duplicates(docs: DataFrame, folder: str) -> DataFrame:
         around = large.join(pivots, "region").where("class <> pivot")
         one, two = small.alias("one"), small.alias("two")
         direct = one.join(two, "region").where(F.col("one.class") < F.col("two.class")).where(_may_link("one", "two"))
-        if "to_pivot" in region.columns:
-            direct = direct.where((F.col("one.component") != F.col("two.component"))
-                                  & (F.abs(F.col("one.to_pivot") - F.col("two.to_pivot")) <= 1.000001 - SIMILARITY / 100))
+        if done is not None:
+            most = 1.000001 - SIMILARITY / 100
+            direct = direct.where((F.col("one.component") != F.col("two.component")) & (F.col("one.least") <= F.col("two.most") + most)
+                                  & (F.col("two.least") <= F.col("one.most") + most))
         pairs = around.select(F.greatest("class", "pivot").alias("b"), F.least("class", "pivot").alias("a")).select("a", "b").union(
             direct.select(F.col("one.class"), F.col("two.class"))).distinct()
         if done is not None:
             pairs = pairs.join(done, ["a", "b"], "left_anti")
-        if sets is None:  # later rounds compare no others
-            pairs = stored(pairs, "pairs")
-            compared = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct()
-            sets = stored(sets_of(docs, classes.join(compared, "class"), levels), "compared")
-        found = stored(distances(pairs, sets), f"distances-{k}")
+        pairs = stored(screened(pairs, all_sets), f"screened-{k}")
+        close = pairs.where("may_link").select("a", "b")
+        compared = close.select(F.explode(F.array("a", "b")).alias("class")).distinct()
+        if sets is not None:
+            compared = compared.join(sets, "class", "left_anti")
+        made = stored(sets_of(docs, classes.join(compared, "class"), levels), f"compared-{k}")
+        sets = made if sets is None else sets.unionByName(made)
+        found = stored(distances(close, sets), f"distances-{k}").select(
+            "a", "b", F.col("distance").alias("least"), F.col("distance").alias("most"), "linked").unionByName(
+            pairs.where("not may_link").select("a", "b", F.col("distance").alias("least"), F.lit(1.0).alias("most"), F.lit(False).alias("linked")))
         done = found if done is None else done.unionByName(found)
         linked = done.where("linked").select("a", "b")
         joined = components(linked, f"{folder}/components-{k}")
         if k == ROUNDS or large.isEmpty():
             break
         # of a region stays what isn't in one component yet; distances to the pivot narrow the next comparisons
-        both = done.select("a", "b", "distance").union(done.select("b", "a", "distance"))
+        both = done.select("a", "b", "least", "most").union(done.select("b", "a", "least", "most"))
         rest = large.select("region", "class", "n", "at").join(pivots, "region").where("class <> pivot").join(
-            both.toDF("class", "pivot", "to_pivot"), ["class", "pivot"]).join(
+            both.toDF("class", "pivot", "least", "most"), ["class", "pivot"]).join(
             joined.withColumnRenamed("node", "class"), "class", "left").withColumn("component", F.coalesce("component", "class"))
         open_ = rest.groupBy("region").agg(F.count(F.lit(1)).alias("members"), F.min("component").alias("x"),
                                            F.max("component").alias("y")).where("x <> y").select("region", "members")
-        region = stored(rest.join(open_, "region").select("region", "class", "n", "at", "members", "component", "to_pivot"),
+        region = stored(rest.join(open_, "region").select("region", "class", "n", "at", "members", "component", "least", "most"),
                         f"regions-{k + 1}")
 
     by_class = classes.join(joined.withColumnRenamed("node", "class"), "class", "left").withColumn(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import random
 import re
 import zlib
 from collections import Counter
@@ -164,7 +165,8 @@ def test_line_dedup_takes_short_notices(spark, folder):
     assert {r.doc_id: r.removed_lines for r in found} == {1: [], 2: [0], 3: [1]}
 
 
-def test_near_duplicates_equal_brute_force(docs, rows, folder):
+def linked_groups(rows) -> dict[int, tuple[int, int]]:
+    """Each document's number of shingles and the least id that links lead to."""
     sets = {}
     for doc_id, text, *_ in rows:
         words = WORD.findall(lower(text))
@@ -178,8 +180,46 @@ def test_near_duplicates_equal_brute_force(docs, rows, folder):
                     least[a] = least[b] = min(least[a], least[b])
         if before == least:
             break
+    return {i: (len(sets[i]), least[i]) for i in sets}
+
+
+def test_near_duplicates_equal_brute_force(docs, rows, folder):
     found = similarity.near_duplicates(docs, folder).collect()
-    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (len(sets[i]), least[i]) for i in sets}
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == linked_groups(rows)
+
+
+def test_near_copies_among_texts_with_one_passage(spark, folder):
+    """Regions of many documents that share a passage, most of them unrelated, some linked only through others."""
+    rng = random.Random(3)
+    word = lambda: "".join(rng.choices("abcdefgh", k=5))
+    passage, texts = [word() for _ in range(12)], []
+    for _ in range(50):
+        words = passage + [word() for _ in range(rng.randint(4, 60))]
+        texts.append(words)
+        for _ in range(rng.choice([0, 0, 0, 2, 4])):
+            words = words.copy()
+            words[rng.randrange(12, len(words))] = word()
+            texts.append(words)
+    rng.shuffle(texts)
+    rows = [(i, " ".join(words)) for i, words in enumerate(texts)]
+    found = similarity.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), folder).collect()
+    expected = linked_groups(rows)
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == expected
+    assert 50 <= len({c for _, c in expected.values()}) < len(rows)
+
+
+def test_bitmaps_differ_in_no_more_bits_than_their_sets():
+    rng = np.random.default_rng(5)
+    sets = [rng.integers(0, 1 << 58, n).astype(np.uint64) for n in (0, 1, 40, 700, 5000, 40_000)]
+    sets += [np.unique(np.concatenate((s[len(s) // 10:], rng.integers(0, 1 << 58, len(s) // 9).astype(np.uint64)))) for s in sets]
+    pairs = [(np.unique(x), np.unique(y)) for x in sets for y in sets]
+    marks = [pa.array([similarity._marks(p[k]) for p in pairs], pa.binary()) for k in (0, 1)]
+    differing = similarity.differing_bits(*marks)
+    true = [len(np.setxor1d(x, y)) for x, y in pairs]
+    assert all(d <= t for d, t in zip(differing, true))
+    for size in (40, 700, 5000, 40_000):  # unrelated sets of one size are told apart
+        x, y = (pa.array([similarity._marks(rng.integers(0, 1 << 58, size).astype(np.uint64))], pa.binary()) for _ in "xy")
+        assert 180 * similarity.differing_bits(x, y)[0] > 20 * 2 * size
 
 
 def test_contamination_equals_brute_force(spark, docs, rows, folder):
