@@ -149,15 +149,16 @@ def drop_repeated_lines(docs: DataFrame, folder: str) -> DataFrame:
     known = classes.join(matched, "class", "left").select("key1", "key2", "n", "first", "matched")
     late = lines.select("doc_id", "text_hash", "line", "key1", "key2", "n").join(known, ["key1", "key2", "n"]).where(
         F.col("matched") | (F.struct("doc_id", "line") > F.col("first")))
-    removed = late.groupBy("doc_id", "text_hash").agg(F.array_sort(F.collect_set("line")).alias("removed_lines")).select(
-        F.col("doc_id").alias("its_id"), F.col("text_hash").alias("its_text"), "removed_lines")
-    docs = docs.drop("removed_lines")
-    same = (F.coalesce(docs["doc_id"].cast("long"), F.lit(-1 << 63)) == removed["its_id"]) & (
-        F.xxhash64(docs["text"].cast("string")) == removed["its_text"])
-    gone = F.coalesce("removed_lines", F.array().cast("array<int>"))
-    kept = F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains(F.col("removed_lines"), i)), "\n")
+    removed = late.groupBy("doc_id", "text_hash").agg(F.array_sort(F.collect_set("line")).alias("lines"))
+    columns = [c for c in docs.columns if c != "removed_lines"]
+    # each side in one column, so no name of the input can clash
+    docs, removed = docs.select(F.struct(*[F.col(f"`{c}`") for c in columns]).alias("doc")), removed.select(F.struct("*").alias("gone"))
+    same = (F.coalesce(F.col("doc.doc_id").cast("long"), F.lit(-1 << 63)) == F.col("gone.doc_id")) & (
+        F.xxhash64(F.col("doc.text").cast("string")) == F.col("gone.text_hash"))
+    gone, text = F.coalesce("gone.lines", F.array().cast("array<int>")), F.col("doc.text")
+    kept = F.array_join(F.filter(F.split(text, "\n"), lambda line, i: ~F.array_contains(F.col("gone.lines"), i)), "\n")
     return docs.join(removed, same, "left").select(
-        *[F.when(F.size(gone) == 0, F.col("text")).otherwise(kept).alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns],
+        *[F.when(F.size(gone) == 0, text).otherwise(kept).alias("text") if c == "text" else F.col(f"doc.`{c}`") for c in columns],
         gone.alias("removed_lines"))
 
 

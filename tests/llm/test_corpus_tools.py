@@ -161,6 +161,7 @@ def test_line_dedup_takes_short_notices(spark, folder):
     notice, terms = "Sign up here to get our news every week", "All texts on this page may be shared by readers"
     docs = spark.createDataFrame([(1, f"{notice}\nRead more\n{terms}"), (2, f"{notice.upper()}\nRead more"),
                                   (3, f"Read more\n{terms[:-7]}students\nSign up here today")], "doc_id long, text string")
+    docs = docs.selectExpr("*", "doc_id AS its_id", "text AS gone", "1 AS text_hash", "2 AS lines", "3 AS doc")  # names used inside
     found = lines.drop_repeated_lines(docs, folder).collect()
     assert {r.doc_id: r.removed_lines for r in found} == {1: [], 2: [0], 3: [1]}
 
