@@ -1,82 +1,68 @@
 """Removing lines that nearly repeat an earlier line, by an exact set-similarity join.
 
 A line is the set of its words.  Lines with equal sets form a class, and only
-classes are compared.  The words of a set are ordered by rarity.  Two sets with
-a Jaccard similarity of 0.8 or more differ in so few words that two neighbours
-in this order, among the first two fifths of each, are neighbours in both: the
-prefix filter.  Single words would do with half the prefix, but unrelated lines
-share those far more often.  Sizes and the places of the shared pair exclude
-more, as do bitmaps of their words, and the rest are verified.  A line is removed if any earlier line, by
-document id and line number, is that similar.  Everything runs as built-in
-column expressions.
+classes are compared.  The words of a set are ordered by length, as long words
+are rare in most languages.  Two sets with a Jaccard similarity of 0.8 or more
+differ in so few words that two neighbours in this order, among the first two
+fifths of each, are neighbours in both: the prefix filter.  Single words would do
+with half the prefix, but unrelated lines share those far more often.  Sizes and
+the places of the shared pair exclude more, and the rest are verified.  A line
+is removed if any earlier line, by document id and line number, is that similar.
+Everything runs as built-in column expressions.  Texts are split only once; after
+that, words are known by numbers, which two different words share about once
+in two billion.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoplens.llm.rules import words_of
-from shoplens.session import new_work_dir
+from shoplens.llm.rules import SPACE_CHARACTERS
+from shoplens.session import new_work_dir, store_rows
 from shoplens.sources.tables import read_table
 
 #: Shorter lines stay: headings, list marks and closing brackets repeat for good reasons.
 LEAST_WORDS = 5
 #: Two lines match when 100 * common >= SIMILARITY * all of their words.
 SIMILARITY = 80
-#: Words are counted in 2**COUNTER_BITS counters, which only decide their order.
-COUNTER_BITS = 18
-#: Pairs of words are known by so many bits; equal numbers of different pairs only cost a comparison.
-PAIR_BITS = 48
-#: The bitmap of a line's words has so many numbers of 64 bits, a power of two; 256 bits tell lines of up to 250 words apart.
-BITMAP_SIZE = 4
+#: Pairs are verified in so many rounds, as each pair takes the words of a line along.
+ROUNDS = 4
 
 
-def _counter(word_hash: Column) -> Column:
-    return F.shiftrightunsigned(word_hash, 64 - COUNTER_BITS).cast("int")
+def _number(word: Column) -> Column:
+    """A number for a word, less for longer ones: 58 bits of its hash below its length, which counts up to 31."""
+    return F.shiftrightunsigned(F.xxhash64(word), 6) - F.shiftleft(F.least(F.length(word), F.lit(31)).cast("long"), 58)
 
 
-def word_levels(docs: DataFrame) -> Column:
-    """An array with the frequency class (a power of two) of the words of each counter, over all documents."""
-    word = docs.select(F.explode(words_of(F.lower(F.col("text")))).alias("word"))
-    counts = word.groupBy(_counter(F.xxhash64("word")).alias("counter")).agg(F.count(F.lit(1)).alias("n"))
-    found = dict(counts.select("counter", F.floor(F.log2("n")).cast("int")).collect())  # at most 2**COUNTER_BITS rows
-    levels = ",".join(str(min(found.get(i, 0), 31)) for i in range(1 << COUNTER_BITS))
-    return F.split(F.lit(levels), ",").cast("array<int>")
+def _words(line: Column) -> Column:
+    """The words of a line; splitting at one character is much faster than at a pattern."""
+    for c in SPACE_CHARACTERS:
+        line = F.replace(line, F.lit(c), F.lit(" "))
+    return F.array_remove(F.split(line, " "), "")
 
 
-def long_lines(docs: DataFrame, levels: Column) -> DataFrame:
-    """(doc_id, text_hash, line, content, n, key1, key2, front, marks): the lines with enough words.
+def long_lines(docs: DataFrame) -> DataFrame:
+    """(doc_id, text_hash, line, n, key1, key2, words): the lines with enough words.
 
-    ``content`` is the line in lower case; the keys tell sets of words apart,
-    and ``front`` holds a number for each pair of neighbours among the rarest
-    words of which similar lines share one.  Each word sets one of the bits
-    of ``marks``, so lines differ in at least as many words as bits.
+    ``words`` are the numbers of the ``n`` different words in lower case, longest
+    first; the keys tell sets of words apart.
     """
     lines = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(F.split("text", "\n")).alias("line", "content"))
-    cut = lines.where(F.length("content") >= 2 * LEAST_WORDS - 1).withColumn("content", F.lower("content")).withColumn(
-        "words", words_of(F.col("content"))).where(F.size("words") >= LEAST_WORDS)
+    cut = lines.where(F.length("content") >= 2 * LEAST_WORDS - 1).withColumn(
+        "words", _words(F.lower("content"))).where(F.size("words") >= LEAST_WORDS)
+    sets = cut.select("doc_id", "text_hash", "line", F.sort_array(F.array_distinct(F.transform("words", _number))).alias("words"))
+    return sets.select("doc_id", "text_hash", "line", F.size("words").alias("n"), F.xxhash64("words").alias("key1"),
+                       F.hash("words").alias("key2"), F.transform("words", lambda w: w.bitwiseAND((1 << 31) - 1).cast("int")).alias("words"))
 
-    def ranked(word: Column) -> Column:
-        # six free bits above the hash take the level, so plain numbers sort by rarity
-        return F.transform(F.array(F.shiftrightunsigned(F.xxhash64(word), 6)), lambda h: h + F.shiftleft(
-            F.get(levels, F.shiftrightunsigned(h, 58 - COUNTER_BITS).cast("int")).cast("long"), 58))[0]
 
-    place = ["doc_id", "text_hash", "line", "content"]
-    sets = cut.select(*place, F.array_distinct("words").alias("words")).select(
-        *place, F.sort_array(F.transform("words", ranked)).alias("words")).withColumn("n", F.size("words"))
-    pairs = F.least(F.col("n") - 1, F.floor(F.col("n") * 2 * (100 - SIMILARITY) / 100) + 1).cast("int")
-    front = F.transform(F.slice("words", 1, pairs), lambda w, i: F.shiftrightunsigned(F.xxhash64(w, F.get("words", i + 1)), 64 - PAIR_BITS))
-
-    def mark(part: int) -> Column:
-        def add(bits: Column, w: Column) -> Column:
-            bit = F.call_function("shiftleft", F.lit(1).cast("long"), w.bitwiseAND(63).cast("int"))
-            return F.when(w.bitwiseAND(64 * (BITMAP_SIZE - 1)) == 64 * part, bits.bitwiseOR(bit)).otherwise(bits)
-
-        return F.aggregate("words", F.lit(0).cast("long"), add)
+def _front() -> Column:
+    """A number for each pair of neighbours among the first words, of which similar lines share one.
 
-    return sets.select(*place, "n", F.xxhash64("words").alias("key1"), F.hash("words").alias("key2"), front.alias("front"),
-                       F.array(*map(mark, range(BITMAP_SIZE))).alias("marks"))
+    Different pairs with the same number only cost a comparison.
+    """
+    pairs = F.least(F.col("n") - 1, F.floor(F.col("n") * 2 * (100 - SIMILARITY) / 100) + 1).cast("int")
+    return F.transform(F.slice("words", 1, pairs), lambda w, i: F.hash(w, F.get("words", i + 1)))
 
 
 def _may_match(x: str, y: str) -> Column:
@@ -89,43 +75,37 @@ def _may_match(x: str, y: str) -> Column:
 def matched_classes(lines: DataFrame, classes: DataFrame, folder: str) -> DataFrame:
     """(class): the classes of equal lines that match a class whose first line comes earlier.
 
-    Lines that share a pair of rare words are first compared with two of them,
-    the one that comes first and the one with the fewest rarer words, from which
+    Lines that share a pair of words are first compared with two of them,
+    the one that comes first and the one with the fewest longer words, from which
     near copies were likely made.  That finds an earlier match for most copies.
     Only lines still without one are compared with all others that share the pair.
     """
-    front = lines.select("row", "front").join(classes.select("row", "class", "n"), "row").select(
-        "class", "n", F.posexplode("front").alias("at", "pair"))
-    several = front.groupBy("pair").agg(F.count(F.lit(1)).alias("members")).where("members > 1").select("pair")
-    shared = _stored(front.join(several, "pair"), f"{folder}/shared")
-    pivots = shared.groupBy("pair").agg(F.min("class").alias("a"), F.min_by("class", "at").alias("b"))
+    front = lines.select("row", _front().alias("front")).join(classes.select("row", "class", "n"), "row").select(
+        F.posexplode("front").alias("at", "pair"), "class", "n").repartition("pair")
+    sharing, one = Window.partitionBy("pair"), F.struct("class", "n", "at")
+    shared = store_rows(front.select("pair", one.alias("one"), F.count(F.lit(1)).over(sharing).alias("members"), F.min(one).over(sharing).alias("a"),
+                                     F.min_by(one, "at").over(sharing).alias("b")).where("members > 1").drop("members"), f"{folder}/shared")
 
     def verified(pairs: DataFrame, name: str) -> DataFrame:
-        """The classes x that match one of their partners y which comes earlier."""
-        x, y = (classes.select(F.col("class").alias(c), F.struct("first", "n", "marks").alias(f"of_{c}")) for c in "xy")
-        differing = sum(F.bit_count(F.col("of_x.marks")[k].bitwiseXOR(F.col("of_y.marks")[k])) for k in range(BITMAP_SIZE))
-        pairs = _stored(pairs.distinct().join(x, "x").join(y, "y").where("of_y.first < of_x.first").where(
-            (100 + SIMILARITY) * differing <= (100 - SIMILARITY) * (F.col("of_x.n") + F.col("of_y.n"))).select("x", "y"),
-            f"{folder}/pairs-{name}")
-        compared = _stored(pairs.select(F.explode(F.array("x", "y")).alias("class")).distinct().join(
-            classes.select("class", "row"), "class"), f"{folder}/compared-{name}")
-        texts = _stored(lines.select("row", "content").join(compared, "row").select("class", "content"), f"{folder}/texts-{name}")
-        both = pairs.join(texts.toDF("x", "ours"), "x").join(texts.toDF("y", "theirs"), "y")
-        ours, theirs = F.array_distinct(words_of(F.col("ours"))), F.array_distinct(words_of(F.col("theirs")))
-        common = F.size(F.array_intersect(ours, theirs))
-        return _stored(both.where((100 + SIMILARITY) * common >= SIMILARITY * (F.size(ours) + F.size(theirs))).select(
-            F.col("x").alias("class")).distinct(), f"{folder}/matches-{name}")
-
-    found = verified(shared.join(pivots, "pair").select(F.col("class").alias("x"), F.explode(F.array("a", "b")).alias("y")).where(
-        "y < x"), "pivots")
-    open_ = shared.join(found, "class", "left_anti").alias("one")
-    rest = open_.join(shared.alias("two"), "pair").where((F.col("two.class") < F.col("one.class")) & _may_match("one", "two"))
-    return found.unionByName(verified(rest.select(F.col("one.class").alias("x"), F.col("two.class").alias("y")), "rest"))
-
-
-def _stored(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.option("compression", "zstd").parquet(path)
-    return rows.sparkSession.read.parquet(path)
+        """The classes x that match one of their partners y."""
+        pairs = store_rows(pairs.distinct(), f"{folder}/pairs-{name}")
+        compared = pairs.select(F.explode(F.array("x", "y")).alias("class")).distinct().join(classes.select("class", "row"), "class")
+        sets = store_rows(lines.select("row", "words").join(compared, "row").select("class", "words"), f"{folder}/sets-{name}")
+        both = pairs.join(sets.toDF("x", "ours"), "x").join(sets.toDF("y", "theirs"), "y")
+        common = F.size(F.array_intersect("ours", "theirs"))
+        same = both.where((100 + SIMILARITY) * common >= SIMILARITY * (F.size("ours") + F.size("theirs"))).select(F.col("x").alias("class"))
+        for k in range(ROUNDS):
+            store_rows(same.where(F.pmod(F.xxhash64("class"), F.lit(ROUNDS)) == k).distinct(), f"{folder}/matches-{name}/round={k}")
+        return lines.sparkSession.read.parquet(f"{folder}/matches-{name}").select("class")
+
+    def partners(rows: DataFrame, other: str) -> DataFrame:
+        return rows.where((F.col(f"{other}.class") < F.col("one.class")) & _may_match("one", other)).select(
+            F.col("one.class").alias("x"), F.col(f"{other}.class").alias("y"))
+
+    found = verified(partners(shared, "a").unionByName(partners(shared, "b")), "pivots")
+    open_ = shared.select("pair", "one").join(found, F.col("one.class") == found["class"], "left_anti")
+    rest = open_.join(shared.select("pair", F.col("one").alias("two")), "pair")
+    return found.unionByName(verified(partners(rest, "two"), "rest"))
 
 
 def drop_repeated_lines(docs: DataFrame, folder: str) -> DataFrame:
@@ -140,16 +120,16 @@ def drop_repeated_lines(docs: DataFrame, folder: str) -> DataFrame:
     """
     texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-1 << 63)).alias("doc_id"), F.col("text").cast("string")).where(
         "text is not null")
-    lines = _stored(long_lines(texts, word_levels(texts)).withColumn("row", F.monotonically_increasing_id()), f"{folder}/lines")
+    lines = store_rows(long_lines(texts).withColumn("row", F.monotonically_increasing_id()), f"{folder}/lines")
     # numbered in the order of their first lines
-    classes = _stored(lines.groupBy("key1", "key2", "n").agg(F.min(F.struct("doc_id", "line", "row", "marks")).alias("f")).select(
-        "key1", "key2", "n", F.struct("f.doc_id", "f.line").alias("first"), "f.row", "f.marks").orderBy("first").withColumn(
+    classes = store_rows(lines.groupBy("key1", "key2", "n").agg(F.min(F.struct("doc_id", "line", "row")).alias("f")).select(
+        "key1", "key2", "n", F.struct("f.doc_id", "f.line").alias("first"), "f.row").orderBy("first").withColumn(
         "class", F.monotonically_increasing_id()), f"{folder}/classes")
     matched = matched_classes(lines, classes, folder).withColumn("matched", F.lit(True))
     known = classes.join(matched, "class", "left").select("key1", "key2", "n", "first", "matched")
     late = lines.select("doc_id", "text_hash", "line", "key1", "key2", "n").join(known, ["key1", "key2", "n"]).where(
         F.col("matched") | (F.struct("doc_id", "line") > F.col("first")))
-    removed = late.groupBy("doc_id", "text_hash").agg(F.array_sort(F.collect_set("line")).alias("lines"))
+    removed = store_rows(late.groupBy("doc_id", "text_hash").agg(F.array_sort(F.collect_set("line")).alias("lines")), f"{folder}/removed")
     columns = [c for c in docs.columns if c != "removed_lines"]
     # each side in one column, so no name of the input can clash
     docs, removed = docs.select(F.struct(*[F.col(f"`{c}`") for c in columns]).alias("doc")), removed.select(F.struct("*").alias("gone"))
