@@ -101,3 +101,14 @@ def test_high_readings_have_their_own_output(spark, tmp_path):
         "ts", F.timestamp_seconds("event_id"))
     assert sensors.store_routes(sensors.temperature_routing(readings), f"{tmp_path}/o").count() == 2
     assert [r.event_id for r in spark.read.parquet(f"{tmp_path}/o/v=0/route=high").collect()] == [1]
+
+
+def test_factor_models_take_long_ids(spark):
+    # made-up ratings with ids that need more than 32 bits
+    far = 10 ** 12
+    ratings = spark.createDataFrame([(far + u, far + p, float(1 + (u + p) % 5), 0) for u in range(12) for p in range(9) if (u + p) % 4],
+                                    "user_id long, product_id long, score double, ts long")
+    recommended = recommend.als_recommend(ratings, n=3).collect()
+    assert {r.user_id for r in recommended} == {r.user_id for r in ratings.collect()}
+    assert {r.product_id for r in recommended} <= {far + p for p in range(9)}
+    assert {r.product_id for r in recommend.als_item_similarity(ratings, min_score=-1.0).collect()} == {far + p for p in range(9)}
