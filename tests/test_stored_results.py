@@ -112,3 +112,4 @@ def test_factor_models_take_long_ids(spark):
     assert {r.user_id for r in recommended} == {r.user_id for r in ratings.collect()}
     assert {r.product_id for r in recommended} <= {far + p for p in range(9)}
     assert {r.product_id for r in recommend.als_item_similarity(ratings, min_score=-1.0).collect()} == {far + p for p in range(9)}
+    assert len(recommend.als_tune(ratings, ranks=(2,), regs=(0.1,), iters=2).collect()) == 1
