@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.operators.ranking import top_n_per_group
+from shoplens.operators.ranking import top_counts_per_group, top_n_per_group
 from shoplens.operators.windows import sliding_sums, tumbling_start
 from shoplens.session import shared_dir
 from shoplens.sources.tables import read_table
@@ -25,7 +25,7 @@ def views(behavior: DataFrame) -> DataFrame:
 def hot_items(behavior: DataFrame, size: int = HOUR, slide: int = 300, n: int = 3) -> DataFrame:
     """Top ``n`` items by views per sliding window (1 h sliding by 5 min)."""
     counts = sliding_sums(views(behavior).select("item_id", "ts"), "ts", size, slide, ["item_id"])
-    ranked = top_n_per_group(counts, ["window_end"], [F.desc("cnt"), F.asc("item_id")], n)
+    ranked = top_counts_per_group(counts, "window_end", "cnt", "item_id", n)
     return ranked.select(F.timestamp_seconds("window_end").alias("window_end"),
                          F.col("rank").cast("int"), "item_id", F.col("cnt").alias("pv"))
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoplens.operators.ranking import top_n_per_group
+from shoplens.operators.ranking import top_counts_per_group
 from shoplens.operators.windows import sliding_sums
 from shoplens.session import new_work_dir
 from shoplens.sources.tables import read_table
@@ -124,7 +124,7 @@ def hot_urls(lines: DataFrame, size_s: int = 600, slide_s: int = 5, n: int = 5,
     mx = F.greatest("_in", "_prev")
     on_time = seen.where(mx.isNull() | (F.col("t") >= mx - (delay_s + lateness_s)))
     counts = sliding_sums(on_time.select("url", "t"), "t", size_s, slide_s, ["url"])
-    ranked = top_n_per_group(counts, ["window_end"], [F.desc("cnt"), F.asc("url")], n)
+    ranked = top_counts_per_group(counts, "window_end", "cnt", "url", n)
     return ranked.select(F.timestamp_seconds("window_end").alias("window_end"),
                          F.col("rank").cast("int"), "url", F.col("cnt").alias("requests"))
 
