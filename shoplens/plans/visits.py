@@ -69,7 +69,7 @@ def visitor_stats_stream(log: DataFrame, out: str, size_s: int = 10, within_s: i
     def handle(batch: DataFrame, batch_id: int) -> None:
         if windows.has(batch_id):
             return
-        new = unseen(warehouse.page_rows(batch), warehouse.MSG_KEY, pages, batch_id).persist()
+        new = unseen(batch, warehouse.MSG_KEY, pages, batch_id).persist()
         changes = warehouse.visit_windows(
             warehouse.page_measures(new).unionByName(visitor_changes(new, batch_id)).unionByName(
                 bounce_changes(new, batch_id)), size_s).where(
@@ -82,7 +82,8 @@ def visitor_stats_stream(log: DataFrame, out: str, size_s: int = 10, within_s: i
         changes.unpersist()
         new.unpersist()
 
-    run_available(log, handle, f"{out}/_checkpoint")
+    # batches are kept in memory while they are handled, so only the fields that count go in
+    run_available(warehouse.page_fields(log), handle, f"{out}/_checkpoint")
 
 
 def run_visitor_stats(spark: SparkSession, folder: str) -> DataFrame:

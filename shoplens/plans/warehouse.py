@@ -116,14 +116,18 @@ def write_split(split: DataFrame, dirty: DataFrame, path: str) -> None:
 
 # visits -------------------------------------------------------------------------
 
-def page_rows(app_log: DataFrame) -> DataFrame:
-    """Distinct page messages with the fields the visit jobs use (projected before de-duplication)."""
+def page_fields(app_log: DataFrame) -> DataFrame:
+    """Page messages with only the fields that the visit jobs use, copies included."""
     return app_log.where(F.col("page").isNotNull()).select(
         *MSG_KEY, "ts", F.col("common.mid").alias("mid"), F.col("common.uid").alias("uid"),
         F.col("common.ar").alias("ar"), F.col("common.ch").alias("ch"), F.col("common.vc").alias("vc"),
         F.col("common.is_new").alias("is_new"), F.col("page.page_id").alias("page_id"),
-        F.col("page.last_page_id").alias("last_page_id"), F.col("page.during_time").alias("during_time")) \
-        .dropDuplicates(MSG_KEY)
+        F.col("page.last_page_id").alias("last_page_id"), F.col("page.during_time").alias("during_time"))
+
+
+def page_rows(app_log: DataFrame) -> DataFrame:
+    """Distinct page messages with the fields the visit jobs use (projected before de-duplication)."""
+    return page_fields(app_log).dropDuplicates(MSG_KEY)
 
 
 def first_visits(rows: DataFrame) -> DataFrame:

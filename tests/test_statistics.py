@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from shoplens.operators.ranking import top_counts_per_group
+from shoplens.plans import visits
 
 
 def test_top_counts_with_ties_and_small_groups(spark):
@@ -11,3 +12,10 @@ def test_top_counts_with_ties_and_small_groups(spark):
     got = {(r.g, r["rank"]): (r.item, r.c) for r in top_counts_per_group(counts, "g", "c", "item", 3).collect()}
     assert got == {(1, 1): (6, 6), (1, 2): (13, 6), (1, 3): (20, 6), (2, 1): (4, 1), (2, 2): (9, 1),
                    (3, 1): (1, 1), (3, 2): (2, 1), (3, 3): (3, 1)}
+
+
+def test_visitor_batches_keep_only_fields_that_count(spark, sf0001, tmp_path, monkeypatch):
+    kept = []
+    monkeypatch.setattr(visits, "run_available", lambda log, handle, checkpoint: kept.extend(log.columns))
+    visits.visitor_stats_stream(spark.read.parquet(f"{sf0001}/app_log.parquet"), str(tmp_path))
+    assert kept and not {"common", "page", "displays", "start"} & set(kept)
