@@ -258,31 +258,38 @@ def visitor_stats(app_log: DataFrame, size_s: int = 10, within_s: int = 10) -> D
 # product statistics -------------------------------------------------------------------
 
 PRODUCT_MEASURES = ["click_ct", "display_ct", "favor_ct", "cart_ct", "order_sku_num", "order_amount",
-                    "payment_amount", "refund_amount", "comment_ct", "good_comment_ct"]
+                    "payment_amount", "refund_amount", "comment_ct", "good_comment_ct",
+                    "order_ct", "paid_order_ct", "refund_order_ct"]
 # the appraisal code of a good comment
 GOOD_COMMENT = "1201"
 
 
 def _measure_rows(t_ms, sku, **values):
-    """One statistics row shape: window time, product, every measure (zero unless given), order ids."""
+    """One statistics row shape: window time, product, every measure (zero unless given)."""
     cols = [t_ms.alias("_t"), sku.try_cast("long").alias("sku_id")]
     for m in PRODUCT_MEASURES:
         v = values.get(m)
         kind = "decimal(26,2)" if m.endswith("amount") else "long"
         cols.append((v if v is not None else F.lit(0)).cast(kind).alias(m))
-    for o in ["_order", "_paid_order", "_refund_order"]:
-        cols.append((values.get(o) if values.get(o) is not None else F.lit(None)).cast("long").alias(o))
     return cols
 
 
+def _order_rows(rows: DataFrame, size: int, t_ms, sku, order, count: str, **sums) -> DataFrame:
+    """Statistics rows of order lines, one per window, product and order, so that ``count`` counts each order once."""
+    per = rows.groupBy(tumbling_start(t_ms, size).alias("_t"), sku.try_cast("long").alias("sku_id"),
+                       order.cast("long").alias("_order")).agg(*[F.sum(v).alias(m) for m, v in sums.items()])
+    return per.select(*_measure_rows(F.col("_t"), F.col("sku_id"), **{m: F.col(m) for m in sums},
+                                     **{count: F.col("_order").isNotNull()}))
+
+
 def product_stats(app_log: DataFrame, changes: DataFrame, order_detail: DataFrame,
                   payment_info: DataFrame, products: DataFrame, size_s: int = 10) -> DataFrame:
     """Per product and tumbling window: clicks, displays, favourites, carts, orders, payments,
     refunds and comments, with the product's attributes.
 
     Every source is mapped to one zero-filled row shape and unioned, so the
-    whole statistic is one aggregate (sums plus distinct order counts) and one
-    join to the catalog.
+    whole statistic is one aggregate of sums and one join to the catalog.  Only
+    order lines are grouped by order first, to count each order once.
     """
     from shoplens.plans import cdc as C
     from shoplens.plans import orders as O
@@ -295,44 +302,39 @@ def product_stats(app_log: DataFrame, changes: DataFrame, order_detail: DataFram
     shown = pg.select("ts", F.explode("displays").alias("d")).where(F.col("d.item_type") == "sku_id") \
         .select(*_measure_rows(F.col("ts"), F.col("d.item").try_cast("long"), display_ct=F.lit(1)))
     ch = C.parsed_changes(changes).where(F.col("op_type") == "insert")
-    row = F.col("row")
+    row, size = F.col("row"), size_s * 1000
 
     def table(name):
         return ch.where(F.col("table_name") == name)
 
     favs = table("favor_info").select(*_measure_rows(F.col("ts"), row["sku_id"], favor_ct=F.lit(1)))
     carts = table("cart_info").select(*_measure_rows(F.col("ts"), row["sku_id"], cart_ct=F.lit(1)))
-    refunds = table("order_refund_info").select(*_measure_rows(
-        F.col("ts"), row["sku_id"], refund_amount=row["refund_amount"].try_cast("decimal(26,2)"),
-        _refund_order=row["order_id"]))
+    refunds = _order_rows(table("order_refund_info"), size, F.col("ts"), row["sku_id"], row["order_id"], "refund_order_ct",
+                          refund_amount=row["refund_amount"].try_cast("decimal(26,2)"))
     comments = table("comment_info").select(*_measure_rows(
         F.col("ts"), row["sku_id"], comment_ct=F.lit(1),
         good_comment_ct=(row["appraise"] == GOOD_COMMENT).cast("long")))
     d = O.details(order_detail)
-    ordered = d.select(*_measure_rows(F.unix_millis(O.ts("create_time")), F.col("sku_id"),
-                                      order_sku_num=F.col("sku_num"), order_amount=F.col("split_total_amount"),
-                                      _order=F.col("order_id")))
+    ordered = _order_rows(d, size, F.unix_millis(O.ts("create_time")), F.col("sku_id"), F.col("order_id"), "order_ct",
+                          order_sku_num=F.col("sku_num"), order_amount=F.col("split_total_amount"))
     paid = O.payments(payment_info).where(F.col("callback_time").isNotNull()).select(
         "order_id", F.unix_millis(O.ts("callback_time")).alias("_pt"))
-    paid_lines = paid.join(d.select("order_id", "sku_id", "split_total_amount"), "order_id").select(
-        *_measure_rows(F.col("_pt"), F.col("sku_id"), payment_amount=F.col("split_total_amount"),
-                       _paid_order=F.col("order_id")))
+    paid_lines = _order_rows(paid.join(d.select("order_id", "sku_id", "split_total_amount"), "order_id"), size,
+                             F.col("_pt"), F.col("sku_id"), F.col("order_id"), "paid_order_ct",
+                             payment_amount=F.col("split_total_amount"))
     allrows = clicks
     for part in [shown, favs, carts, refunds, comments, ordered, paid_lines]:
         allrows = allrows.unionByName(part)
-    size = size_s * 1000
     g = allrows.where("sku_id IS NOT NULL AND _t IS NOT NULL").groupBy(
         tumbling_start(F.col("_t"), size).alias("_w"), "sku_id").agg(
-        *[F.sum(m).alias(m) for m in PRODUCT_MEASURES],
-        F.count_distinct("_order").alias("order_ct"), F.count_distinct("_paid_order").alias("paid_order_ct"),
-        F.count_distinct("_refund_order").alias("refund_order_ct"))
+        *[F.sum(m).alias(m) for m in PRODUCT_MEASURES])
     cat = products.dropDuplicates(["product_id"]).select(
         F.col("product_id").alias("sku_id"), F.regexp_replace("name", r"^\s+|\s+$", "").alias("sku_name"),
         F.col("price").alias("sku_price"), "spu_id", "tm_name", "category3_id")
     return g.join(cat, "sku_id", "left").select(
         F.timestamp_millis("_w").alias("window_start"), F.timestamp_millis(F.col("_w") + size).alias("window_end"),
         "sku_id", "sku_name", "sku_price", "spu_id", "tm_name", "category3_id",
-        *PRODUCT_MEASURES, "order_ct", "paid_order_ct", "refund_order_ct")
+        *PRODUCT_MEASURES)
 
 
 def product_keyword_stats(stats: DataFrame) -> DataFrame:

@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from decimal import Decimal
+
+from pyspark.sql import functions as F
+
 from shoplens.operators.ranking import top_counts_per_group
-from shoplens.plans import visits
+from shoplens.plans import visits, warehouse
 
 
 def test_top_counts_with_ties_and_small_groups(spark):
@@ -19,3 +24,24 @@ def test_visitor_batches_keep_only_fields_that_count(spark, sf0001, tmp_path, mo
     monkeypatch.setattr(visits, "run_available", lambda log, handle, checkpoint: kept.extend(log.columns))
     visits.visitor_stats_stream(spark.read.parquet(f"{sf0001}/app_log.parquet"), str(tmp_path))
     assert kept and not {"common", "page", "displays", "start"} & set(kept)
+
+
+def test_product_stats_count_each_order_once_without_copying_rows(spark):
+    log = spark.createDataFrame([], (
+        "kafka_partition int, kafka_offset bigint, ts bigint, page struct<page_id:string,item_type:string,item:string>, "
+        "displays array<struct<item:string,item_type:string>>"))
+    changes = spark.createDataFrame([], "database string, table_name string, op_type string, seq bigint, ts bigint, data string, old string")
+    lines = spark.createDataFrame(
+        [(1, 10, 5, 2, Decimal("3.00"), "2026-03-02 00:00:01"), (2, 10, 5, 1, Decimal("1.50"), "2026-03-02 00:00:02"),
+         (2, 10, 5, 1, Decimal("1.50"), "2026-03-02 00:00:02"), (3, 11, 5, 1, Decimal("1.00"), "2026-03-02 00:00:09")],
+        "id long, order_id long, sku_id long, sku_num long, split_total_amount decimal(16,2), create_time string")
+    paid = spark.createDataFrame([(7, 10, "2026-03-02 00:00:12")], "id long, order_id long, callback_time string")
+    products = spark.createDataFrame([(5, " Mug ", Decimal("1.00"), 1, "T", 2)],
+                                     "product_id long, name string, price decimal(10,2), spu_id long, tm_name string, category3_id long")
+    stats = warehouse.product_stats(log, changes, lines, paid, products)
+    got = [(r.window_start, r.order_ct, r.order_sku_num, r.order_amount, r.paid_order_ct, r.payment_amount, r.sku_name)
+           for r in stats.orderBy(F.col("window_start")).collect()]
+    start = dt.datetime(2026, 3, 2)
+    assert got == [(start, 2, 4, Decimal("5.50"), 0, Decimal("0.00"), "Mug"),
+                   (start + dt.timedelta(seconds=10), 0, 0, Decimal("0.00"), 1, Decimal("4.50"), "Mug")]
+    assert "Expand" not in stats._jdf.queryExecution().toString()
