@@ -49,17 +49,16 @@ def sliding_sums(df: DataFrame, t: str, size: int, slide: int, keys: Sequence[st
             *names)
         out = spread.groupBy("_start").agg(*[F.sum(n).alias(n) for n in names])
     else:
-        plus = panes.select(*keys, (F.col("_slot") - per + 1).alias("_s"),
-                            *[F.col(n).alias(n) for n in names])
-        minus = panes.select(*keys, (F.col("_slot") + 1).alias("_s"),
-                             *[(-F.col(n)).alias(n) for n in names])
-        deltas = plus.unionByName(minus).groupBy(*keys, "_s").agg(
-            *[F.sum(n).alias(n) for n in names])
+        # a window start can come twice, as one pane's first and after another's last; both rows then
+        # have the sums of both, and only the last of them reaches to the next start
+        deltas = panes.select(*keys, F.inline(F.array(
+            F.struct((F.col("_slot") - per + 1).alias("_s"), *[F.col(n).alias(n) for n in names]),
+            F.struct((F.col("_slot") + 1).alias("_s"), *[(-F.col(n)).alias(n) for n in names]))))
         w = Window.partitionBy(*keys).orderBy("_s")
         running = deltas.select(
             *keys, "_s", F.lead("_s").over(w).alias("_next"),
-            *[F.sum(n).over(w.rowsBetween(Window.unboundedPreceding, 0)).alias(n) for n in names])
-        out = running.where(F.col("cnt") > 0).select(
+            *[F.sum(n).over(w.rangeBetween(Window.unboundedPreceding, Window.currentRow)).alias(n) for n in names])
+        out = running.where((F.col("cnt") > 0) & (F.col("_next") > F.col("_s"))).select(
             *keys, F.explode(F.sequence(F.col("_s"), F.col("_next") - 1)).alias("_start"), *names)
     return out.select(*keys, (F.col("_start") * slide).alias("window_start"),
                       ((F.col("_start") * slide) + size).alias("window_end"), *names)

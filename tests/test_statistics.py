@@ -8,6 +8,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from shoplens.operators.ranking import top_counts_per_group
+from shoplens.operators.windows import sliding_sums
 from shoplens.plans import visits, warehouse
 
 
@@ -45,3 +46,13 @@ def test_product_stats_count_each_order_once_without_copying_rows(spark):
     assert got == [(start, 2, 4, Decimal("5.50"), 0, Decimal("0.00"), "Mug"),
                    (start + dt.timedelta(seconds=10), 0, 0, Decimal("0.00"), 1, Decimal("4.50"), "Mug")]
     assert "Expand" not in stats._jdf.queryExecution().toString()
+
+
+def test_sliding_sums_group_rows_once(spark):
+    # with windows of 3 slots, the last window of slot 0 ends where the first of slot 3 begins
+    rows = spark.createDataFrame([("a", 0, 1), ("a", 3, 5), ("a", 3, 2), ("b", 1, 4)], "k string, t long, v long")
+    sums = sliding_sums(rows, "t", 3, 1, ["k"], {"v": F.sum("v")})
+    assert sorted((r.k, r.window_start, r.cnt, r.v) for r in sums.collect()) == [
+        ("a", -2, 1, 1), ("a", -1, 1, 1), ("a", 0, 1, 1), ("a", 1, 2, 7), ("a", 2, 2, 7), ("a", 3, 2, 7),
+        ("b", -1, 1, 4), ("b", 0, 1, 4), ("b", 1, 1, 4)]
+    assert sums._jdf.queryExecution().optimizedPlan().toString().count("Aggregate") == 1
