@@ -291,6 +291,9 @@ def test_common_friends_with_a_popular_one(spark):
             if a < b and friends[a] & friends[b]:
                 want[(a, b)] = tuple(sorted(friends[a] & friends[b]))
     assert found[7] == found[1000] == want
+    # pairs may be as many as the square of the persons, so none are shuffled after they are found
+    plan = social.common_friends(edges, 7)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[:plan.index("FlatMapGroupsInArrow")]
 
 
 def test_prefix_bucket_files_are_sorted(spark, tmp_path):
