@@ -45,6 +45,15 @@ def test_lists_are_stored_best_first(spark, tmp_path):
     assert [tuple(i) for i in lists] == [(3, 0.9), (2, 0.5), (4, 0.5)]
 
 
+def test_long_lists_are_stored_in_pages(spark, tmp_path):
+    pairs = spark.range(25).selectExpr("1L AS product_id", "id AS other_id", "cast(id % 5 AS double) AS score")
+    stored = recommend.store_lists(pairs, "product_id", "other_id", f"{tmp_path}/lists", page=10)
+    assert rows(stored) == rows(pairs)
+    pages = [r["items"] for r in spark.read.parquet(f"{tmp_path}/lists/v=0").orderBy("page").collect()]
+    assert [len(p) for p in pages] == [10, 10, 5]
+    assert [i.other_id for p in pages for i in p] == sorted(range(25), key=lambda i: (-(i % 5), i))
+
+
 def test_totals_keep_the_ids_of_phones(spark, tmp_path):
     schema = "phone string, period_type string, period string, calls bigint, duration bigint"
     first = spark.createDataFrame([("136", "year", "2025", 1, 5), ("137", "day", "20250101", 2, 6), (None, "year", "2025", 1, 1)], schema)
