@@ -54,6 +54,19 @@ def test_long_lists_are_stored_in_pages(spark, tmp_path):
     assert [i.other_id for p in pages for i in p] == sorted(range(25), key=lambda i: (-(i % 5), i))
 
 
+def test_products_with_the_same_tags_share_a_list(spark, tmp_path, monkeypatch):
+    tags = [["eco"], ["ECO", "eco new"], ["sale"]]
+    products = spark.createDataFrame([(i, tags[i % 3]) for i in range(60)] + [(60, [])], "product_id bigint, tags array<string>")
+    stored = recommend.store_similar_by_tags(products, f"{tmp_path}/few")
+    found = {(r.product_id, r.other_id): r.score for r in stored.collect()}
+    alike = {(a, b) for a in range(60) for b in range(60) if a != b and (a % 3 == b % 3 or {a % 3, b % 3} == {0, 1})}
+    assert found.keys() == alike and stored.count() == len(alike)
+    assert all((s == 1) == (a % 3 == b % 3) and s == found[b, a] for (a, b), s in found.items())
+    assert spark.read.parquet(f"{tmp_path}/few/lists/v=0").selectExpr("sum(size(items))").first()[0] == 5
+    monkeypatch.setattr(recommend, "TAG_GROUP", 4)  # many products with the same tags are several groups
+    assert {(r.product_id, r.other_id) for r in recommend.content_similarity(products).collect()} == alike
+
+
 def test_totals_keep_the_ids_of_phones(spark, tmp_path):
     schema = "phone string, period_type string, period string, calls bigint, duration bigint"
     first = spark.createDataFrame([("136", "year", "2025", 1, 5), ("137", "day", "20250101", 2, 6), (None, "year", "2025", 1, 1)], schema)
