@@ -97,6 +97,8 @@ def test_cosine_pairs_equal_brute_force(spark):
     assert set(got) == set(want)
     assert all(abs(got[k] - want[k]) < 1e-9 for k in want)
     assert all(k[0] != 503 and k[1] != 503 for k in got)  # a lone length has no partner
+    twice = spark.createDataFrame([(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [1.0, 0.0])], "id long, v array<double>")
+    assert sorted((r.a, r.b) for r in cosine_pairs(twice, "id", "v", 0.4).collect()) == [(1, 2), (1, 2), (2, 1), (2, 1)]
 
 
 def test_running_scan_matches_cumulative(spark):
