@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.session import store_rows
+
 
 def _stars(edges: DataFrame, smaller: bool) -> DataFrame:
     """Link the neighbours of every node to the least of them and the node itself.
@@ -29,11 +31,10 @@ def components(links: DataFrame, folder: str) -> DataFrame:
     few rounds are enough even for long chains.  A round's edges are written
     below ``folder``; only their count and a checksum come to the driver.
     """
-    spark, last = links.sparkSession, None
+    last = None
     edges = links.toDF("a", "b").where("a <> b").distinct()
     for k in range(100):
-        _stars(_stars(edges, False), True).write.parquet(f"{folder}/edges-{k}")
-        edges = spark.read.parquet(f"{folder}/edges-{k}")
+        edges = store_rows(_stars(_stars(edges, False), True), f"{folder}/edges-{k}")
         now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
         if now == last:
             break

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from shoplens.llm.components import components
 from shoplens.llm.encoding import text_slices
-from shoplens.session import new_work_dir
+from shoplens.session import new_work_dir, store_rows
 from shoplens.sources.tables import read_table
 
 SHINGLE = 5
@@ -260,11 +260,8 @@ def near_duplicates(docs: DataFrame, folder: str) -> DataFrame:
     besides ``doc_id`` and ``text`` are ignored.  ``folder`` takes what is read
     more than once.
     """
-    spark = docs.sparkSession
-
     def stored(rows: DataFrame, name: str) -> DataFrame:
-        rows.write.parquet(f"{folder}/{name}")
-        return spark.read.parquet(f"{folder}/{name}")
+        return store_rows(rows, f"{folder}/{name}")
 
     no_id = F.lit(-1 << 63)
     docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), no_id).alias("doc_id"), F.col("text").cast("string"))
