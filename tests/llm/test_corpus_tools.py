@@ -156,6 +156,30 @@ def test_line_dedup_of_many_near_copies(spark, folder):
     assert {r.doc_id: r.removed_lines for r in found} == expected
 
 
+def test_similar_lines_share_a_run_of_words_and_others_do_not(spark):
+    random, sets = np.random.default_rng(9), []
+    for k in range(600):
+        words = random.choice(1 << 30, 4 + k % 60, replace=False).tolist()
+        union = len(words)
+        gone = set(random.choice(union, random.integers(0, union // 5 + 1), replace=False).tolist())
+        for i, kept in enumerate((lambda w: True, lambda w: w not in gone)):
+            mine = [w for j, w in enumerate(words) if kept(j)]
+            sets.append((2 * k + i, len(mine), mine))
+    # two neighbours in common, and nothing else
+    sets += [(k, 30, [1, 2, *(1000 * k + i for i in range(28))]) for k in range(2000, 2050)]
+    found: dict[int, set] = {}
+    for r in lines.runs(spark.createDataFrame(sets, "class long, n int, words array<int>")).collect():
+        found.setdefault(r["class"], set()).add(r.run)
+    for (a, n, _), (b, m, _) in zip(sets[:1200:2], sets[1:1200:2]):
+        assert m < 4 or found[a] & found[b], (n, m)
+    assert sum(map(len, (found[k] for k in range(2000, 2050)))) == len(set().union(*(found[k] for k in range(2000, 2050))))
+
+
+def test_line_dedup_leaves_one_table(docs, tmp_path):
+    lines.drop_repeated_lines(docs, f"{tmp_path}/lines")
+    assert [p.parent.name for p in (tmp_path / "lines").rglob("_SUCCESS")] == ["removed"]
+
+
 def test_line_dedup_takes_short_notices(spark, folder):
     # made-up notices: one of nine words, a copy of it with other case, one of ten words and a copy with another word at its end
     notice, terms = "Sign up here to get our news every week", "All texts on this page may be shared by readers"
