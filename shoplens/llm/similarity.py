@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from shoplens.llm.components import components
 from shoplens.llm.encoding import text_slices
-from shoplens.session import new_work_dir, store_rows
+from shoplens.session import Scratch, new_work_dir
 from shoplens.sources.tables import read_table
 
 SHINGLE = 5
@@ -197,9 +197,9 @@ def screened(pairs: DataFrame, described: DataFrame) -> DataFrame:
 def sets_of(docs: DataFrame, wanted: DataFrame, levels: np.ndarray) -> DataFrame:
     """(class, items): the whole sets of the classes in ``wanted``, made anew from their first documents.
 
-    A fixed-size bitmap of the wanted ids keeps tasks from working on other texts.
+    A bitmap of the wanted ids, of 8 MB at most, keeps tasks from working on other texts.
     """
-    bits = 26
+    bits = min(26, max(10, wanted.count().bit_length() + 5))
     place = F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - bits)
     words = wanted.groupBy(F.floor(place / 32).cast("int").alias("word")).agg(
         F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (place % 32).cast("int"))).alias("bits")).toArrow()
@@ -251,6 +251,16 @@ def _may_link(x: str, y: str) -> Column:
     return (100 * F.least(n, m) >= SIMILARITY * F.greatest(n, m)) & ((100 + SIMILARITY) * common >= SIMILARITY * (n + m))
 
 
+def regions(front: DataFrame) -> DataFrame:
+    """(region, members): the regions of several documents, of those with the same documents only the first.
+
+    Copies share many shingles, so most regions hold the same documents as another.
+    """
+    held = front.groupBy("region").agg(F.count(F.lit(1)).alias("members"), *[
+        F.bit_xor(F.xxhash64("class", F.lit(k))).alias(f"same{k}") for k in range(2)]).where("members > 1")
+    return held.groupBy("members", "same0", "same1").agg(F.min("region").alias("region")).select("region", "members")
+
+
 def near_duplicates(docs: DataFrame, folder: str) -> DataFrame:
     """Per document: ``n_shingles`` and ``component_id``, the least id that links lead to, its own included.
 
@@ -260,9 +270,8 @@ def near_duplicates(docs: DataFrame, folder: str) -> DataFrame:
     besides ``doc_id`` and ``text`` are ignored.  ``folder`` takes what is read
     more than once.
     """
-    def stored(rows: DataFrame, name: str) -> DataFrame:
-        return store_rows(rows, f"{folder}/{name}")
-
+    scratch = Scratch(docs.sparkSession, folder)
+    stored = scratch.store
     no_id = F.lit(-1 << 63)
     docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), no_id).alias("doc_id"), F.col("text").cast("string"))
     levels = shingle_levels(docs)
@@ -272,10 +281,9 @@ def near_duplicates(docs: DataFrame, folder: str) -> DataFrame:
 
     first = classes.select(F.col("class").alias("row"))
     front = all_sets.select("row", "n", "front").join(first, "row", "left_semi").select(F.col("row").alias("class"), "n", F.posexplode("front").alias("at", "region"))
-    several = front.groupBy("region").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
-    region = stored(front.join(several, "region"), "regions-0")
+    region = stored(front.join(regions(front), "region"), "regions-0")
 
-    sets = done = None
+    sets = done = joined = None
     for k in range(ROUNDS + 1):
         large = region.where(F.col("members") > SMALL_REGION) if k < ROUNDS else region.limit(0)
         small = region.where(F.col("members") <= SMALL_REGION) if k < ROUNDS else region
@@ -298,14 +306,16 @@ def near_duplicates(docs: DataFrame, folder: str) -> DataFrame:
         compared = close.select(F.explode(F.array("a", "b")).alias("class")).distinct()
         if sets is not None:
             compared = compared.join(sets, "class", "left_anti")
-        made = stored(sets_of(docs, classes.join(compared, "class"), levels), f"compared-{k}")
+        made = stored(sets_of(docs, stored(classes.join(compared, "class"), f"wanted-{k}"), levels), f"compared-{k}")
         sets = made if sets is None else sets.unionByName(made)
-        found = stored(distances(close, sets), f"distances-{k}").select(
+        measured = stored(distances(close, sets), f"distances-{k}")
+        found = measured.select(
             "a", "b", F.col("distance").alias("least"), F.col("distance").alias("most"), "linked").unionByName(
             pairs.where("not may_link").select("a", "b", F.col("distance").alias("least"), F.lit(1.0).alias("most"), F.lit(False).alias("linked")))
         done = found if done is None else done.unionByName(found)
-        linked = done.where("linked").select("a", "b")
-        joined = components(linked, f"{folder}/components-{k}")
+        if joined is None or not measured.where("linked").isEmpty():
+            joined = components(done.where("linked").select("a", "b"), f"{scratch.folder}/components-{k}")
+        scratch.drop(f"regions-{k - 1}", f"wanted-{k}")
         if k == ROUNDS or large.isEmpty():
             break
         # of a region stays what isn't in one component yet; distances to the pivot narrow the next comparisons
@@ -322,9 +332,12 @@ def near_duplicates(docs: DataFrame, folder: str) -> DataFrame:
         "component", F.coalesce("component", "class"))
     least = by_class.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     named = by_class.join(least, "component").select("key1", "key2", "n", "component_id")
-    return all_sets.select("doc_id", "n", "key1", "key2").join(named, ["key1", "key2", "n"], "left").select(
+    found = stored(all_sets.select("doc_id", "n", "key1", "key2").join(named, ["key1", "key2", "n"], "left").select(
         F.nullif("doc_id", no_id).alias("doc_id"), F.col("n").alias("n_shingles"),
-        F.nullif(F.coalesce("component_id", "doc_id"), no_id).alias("component_id"))
+        F.nullif(F.coalesce("component_id", "doc_id"), no_id).alias("component_id")), "found")
+    scratch.drop("sets", "classes", *[f"{name}-{i}" for i in range(k + 1) for name in (
+        "regions", "screened", "compared", "distances", "components")])
+    return found
 
 
 def run_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -213,6 +213,17 @@ def test_near_duplicates_equal_brute_force(docs, rows, folder):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == linked_groups(rows)
 
 
+def test_regions_with_the_same_documents_count_once(spark):
+    front = spark.createDataFrame([(c, r) for r in (5, 6, 7) for c in (1, 2, 3)] + [(1, 4), (1, 8), (2, 8), (4, 9), (2, 9)],
+                                  "class long, region long")
+    assert {tuple(r) for r in similarity.regions(front).collect()} == {(5, 3), (8, 2), (9, 2)}
+
+
+def test_near_duplicates_leave_one_table(docs, tmp_path):
+    similarity.near_duplicates(docs, f"{tmp_path}/groups")
+    assert [p.parent.name for p in (tmp_path / "groups").rglob("_SUCCESS")] == ["found"]
+
+
 def test_near_copies_among_texts_with_one_passage(spark, folder):
     """Regions of many documents that share a passage, most of them unrelated, some linked only through others."""
     rng = random.Random(3)
